@@ -13,8 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import request as R
+from tillroll.operators import completion
 from tillroll.plans import kpi
-from tillroll.sources.tables import register_tables
+from tillroll.plans import segments as segments_plan
+from tillroll.schema import TSV_POSITIONS
+from tillroll.sources.concepts import concept_positions, parse_concepts
+from tillroll.sources.tables import read_table, register_tables
+from tillroll.sources.tsv import scan_tsv
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +105,163 @@ def customer_person_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_person_type_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly KPIs of the standard merchants, all categories, by person type."""
     return kpi.customer_person_type_all(_purchases(spark, data_dir), R.MERCHANTS, R.YEAR)
+
+
+# --- customer segment reports (raw delivered lines) -----------------------------------
+
+def _tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_tsv(read_table(spark, data_dir, "purchase_tsv")).good
+
+
+def _segments(spark, data_dir, segments, measure, monthly) -> DataFrame:
+    return segments_plan.segment_report(_tsv(spark, data_dir), segments, measure, monthly,
+                                        R.MERCHANTS, R.START, R.END)
+
+
+def sex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of the standard merchants per customer sex."""
+    return _segments(spark, data_dir, ["sex"], "count", False)
+
+
+def age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of the standard merchants per age band."""
+    return _segments(spark, data_dir, ["age_band"], "count", False)
+
+
+def income_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of the standard merchants per income band."""
+    return _segments(spark, data_dir, ["income_band"], "count", False)
+
+
+def digital_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of the standard merchants per digital profile."""
+    return _segments(spark, data_dir, ["digital_profile"], "count", False)
+
+
+def sex_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per customer sex."""
+    return _segments(spark, data_dir, ["sex"], "total", True)
+
+
+def age_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per age band."""
+    return _segments(spark, data_dir, ["age_band"], "total", True)
+
+
+def income_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per income band."""
+    return _segments(spark, data_dir, ["income_band"], "total", True)
+
+
+def digital_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per digital profile."""
+    return _segments(spark, data_dir, ["digital_profile"], "total", True)
+
+
+def sex_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean amount per customer sex."""
+    return _segments(spark, data_dir, ["sex"], "average", True)
+
+
+def age_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean amount per age band."""
+    return _segments(spark, data_dir, ["age_band"], "average", True)
+
+
+def income_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean amount per income band."""
+    return _segments(spark, data_dir, ["income_band"], "average", True)
+
+
+def digital_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean amount per digital profile."""
+    return _segments(spark, data_dir, ["digital_profile"], "average", True)
+
+
+def income_period_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean amount per income band over the whole year."""
+    return _segments(spark, data_dir, ["income_band"], "average", False)
+
+
+def digital_period_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean amount per digital profile over the whole year."""
+    return _segments(spark, data_dir, ["digital_profile"], "average", False)
+
+
+def sex_period_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total spend per sex over the whole year."""
+    return _segments(spark, data_dir, ["sex"], "total", False)
+
+
+def age_period_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total spend per age band over the whole year."""
+    return _segments(spark, data_dir, ["age_band"], "total", False)
+
+
+def _concept_rows(spark: SparkSession, data_dir: str, concepts: str) -> DataFrame:
+    """Lines with the segment columns named in ``concepts`` resolved through the
+    segment registry, plus the amount."""
+    lines = read_table(spark, data_dir, "purchase_tsv")
+    domain = read_table(spark, data_dir, "segment_domain")
+    positions = {"merchant_id": TSV_POSITIONS["merchant_id"], "amount": TSV_POSITIONS["amount"],
+                 "month": TSV_POSITIONS["month"]}
+    positions.update(concept_positions(domain, concepts))
+    return scan_tsv(lines, positions).good
+
+
+def _cross(spark, data_dir, concepts: str, measure: str) -> DataFrame:
+    return segments_plan.segment_report(_concept_rows(spark, data_dir, concepts), parse_concepts(concepts),
+                                        measure, True, R.MERCHANTS, R.START, R.END)
+
+
+def cross2_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly transactions per sex and income band, concepts named at call time."""
+    return _cross(spark, data_dir, "sex income_band", "count")
+
+
+def cross3_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly transactions per sex, income band and age band."""
+    return _cross(spark, data_dir, "sex income_band age_band", "count")
+
+
+def cross2_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per income band and digital profile."""
+    return _cross(spark, data_dir, "income_band digital_profile", "total")
+
+
+def cross3_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per sex, income band and digital profile."""
+    return _cross(spark, data_dir, "sex income_band digital_profile", "total")
+
+
+def cross2_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean amount per sex and age band."""
+    return _cross(spark, data_dir, "sex age_band", "average")
+
+
+def cross3_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean amount per age band, income band and digital profile."""
+    return _cross(spark, data_dir, "age_band income_band digital_profile", "average")
+
+
+def empty_placeholder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income-band counts of the standard merchants for 2017, or one
+    ``('Empty', 0)`` row when there are none."""
+    report = segments_plan.segment_report(_tsv(spark, data_dir), ["income_band"], "count", False,
+                                          R.MERCHANTS, "201701", "201712")
+    return completion.empty_placeholder(report, "income_band", "transactions")
+
+
+def fill_missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per income band with zero rows for expected bands a month lacks."""
+    report = segments_plan.segment_monthly_total(_tsv(spark, data_dir), ["income_band"],
+                                                 R.MERCHANTS, R.START, R.END)
+    domain = read_table(spark, data_dir, "segment_domain")
+    return completion.fill_missing_segments(report, "income_band", domain, "total_amount")
+
+
+def domain_cross_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month of the data paired with every expected income band."""
+    months = _purchases(spark, data_dir).select("month").distinct()
+    domain = read_table(spark, data_dir, "segment_domain")
+    return completion.pair_with_domain(months, domain, "income_band")

@@ -105,3 +105,35 @@ def scan_tsv(lines: DataFrame, positions: Mapping[str, int] | None = None,
     bad = (classified.where(F.col("reason").isNotNull())
            .select(*keep, "reason", F.col("_line").alias("line")))
     return TsvScan(good=good, bad=bad)
+
+
+# Reference SQL (DuckDB dialect): the good lines of ``purchase_tsv`` as typed
+# columns, as a WITH-clause prefix for queries over ``tsv_good``.
+GOOD_TSV_LINES_SQL = r"""
+WITH tsv_split AS (
+  SELECT line_id, file_name, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f
+  FROM purchase_tsv
+), tsv_good AS (
+  SELECT line_id, file_name, f,
+    nullif(f[7], '\N') AS merchant_id,
+    CAST(f[13] AS DECIMAL(18,2)) AS amount,
+    nullif(f[15], '\N') AS customer_id,
+    nullif(f[18], '\N') AS tax_id,
+    f[26] AS month,
+    nullif(f[44], '\N') AS sex,
+    nullif(f[47], '\N') AS income_band,
+    nullif(f[48], '\N') AS digital_code,
+    nullif(f[49], '\N') AS digital_profile,
+    nullif(f[58], '\N') AS age_band
+  FROM tsv_split
+  WHERE len(f) >= 58
+    AND regexp_full_match(f[13], '-?[0-9]+(\.[0-9]{1,2})?')
+    AND regexp_full_match(f[26], '[0-9]{6}')
+)
+"""
+
+SCAN_TSV_SQL = GOOD_TSV_LINES_SQL + """
+SELECT line_id, merchant_id, amount, customer_id, tax_id, month, sex, income_band,
+       digital_code, digital_profile, age_band
+FROM tsv_good
+"""
