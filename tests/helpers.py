@@ -11,6 +11,8 @@ def _norm(v, digits):
         return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits + 3}g}")
     if isinstance(v, Decimal):
         return v.normalize()
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v

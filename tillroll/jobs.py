@@ -11,15 +11,26 @@ under the shared checkpoint folder and return a DataFrame over what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import request as R
-from tillroll.operators import completion
-from tillroll.plans import kpi
+from tillroll.functions.predicates import known, merchant_filter
+from tillroll.operators import completion, relational
+from tillroll.plans import kpi, recurrence
+from tillroll.plans import lines as relational_lines
+from tillroll.plans import merchants as merchants_plan
 from tillroll.plans import segments as segments_plan
 from tillroll.schema import TSV_POSITIONS
+from tillroll.sources import catalog as catalog_source
+from tillroll.sources import concepts as concepts_source
+from tillroll.sources import json_lines as json_source
 from tillroll.sources.concepts import concept_positions, parse_concepts
 from tillroll.sources.tables import read_table, register_tables
-from tillroll.sources.tsv import scan_tsv
+from tillroll.sources.tsv import GOOD_TSV_LINES_SQL, scan_tsv
+
+
+CONTAINS_TEXT = "CA\u00d1A"   # 'CAÑA' in composed (NFC) form
+PREFIX_TEXT = "1000000"
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,3 +276,235 @@ def domain_cross_join(spark: SparkSession, data_dir: str) -> DataFrame:
     months = _purchases(spark, data_dir).select("month").distinct()
     domain = read_table(spark, data_dir, "segment_domain")
     return completion.pair_with_domain(months, domain, "income_band")
+
+
+# --- per-merchant reports (raw delivered lines) ----------------------------------------
+
+def merchant_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales per merchant over every good line."""
+    return merchants_plan.merchant_sales(_tsv(spark, data_dir))
+
+
+def merchant_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant id and amount of every line whose merchant id contains the busiest outlet's id."""
+    return merchants_plan.merchant_sales_detail(_tsv(spark, data_dir), R.MERCHANTS[0])
+
+
+def merchant_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers per merchant, a missing customer counted as one."""
+    return merchants_plan.merchant_unique_customers(_tsv(spark, data_dir))
+
+
+def merchant_customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per merchant and customer."""
+    return merchants_plan.merchant_customer_transactions(_tsv(spark, data_dir))
+
+
+def merchant_visit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per distinct customer for each merchant."""
+    return merchants_plan.merchant_visit_rate(_tsv(spark, data_dir))
+
+
+def merchant_digital_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per merchant and digital-use code."""
+    return merchants_plan.merchant_digital_mix(_tsv(spark, data_dir))
+
+
+def merchant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scorecard row per merchant."""
+    return merchants_plan.merchant_profile(_tsv(spark, data_dir))
+
+
+# --- customer recurrence (raw delivered lines) -----------------------------------------
+
+def lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each good line tagged with every standard look-back window holding it."""
+    return recurrence.lookback_windows(_tsv(spark, data_dir), R.ANCHOR, R.HORIZONS)
+
+
+def visit_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit-frequency histogram of the standard merchants for the standard horizons."""
+    return recurrence.visit_frequency(_tsv(spark, data_dir), R.MERCHANTS, R.ANCHOR, R.HORIZONS)
+
+
+def visit_frequency_all_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit-frequency histogram for every month as anchor, all merchants."""
+    return recurrence.visit_frequency_all_anchors(_tsv(spark, data_dir), R.ALL_ANCHOR_HORIZONS)
+
+
+# --- raw-line scans ------------------------------------------------------------------------
+
+def scan_tsv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed good lines of the raw delivery."""
+    return _tsv(spark, data_dir)
+
+
+def scan_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good lines with merchant, month and the concepts 'income_band digital_profile'."""
+    lines = read_table(spark, data_dir, "purchase_tsv")
+    domain = read_table(spark, data_dir, "segment_domain")
+    return concepts_source.scan_concepts(lines, domain, "income_band digital_profile")
+
+
+def filter_merchant_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good lines whose merchant id occurs inside one of two requested ids."""
+    tx = _tsv(spark, data_dir)
+    return (tx.where(merchant_filter([R.MERCHANTS[0], "1000000012"], match="substring"))
+            .select("line_id", "merchant_id", "amount"))
+
+
+def derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, mean and offset columns from numeric fields of each good line."""
+    lines = read_table(spark, data_dir, "purchase_tsv")
+    good = scan_tsv(lines, {"amount": TSV_POSITIONS["amount"], "fee": 13, "installments": 10}).good
+    return relational_lines.derived_columns(good)
+
+
+def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee records from JSON lines; invalid lines set aside."""
+    return json_source.scan_json(read_table(spark, data_dir, "staff_json")).good
+
+
+def explode_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per character of each valid employee name."""
+    staff = json_source.scan_json(read_table(spark, data_dir, "staff_json")).good
+    return relational.explode_characters(staff, "name", ["line_id"])
+
+
+# --- table work on the catalog form ----------------------------------------------------------
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids with the merchant id repeated and a nested profile."""
+    return relational.project_columns(_purchases(spark, data_dir))
+
+
+def filter_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose sex is known."""
+    return _purchases(spark, data_dir).where(known("sex")).select("txn_id", "sex")
+
+
+def filter_contains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose customer district contains 'CAÑA' (case-sensitive)."""
+    return (_purchases(spark, data_dir).where(F.col("customer_district").contains(CONTAINS_TEXT))
+            .select("txn_id", "customer_district"))
+
+
+def filter_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose merchant id starts with '1000000'."""
+    return (_purchases(spark, data_dir).where(F.col("merchant_id").startswith(PREFIX_TEXT))
+            .select("txn_id", "merchant_id"))
+
+
+def filter_compound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mid-sized tickets of women or high earners outside supermarkets."""
+    tx = _purchases(spark, data_dir)
+    cond = (F.col("amount").between(F.lit(100).cast("decimal(18,2)"), F.lit(500).cast("decimal(18,2)"))
+            & ((F.col("sex") == "F") | F.col("income_band").isin("HIGH", "VERY HIGH"))
+            & (F.col("category") != R.CATEGORY))
+    return tx.where(cond).select("txn_id", "amount", "sex", "income_band", "category")
+
+
+def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 1000 transactions by id and load time."""
+    tx = _purchases(spark, data_dir).select("txn_id", "merchant_id", "amount", "month", "loaded_at")
+    return relational.limit_rows(tx, 1000, ["txn_id", "loaded_at"])
+
+
+def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded 1% Bernoulli sample of the transaction rows."""
+    tx = _purchases(spark, data_dir).select("txn_id", "merchant_id", "customer_id", "amount", "month",
+                                            "category")
+    return relational.sample_rows(tx, 0.01, 7)
+
+
+def conditional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of female and of male customers, in one pass."""
+    return relational.conditional_counts(
+        _purchases(spark, data_dir), {"female": F.col("sex") == "F", "male": F.col("sex") == "M"})
+
+
+def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total amount per company tax id."""
+    return relational.sum_by_key(_purchases(spark, data_dir), ["tax_id"], "amount")
+
+
+def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per category and merchant region."""
+    return relational.count_by_key(_purchases(spark, data_dir), ["category", "merchant_region"])
+
+
+def global_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of all transaction amounts."""
+    return relational.global_sum(_purchases(spark, data_dir), "amount")
+
+
+def collect_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount per known customer as a sorted list."""
+    tx = _purchases(spark, data_dir).where(known("customer_id"))
+    return relational.collect_by_key(tx, "customer_id", "amount", "amounts")
+
+
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction table without repeated rows."""
+    return relational.distinct_rows(_purchases(spark, data_dir))
+
+
+def _resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    register_tables(spark, data_dir, ["purchase_resend"])
+    return spark.table("purchase_resend")
+
+
+def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each re-delivered transaction paired with the loaded rows of the same id."""
+    resent = _resend(spark, data_dir).select("txn_id", F.col("amount").alias("amount_resent"))
+    loaded = _purchases(spark, data_dir).select("txn_id", F.col("amount").alias("amount_loaded"))
+    return relational.inner_join(resent, loaded, "txn_id").select("txn_id", "amount_loaded", "amount_resent")
+
+
+def cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each transaction id, the amounts held by the loaded and re-delivered tables."""
+    return relational.cogroup(_purchases(spark, data_dir), _resend(spark, data_dir), "txn_id", "amount",
+                              ("loaded", "resent"))
+
+
+def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded and re-delivered transactions together, duplicates kept."""
+    cols = ["txn_id", "amount", "loaded_at"]
+    return relational.union_all(
+        _purchases(spark, data_dir).select(F.lit("loaded").alias("source"), *cols),
+        _resend(spark, data_dir).select(F.lit("resent").alias("source"), *cols))
+
+
+def intersect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct whole rows present in both tables."""
+    both = relational.intersect_rows(_resend(spark, data_dir), _purchases(spark, data_dir), narrow_by="txn_id")
+    return both.select("txn_id", "amount", "loaded_at")
+
+
+def subtract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-delivered rows not already loaded, whole rows compared."""
+    rest = relational.subtract_rows(_resend(spark, data_dir), _purchases(spark, data_dir), narrow_by="txn_id")
+    return rest.select("txn_id", "amount", "loaded_at")
+
+
+def sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct merchant and category pairs, through SQL on a named view."""
+    relational.register_view(read_table(spark, data_dir, "purchases"), "transactions")
+    return spark.sql("SELECT DISTINCT merchant_id, category FROM transactions")
+
+
+def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog table for the standard year, rows with a category."""
+    register_tables(spark, data_dir, ["purchases"])
+    return catalog_source.scan_catalog(spark, "purchases", R.START, R.END, require_category=True)
+
+
+# --- Reference SQL (DuckDB dialect) for the compositions above ------------------------------
+
+SCAN_CONCEPTS_SQL = GOOD_TSV_LINES_SQL + """
+SELECT line_id, merchant_id, month, income_band, digital_profile FROM tsv_good
+"""
+FILTER_MERCHANT_SUBSTRING_SQL = GOOD_TSV_LINES_SQL + f"""
+SELECT line_id, merchant_id, amount FROM tsv_good
+WHERE contains('{R.MERCHANTS[0]}', merchant_id) OR contains('1000000012', merchant_id)
+"""

@@ -29,3 +29,8 @@ def scan_catalog(spark: SparkSession, table: str = "purchases", start: str | Non
     if limit is not None:
         df = df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(limit)
     return df
+
+
+SCAN_CATALOG_SQL = """
+SELECT * FROM purchases WHERE month BETWEEN '201601' AND '201612' AND category IS NOT NULL
+"""

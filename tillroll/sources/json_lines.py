@@ -38,3 +38,18 @@ def scan_json(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
     good = flagged.where("_valid").select(*keep, "_j.id", "_j.name", "_j.age")
     invalid = flagged.where(~F.col("_valid")).select(*keep, F.col("_text").alias("line"))
     return JsonScan(good=good, invalid=invalid)
+
+
+SCAN_JSON_SQL = r"""
+WITH t AS (SELECT line_id, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS j FROM staff_json)
+SELECT line_id, json_extract_string(j, '$.id') AS id, json_extract_string(j, '$.name') AS name,
+       json_extract_string(j, '$.age') AS age
+FROM t WHERE json_valid(j) AND json_type(j) = 'OBJECT'
+"""
+
+EXPLODE_CHARACTERS_SQL = r"""
+WITH t AS (SELECT line_id, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS j FROM staff_json),
+staff AS (SELECT line_id, json_extract_string(j, '$.name') AS name FROM t WHERE json_valid(j) AND json_type(j) = 'OBJECT')
+SELECT line_id, CAST(i AS INTEGER) AS pos, substr(name, CAST(i AS BIGINT), 1) AS ch
+FROM (SELECT line_id, name, unnest(generate_series(1, length(name))) AS i FROM staff WHERE name IS NOT NULL) AS s
+"""
