@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tillroll import request as R
 from tillroll.functions.predicates import known, merchant_filter
-from tillroll.operators import completion, relational
-from tillroll.plans import kpi, recurrence
+from tillroll.operators import completion, relational, upsert
+from tillroll.plans import approx, dashboard, kpi, recurrence
 from tillroll.plans import lines as relational_lines
 from tillroll.plans import merchants as merchants_plan
 from tillroll.plans import segments as segments_plan
 from tillroll.schema import TSV_POSITIONS
+from tillroll.session import new_work_dir
+from tillroll.sinks import exports, tsv_load
 from tillroll.sources import catalog as catalog_source
 from tillroll.sources import concepts as concepts_source
 from tillroll.sources import json_lines as json_source
@@ -508,3 +510,122 @@ FILTER_MERCHANT_SUBSTRING_SQL = GOOD_TSV_LINES_SQL + f"""
 SELECT line_id, merchant_id, amount FROM tsv_good
 WHERE contains('{R.MERCHANTS[0]}', merchant_id) OR contains('1000000012', merchant_id)
 """
+
+
+# --- portal precomputation and estimates --------------------------------------------------
+
+def segment_kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-measure KPIs for every merchant, month and segment combination."""
+    return dashboard.segment_kpi_dashboard(_purchases(spark, data_dir))
+
+
+def approx_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers with exact transactions per merchant and month."""
+    return approx.approx_customers_monthly(_purchases(spark, data_dir))
+
+
+# --- exports and loads (write under the shared checkpoint folder) -----------------------------
+
+def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sex transaction counts written as JSON lines; returns the written lines."""
+    report = segments_plan.segment_report(_tsv(spark, data_dir), ["sex"], "count", False,
+                                          R.MERCHANTS, R.START, R.END, sort=False)
+    out = new_work_dir(spark, "export-json")
+    exports.write_json_lines(report, out)
+    return spark.read.text(out).select(F.col("value").alias("json"))
+
+
+def export_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest outlet's December 2016 transactions as tab-separated text."""
+    rows = _purchases(spark, data_dir).where(
+        (F.col("merchant_id") == R.MERCHANTS[0]) & (F.col("month") == R.END))
+    out = new_work_dir(spark, "export-text")
+    exports.write_tsv_text(rows, EXPORT_TEXT_COLUMNS, out)
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+EXPORT_TEXT_COLUMNS = ("txn_id", "merchant_id", "customer_id", "amount", "month", "category")
+
+_SEGMENT_EXPORTS = (
+    ("counts", "count", False, "transactions"),
+    ("monthly_total", "total", True, "total_amount"),
+    ("monthly_average", "average", True, "avg_amount"),
+)
+
+
+def segment_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sex count, monthly total and monthly mean written as JSON lines, one
+    folder per report; returns the three reports read back in one table."""
+    tx = _tsv(spark, data_dir)
+    root = new_work_dir(spark, "segment-export")
+    parts = []
+    for name, measure, monthly, column in _SEGMENT_EXPORTS:
+        report = segments_plan.segment_report(tx, ["sex"], measure, monthly, R.MERCHANTS, R.START, R.END,
+                                              sort=False)
+        folder = f"{root}/{name}"
+        exports.write_json_lines(report, folder)
+        schema = ("month string, " if monthly else "") + f"sex string, {column} " + (
+            "bigint" if measure == "count" else "double")
+        back = exports.read_json_lines(spark, folder, schema)
+        month = F.col("month") if monthly else F.lit(None).cast("string")
+        parts.append(back.select(F.lit(name).alias("report"), month.alias("month"), "sex",
+                                 F.col(column).cast("double").alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def tsv_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw lines into a month-partitioned typed table with a quarantine,
+    then report good and bad lines and amounts per delivered file."""
+    tables = tsv_load.LoadTables.under(new_work_dir(spark, "tsv-load"))
+    tsv_load.load_lines(read_table(spark, data_dir, "purchase_tsv"), tables)
+    return tsv_load.file_report(spark, tables)
+
+
+def resend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the re-delivery into a keyed copy of the transaction table."""
+    path = new_work_dir(spark, "upsert-target")
+    upsert.create_table(_purchases(spark, data_dir), path, "txn_id", UPSERT_BUCKETS)
+    upsert.upsert(spark, path, _resend(spark, data_dir), "txn_id", "loaded_at", UPSERT_BUCKETS)
+    return upsert.read_table(spark, path).select("txn_id", "amount", "loaded_at", "source")
+
+
+UPSERT_BUCKETS = 16
+
+EXPORT_JSON_SQL = GOOD_TSV_LINES_SQL + f"""
+SELECT '{{"sex":' || to_json(sex) || ',"transactions":' || CAST(count(*) AS VARCHAR) || '}}' AS json
+FROM tsv_good
+WHERE merchant_id IN ({R.sql_list(R.MERCHANTS)}) AND month BETWEEN '{R.START}' AND '{R.END}' AND sex IS NOT NULL
+GROUP BY sex
+"""
+EXPORT_TEXT_SQL = f"""
+SELECT concat_ws(chr(9), coalesce(CAST(txn_id AS VARCHAR), '\\N'), coalesce(merchant_id, '\\N'),
+  coalesce(customer_id, '\\N'), coalesce(CAST(amount AS VARCHAR), '\\N'), coalesce(month, '\\N'),
+  coalesce(category, '\\N')) AS line
+FROM purchases WHERE merchant_id = '{R.MERCHANTS[0]}' AND month = '{R.END}'
+"""
+SEGMENT_REPORT_EXPORT_SQL = GOOD_TSV_LINES_SQL + f""", sel AS (
+  SELECT * FROM tsv_good
+  WHERE merchant_id IN ({R.sql_list(R.MERCHANTS)}) AND month BETWEEN '{R.START}' AND '{R.END}' AND sex IS NOT NULL
+)
+SELECT 'counts' AS report, CAST(NULL AS VARCHAR) AS month, sex, CAST(count(*) AS DOUBLE) AS value
+FROM sel GROUP BY sex
+UNION ALL
+SELECT 'monthly_total', month, sex, CAST(sum(amount) AS DOUBLE) FROM sel GROUP BY month, sex
+UNION ALL
+SELECT 'monthly_average', month, sex, CAST(sum(amount) AS DOUBLE) / count(amount) FROM sel GROUP BY month, sex
+"""
+TSV_MONTH_LOAD_SQL = r"""
+WITH s AS (
+  SELECT file_name, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f FROM purchase_tsv
+), c AS (
+  SELECT file_name, f,
+    coalesce(len(f) >= 58 AND regexp_full_match(f[13], '-?[0-9]+(\.[0-9]{1,2})?') AND regexp_full_match(f[26], '[0-9]{6}'), false) AS good
+  FROM s
+)
+SELECT file_name, count(*) FILTER (WHERE good) AS good_lines, count(*) FILTER (WHERE NOT good) AS bad_lines,
+  CAST(sum(CASE WHEN good THEN CAST(f[13] AS DECIMAL(18,2)) END) AS DOUBLE) AS total_amount
+FROM c GROUP BY file_name
+"""
