@@ -69,10 +69,16 @@ def classify_lines(lines: DataFrame, positions: Mapping[str, int] | None = None,
     ``positions`` maps output column names to zero-based field positions
     (default: the standard transaction fields).  ``amount`` is typed as
     decimal(18,2); every other field is a string with ``\\N`` as NULL.
+
+    The line is split once, inside a one-row generator: filters on the fields
+    cannot be pushed below a generator's output, so Catalyst does not inline
+    the split into every predicate that reads a field.
     """
     positions = dict(TSV_POSITIONS if positions is None else positions)
-    split = lines.select(*keep, F.col(line_col).alias("_line"),
-                         split_fields(line_col).alias("_fields"))
+    split = lines.select(
+        *keep,
+        F.inline(F.array(F.struct(F.col(line_col).alias("_line"),
+                                  split_fields(line_col).alias("_fields")))))
     fields = F.col("_fields")
     typed = []
     for name, pos in positions.items():
