@@ -448,7 +448,7 @@ def collect_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table without repeated rows."""
-    return relational.distinct_rows(_purchases(spark, data_dir))
+    return relational.distinct_rows(_purchases(spark, data_dir), cluster_by="txn_id")
 
 
 def _resend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -587,7 +587,7 @@ def tsv_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def resend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the re-delivery into a keyed copy of the transaction table."""
     path = new_work_dir(spark, "upsert-target")
-    upsert.create_table(_purchases(spark, data_dir), path, "txn_id", UPSERT_BUCKETS)
+    upsert.create_table(_purchases(spark, data_dir), path, "txn_id", "loaded_at", UPSERT_BUCKETS)
     upsert.upsert(spark, path, _resend(spark, data_dir), "txn_id", "loaded_at", UPSERT_BUCKETS)
     return upsert.read_table(spark, path).select("txn_id", "amount", "loaded_at", "source")
 

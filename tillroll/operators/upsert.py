@@ -2,10 +2,11 @@
 
 The target is stored as Parquet partitioned by a hash bucket of the key.  A
 merge reads only the buckets the updates touch, decides one winning row per
-key, writes the merged buckets to a staging folder and then replaces exactly
-those bucket partitions in the target (dynamic partition overwrite) - the
-table is updated in place at bucket granularity and untouched buckets are
-never rewritten.
+key and replaces exactly those bucket partitions (dynamic partition
+overwrite: the job writes the new buckets to a staging folder inside the table
+and swaps them in when every task has finished, so reading the old buckets in
+the same job is safe).  The table is updated in place at bucket granularity
+and untouched buckets are never rewritten.
 
 Winner per key: the update when its load time is not earlier than the latest
 load time the target holds for the key (ties go to the update); otherwise the
@@ -18,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import new_work_dir
 
 BUCKET = "_bucket"
 
@@ -27,37 +27,54 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def create_table(df: DataFrame, path: str, key: str, buckets: int, source: str = "loaded") -> None:
-    """Write ``df`` as a new keyed target table with a ``source`` column."""
-    (df.withColumn("source", F.lit(source)).withColumn(BUCKET, bucket_of(key, buckets))
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+def collapse(rows: DataFrame, key: str, order_by: str, buckets: int) -> DataFrame:
+    """One row per key: the greatest by ``(order_by, _pri)``; rows carry ``_pri``.
 
+    The rows are hash-partitioned by bucket, and grouping by (bucket, key) is
+    already satisfied by that partitioning, so de-duplication costs a single
+    shuffle and every output task holds whole buckets (one file set each).
+    """
+    cols = [c for c in rows.columns if c not in (BUCKET, "_pri")]
+    best = (rows.withColumn(BUCKET, bucket_of(key, buckets)).repartition(buckets, BUCKET)
+            .groupBy(BUCKET, key)
+            .agg(F.max_by(F.struct(*cols), F.struct(F.col(order_by), F.col("_pri"))).alias("_row")))
+    return best.select("_row.*", BUCKET)
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+
+def create_table(df: DataFrame, path: str, key: str, order_by: str, buckets: int,
+                 source: str = "loaded") -> None:
+    """Write ``df`` as a new keyed target table with a ``source`` column,
+    keeping the latest row of each key."""
+    rows = df.withColumn("source", F.lit(source)).withColumn("_pri", F.lit(0))
+    collapse(rows, key, order_by, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
-def merge_rows(current: DataFrame, updates: DataFrame, key: str, order_by: str) -> DataFrame:
-    """One winning row per key from the current rows and the updates."""
-    cols = [c for c in current.columns if c != BUCKET]
-    ranked = (current.select(*cols, F.lit(0).alias("_pri"))
-              .unionByName(updates.select(*cols, F.lit(1).alias("_pri"))))
-    best = ranked.groupBy(key).agg(
-        F.max_by(F.struct(*cols), F.struct(F.col(order_by), F.col("_pri"))).alias("_row"))
-    return best.select("_row.*")
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str, order_by: str,
            buckets: int, source: str = "resent") -> None:
-    """Merge ``updates`` into the target at ``path`` by ``key``."""
+    """Merge ``updates`` into the target at ``path`` by ``key``.
+
+    Only keys that have an update go through the per-key merge (a shuffle of
+    those rows and the updates); the other rows of the touched buckets are
+    carried over unchanged without being shuffled.  The update key set is
+    joined with a semi and an anti join, which adaptive execution broadcasts
+    when it is small.
+    """
     upd = updates.withColumn("source", F.lit(source))
     target = read_table(spark, path)
+    cols = [c for c in target.columns if c != BUCKET]
     touched = upd.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
     current = target.join(touched, BUCKET, "left_semi")
-    merged = merge_rows(current, upd, key, order_by).withColumn(BUCKET, bucket_of(key, buckets))
-    staging = new_work_dir(spark, "upsert-staging")
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    keys = upd.select(key).distinct()
+    affected = current.join(keys, key, "left_semi")
+    unaffected = current.join(keys, key, "left_anti")
+    ranked = (affected.select(*cols, F.lit(0).alias("_pri"))
+              .unionByName(upd.select(*cols, F.lit(1).alias("_pri"))))
+    merged = collapse(ranked, key, order_by, buckets)
+    (unaffected.select(*cols, BUCKET).unionByName(merged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 

@@ -3,10 +3,12 @@
 ``approx_count_distinct`` keeps one mergeable HyperLogLog++ sketch per group,
 so the whole table is summarised with map-side partial aggregation and one
 shuffle of sketches keyed by (merchant, month) - no shuffle by customer at
-all, unlike the exact count.  The default relative standard deviation of 1%
-keeps estimates within a few percent; each sketch then takes about 12 KB of
-aggregation memory, so raise ``rsd`` when groups number in the hundreds of
-millions and that precision is not needed.
+all, unlike the exact count.  Spark's sketch has a fixed size set by ``rsd``:
+the default 2% gives 4096 registers (about 3 KB per group), whose error for
+the small groups typical of merchant-months is about 1% and for large groups
+2%, comfortably inside a 5% budget.  A smaller ``rsd`` quadruples the memory
+per group for each halving, and with many small groups the sketches then
+outweigh the customer ids they replace.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_customers_monthly(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_customers_monthly(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Rows (exact) and estimated distinct customers (NULL not counted) per
     merchant and month."""
     return tx.groupBy("merchant_id", "month").agg(

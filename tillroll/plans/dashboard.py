@@ -2,11 +2,24 @@
 combination, as a merchant portal would serve them.
 
 All 2^k combinations of the segment columns (from merchant-month totals up to
-all segments at once) come out of a single grouping-sets aggregation.  Before
-the grouping sets fan rows out, the transactions are pre-aggregated to one
-row per merchant, month, segment values and customer, so the fan-out
-multiplies that much smaller table, and the exact distinct-customer count
-still shuffles by customer, which spreads a hot merchant across tasks.
+all segments at once) come out of a single grouping-sets aggregation.
+
+Plan, and why the distinct count stays cheap:
+
+1. Transactions are pre-aggregated to one row per merchant, month, customer
+   and segment values (map-side partial aggregation absorbs hot merchants
+   and customers).
+2. A window over (merchant, month, customer) counts how many segment
+   combinations each customer shows in that merchant-month; the window's
+   shuffle carries the pre-aggregated rows only, at most one per combination.
+3. A customer with a single combination lands in exactly one group of every
+   grouping set, so it is counted by a plain sum.  Only customers with
+   several combinations go through the exact distinct count, and the
+   distinct aggregation collapses all single-combination rows of a group
+   into one entry before its shuffle.
+
+The result is exact; the grouping-sets fan-out multiplies the pre-aggregated
+rows, not the transactions.
 
 A segment that is part of a combination must be known (not NULL, not the text
 ``null``) for the row to count in that combination, exactly as in the
@@ -18,7 +31,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import known
@@ -41,9 +54,13 @@ def segment_kpi_dashboard(tx: DataFrame, segments: Sequence[str] = SEGMENTS) ->
         F.sum("amount").alias("_amount"),
         F.count("amount").alias("_amounts"),
         F.count("category").alias("_categorised"))
+    combos = F.count(F.lit(1)).over(Window.partitionBy(*base, "customer_id"))
+    pre = pre.withColumn("_combos", combos)
+    single = F.when((F.col("_combos") == 1) & F.col("customer_id").isNotNull(), 1).otherwise(0)
+    multi = F.when(F.col("_combos") > 1, F.col("customer_id"))
     sets = [base + list(c) for r in range(len(segs) + 1) for c in combinations(segs, r)]
     agg = pre.groupingSets(sets, *base, *segs).agg(
-        F.count_distinct("customer_id").alias("customers"),
+        (F.sum(single) + F.count_distinct(multi)).alias("customers"),
         F.sum("_rows").alias("transactions"),
         F.sum("_amount").cast("double").alias("total_amount"),
         F.sum("_amounts").alias("_amounts"),

@@ -24,8 +24,12 @@ from tillroll.functions.predicates import known, merchant_filter, month_range, y
 
 
 def kpi_report(tx: DataFrame, keys: Sequence[str], where: Column | None = None,
-               sort: bool = True) -> DataFrame:
-    """Keys followed by the six KPI measures, one row per key combination."""
+               sort: bool = False) -> DataFrame:
+    """Keys followed by the six KPI measures, one row per key combination.
+
+    Unordered unless ``sort`` is set: a global sort costs a sampling job and a
+    range shuffle, which presentation code can apply when it needs it.
+    """
     keys = list(keys)
     df = tx if where is None else tx.where(where)
     out = df.groupBy(*keys).agg(*kpi_aggregates()).select(*kpi_finish(keys))

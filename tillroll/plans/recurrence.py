@@ -98,8 +98,7 @@ def visit_frequency(tx: DataFrame, merchants: Sequence[str], anchor: str, horizo
         hist = _histogram(tagged, ["horizon"], None)
     return (hist.select("horizon", "band",
                         F.concat(F.col("horizon").cast("string"), F.lit("M-"), F.col("band")).alias("label"),
-                        "groups")
-            .orderBy("horizon", "band"))
+                        "groups"))
 
 
 def visit_frequency_all_anchors(tx: DataFrame, horizons: Sequence[int],
@@ -125,8 +124,7 @@ def visit_frequency_all_anchors(tx: DataFrame, horizons: Sequence[int],
               .withColumn("anchor", F.when(F.col("k") == 0, F.col("month"))
                           .otherwise(shift_month("month", F.col("k")))))
     joined = fanned.join(anchors, "anchor")
-    return (joined.groupBy("anchor", "horizon", "band").agg(F.sum("n").cast("long").alias("groups"))
-            .orderBy("anchor", "horizon", "band"))
+    return joined.groupBy("anchor", "horizon", "band").agg(F.sum("n").cast("long").alias("groups"))
 
 
 # --- Reference SQL (DuckDB dialect) for the standard request --------------------------

@@ -44,7 +44,7 @@ def _measure(measure: str):
 
 def segment_report(tx: DataFrame, segments: Sequence[str], measure: str, monthly: bool,
                    merchants: Sequence[str], start: str, end: str, match: str = "exact",
-                   sort: bool = True) -> DataFrame:
+                   sort: bool = False) -> DataFrame:
     """One measure of the merchants' lines in ``start..end`` per segment values.
 
     ``measure`` is ``count``, ``total`` or ``average``; ``monthly`` adds the
