@@ -1,14 +1,14 @@
 """Approximate distinct customers per merchant and month.
 
-``approx_count_distinct`` keeps one mergeable HyperLogLog++ sketch per group,
-so the whole table is summarised with map-side partial aggregation and one
-shuffle of sketches keyed by (merchant, month) - no shuffle by customer at
-all, unlike the exact count.  Spark's sketch has a fixed size set by ``rsd``:
-the default 2% gives 4096 registers (about 3 KB per group), whose error for
-the small groups typical of merchant-months is about 1% and for large groups
-2%, comfortably inside a 5% budget.  A smaller ``rsd`` quadruples the memory
-per group for each halving, and with many small groups the sketches then
-outweigh the customer ids they replace.
+Each (merchant, month) keeps an Apache DataSketches HLL sketch of its
+customer ids.  Sketches merge, so the table is summarised with map-side
+partial aggregation and one shuffle of sketches keyed by (merchant, month) -
+no shuffle by customer, unlike the exact count.  A sketch starts as a short
+exact list of hashed ids and only switches to HLL registers when it grows, so
+small groups (most merchant-months) are counted exactly and cost a few bytes,
+while large groups are estimated within about 1.6% (``lg_config_k=12``,
+4096 registers, at most ~2.5 KB per group).  The sketch bytes can also be
+kept and unioned later (``hll_union_agg``) to roll months into quarters.
 """
 
 from __future__ import annotations
@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_customers_monthly(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Rows (exact) and estimated distinct customers (NULL not counted) per
-    merchant and month."""
+def customer_sketch(column: str = "customer_id", lg_config_k: int = 12):
+    """Aggregate: the HLL sketch of a column's non-NULL values."""
+    return F.hll_sketch_agg(column, lg_config_k)
+
+
+def approx_customers_monthly(tx: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Rows (exact) and estimated distinct customers (NULL not counted, the
+    text ``null`` counted) per merchant and month."""
     return tx.groupBy("merchant_id", "month").agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.approx_count_distinct("customer_id", rsd).alias("customers_approx"))
+        F.hll_sketch_estimate(customer_sketch("customer_id", lg_config_k)).alias("customers_approx"))
 
 
 # Exact counterpart, used to check the estimates.

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import request as R
@@ -108,14 +108,14 @@ def visit_frequency_all_anchors(tx: DataFrame, horizons: Sequence[int],
 
     A month ``m`` lies in the window of anchor ``a`` exactly when ``a`` is ``m``
     or one of the next ``span(h)`` months, so each (month, band) count is
-    copied forward to those candidate anchors and kept where the anchor is a
-    month of the data - an equi-join with the small set of months, never a
-    range or cross join.
+    copied forward to those candidate anchors.  A candidate is a real anchor
+    (a month of the data) exactly when some month reaches it with offset 0,
+    which a window over the small result checks - no range join, no cross
+    join and no second pass over the lines.
     """
     hs = _check_horizons(horizons)
     per_band = (monthly_visits(tx).groupBy("month", visit_band("visits").alias("band"))
                 .agg(F.count(F.lit(1)).alias("n")))
-    anchors = per_band.select(F.col("month").alias("anchor")).distinct()
     spans = F.array(*[F.struct(F.lit(h).alias("horizon"),
                                window_span(F.lit(h), exact_months).alias("span")) for h in hs])
     fanned = (per_band.select("month", "band", "n", F.explode(spans).alias("h"))
@@ -123,8 +123,11 @@ def visit_frequency_all_anchors(tx: DataFrame, horizons: Sequence[int],
                       F.explode(F.sequence(F.lit(0), F.col("h.span"))).alias("k"))
               .withColumn("anchor", F.when(F.col("k") == 0, F.col("month"))
                           .otherwise(shift_month("month", F.col("k")))))
-    joined = fanned.join(anchors, "anchor")
-    return joined.groupBy("anchor", "horizon", "band").agg(F.sum("n").cast("long").alias("groups"))
+    hist = fanned.groupBy("anchor", "horizon", "band").agg(
+        F.sum("n").cast("long").alias("groups"), F.max(F.col("k") == 0).alias("_self"))
+    is_data_month = F.max("_self").over(Window.partitionBy("anchor"))
+    return (hist.withColumn("_anchor_is_month", is_data_month).where("_anchor_is_month")
+            .select("anchor", "horizon", "band", "groups"))
 
 
 # --- Reference SQL (DuckDB dialect) for the standard request --------------------------
