@@ -40,3 +40,16 @@ def test_report_reads_only_needed_columns(spark, sf_dir):
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     cols = set(re.findall(r"(\w+):", schema))
     assert cols == {"merchant_id", "customer_id", "amount", "month", "category", "sex"}
+
+
+@pytest.mark.parametrize("name", ["distinct_rows", "collect_by_key", "merchant_unique_customers",
+                                  "visit_frequency", "approx_customers_monthly", "cogroup"])
+def test_rows_are_combined_before_the_first_shuffle(spark, sf_dir, name):
+    """A key repeated across a large share of the rows is collapsed map-side:
+    the first exchange above the scan sits on a partial aggregate."""
+    text = plan(getattr(jobs, name)(spark, sf_dir))
+    lines = text.splitlines()
+    scan_at = max(i for i, line in enumerate(lines) if "Scan parquet" in line)
+    above = [line for line in lines[:scan_at] if "Exchange" in line or "Aggregate" in line]
+    first_exchange = max(i for i, line in enumerate(above) if "Exchange" in line)
+    assert any("Aggregate" in line for line in above[first_exchange + 1:])

@@ -64,16 +64,13 @@ def collect_by_key(df: DataFrame, key: str, value: str, name: str = "values") ->
     return pairs.select(key, _sorted_multiset(F.col("_pairs")).alias(name))
 
 
-def distinct_rows(df: DataFrame, cluster_by: str | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row, all columns compared, NULL equal to NULL.
 
-    When repeats are rare, map-side partial aggregation only costs memory; a
-    ``cluster_by`` column (one that equal rows share, such as an id) shuffles
-    on that single column first, and the all-column de-duplication then runs
-    inside each partition with no second exchange.
+    Planned as an aggregation on all columns with map-side partial
+    aggregation, so even a row repeated millions of times is collapsed inside
+    each input task before anything is shuffled.
     """
-    if cluster_by is not None:
-        df = df.repartition(cluster_by)
     return df.distinct()
 
 

@@ -30,15 +30,16 @@ def bucket_of(key: str, buckets: int):
 def collapse(rows: DataFrame, key: str, order_by: str, buckets: int) -> DataFrame:
     """One row per key: the greatest by ``(order_by, _pri)``; rows carry ``_pri``.
 
-    The rows are hash-partitioned by bucket, and grouping by (bucket, key) is
-    already satisfied by that partitioning, so de-duplication costs a single
-    shuffle and every output task holds whole buckets (one file set each).
+    ``max_by`` aggregates map-side first, so a key repeated across a large
+    share of the input is collapsed inside each task before the shuffle.  The
+    surviving rows (one per key, evenly spread by the key hash) are then
+    gathered by bucket, so each bucket is written by one task.
     """
     cols = [c for c in rows.columns if c not in (BUCKET, "_pri")]
-    best = (rows.withColumn(BUCKET, bucket_of(key, buckets)).repartition(buckets, BUCKET)
-            .groupBy(BUCKET, key)
-            .agg(F.max_by(F.struct(*cols), F.struct(F.col(order_by), F.col("_pri"))).alias("_row")))
-    return best.select("_row.*", BUCKET)
+    best = rows.groupBy(key).agg(
+        F.max_by(F.struct(*cols), F.struct(F.col(order_by), F.col("_pri"))).alias("_row"))
+    return (best.select("_row.*").withColumn(BUCKET, bucket_of(key, buckets))
+            .repartition(buckets, BUCKET))
 
 
 def create_table(df: DataFrame, path: str, key: str, order_by: str, buckets: int,

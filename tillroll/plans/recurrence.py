@@ -90,10 +90,11 @@ def visit_frequency(tx: DataFrame, merchants: Sequence[str], anchor: str, horizo
                   .select(F.col("w.horizon").alias("horizon"), "band", "n"))
         hist = _histogram(tagged, ["horizon"], "n")
     else:
-        tagged = (base.select(*VISIT_KEYS, "month", F.explode(windows).alias("w"))
+        # monthly counts first, so only one row per customer-month is fanned out to horizons
+        tagged = (monthly_visits(base).select(*VISIT_KEYS, "month", "visits", F.explode(windows).alias("w"))
                   .where(F.col("month") >= F.col("w.window_start"))
                   .groupBy(F.col("w.horizon").alias("horizon"), *VISIT_KEYS)
-                  .agg(F.count(F.lit(1)).alias("visits"))
+                  .agg(F.sum("visits").alias("visits"))
                   .select("horizon", visit_band("visits").alias("band")))
         hist = _histogram(tagged, ["horizon"], None)
     return (hist.select("horizon", "band",
