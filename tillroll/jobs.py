@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll import request as R
 from tillroll.functions.predicates import known, merchant_filter
 from tillroll.operators import completion, relational, upsert
-from tillroll.plans import approx, dashboard, kpi, recurrence
+from tillroll.plans import approx, dashboard, kpi, recurrence, sector
 from tillroll.plans import lines as relational_lines
 from tillroll.plans import merchants as merchants_plan
 from tillroll.plans import segments as segments_plan
@@ -329,6 +329,16 @@ def visit_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurrence.visit_frequency(_tsv(spark, data_dir), R.MERCHANTS, R.ANCHOR, R.HORIZONS)
 
 
+def visit_frequency_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit-frequency histogram of every merchant at the standard anchor and horizons."""
+    return recurrence.visit_frequency_by_merchant(_tsv(spark, data_dir), R.ANCHOR, R.HORIZONS)
+
+
+def merchant_vs_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's monthly sales, transactions and customers beside its category's."""
+    return sector.merchant_vs_sector(_purchases(spark, data_dir))
+
+
 def visit_frequency_all_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit-frequency histogram for every month as anchor, all merchants."""
     return recurrence.visit_frequency_all_anchors(_tsv(spark, data_dir), R.ALL_ANCHOR_HORIZONS)

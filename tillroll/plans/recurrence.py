@@ -102,6 +102,28 @@ def visit_frequency(tx: DataFrame, merchants: Sequence[str], anchor: str, horizo
                         "groups"))
 
 
+def visit_frequency_by_merchant(tx: DataFrame, anchor: str, horizons: Sequence[int],
+                                exact_months: bool = False) -> DataFrame:
+    """Visit-frequency histogram of every merchant at one anchor:
+    ``merchant_id, horizon, band, groups`` (one row per non-empty band).
+
+    The lines are aggregated once per (tax id, merchant, customer, month),
+    reduced to a (merchant, month, band) table and only that table is fanned
+    out to the horizons.
+    """
+    hs = _check_horizons(horizons)
+    windows = _windows(anchor, hs, exact_months)
+    earliest = F.least(*[window_start(anchor, h, exact_months) for h in hs]) if len(hs) > 1 \
+        else window_start(anchor, hs[0], exact_months)
+    base = tx.where((F.col("month") >= earliest) & (F.col("month") <= F.lit(anchor)))
+    per_band = (monthly_visits(base).groupBy("merchant_id", "month", visit_band("visits").alias("band"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    tagged = (per_band.select("merchant_id", "month", "band", "n", F.explode(windows).alias("w"))
+              .where(F.col("month") >= F.col("w.window_start"))
+              .select("merchant_id", F.col("w.horizon").alias("horizon"), "band", "n"))
+    return tagged.groupBy("merchant_id", "horizon", "band").agg(F.sum("n").cast("long").alias("groups"))
+
+
 def visit_frequency_all_anchors(tx: DataFrame, horizons: Sequence[int],
                                 exact_months: bool = False) -> DataFrame:
     """Visit-frequency histogram for every month of the data as anchor, all
@@ -165,6 +187,18 @@ SELECT horizon, {_BAND_SQL} AS band, horizon || 'M-' || {_BAND_SQL} AS label, co
 FROM visits GROUP BY ALL ORDER BY horizon, band
 """
 
+VISIT_FREQUENCY_BY_MERCHANT_SQL = GOOD_TSV_LINES_SQL + f""", h AS (
+  SELECT horizon, {_window_start_sql(f"'{R.ANCHOR}'", 'horizon')} AS window_start
+  FROM (VALUES {_HORIZON_VALUES}) AS t(horizon)
+), visits AS (
+  SELECT h.horizon, tax_id, merchant_id, customer_id, month, count(*) AS visits
+  FROM tsv_good JOIN h ON month BETWEEN h.window_start AND '{R.ANCHOR}'
+  GROUP BY h.horizon, tax_id, merchant_id, customer_id, month
+)
+SELECT merchant_id, horizon, {_BAND_SQL} AS band, count(*) AS groups
+FROM visits GROUP BY ALL
+"""
+
 VISIT_FREQUENCY_ALL_ANCHORS_SQL = GOOD_TSV_LINES_SQL + f""", w AS (
   SELECT anchor, horizon, {_window_start_sql('anchor', 'horizon')} AS window_start
   FROM (SELECT DISTINCT month AS anchor FROM tsv_good) AS a
