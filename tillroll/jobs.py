@@ -28,7 +28,8 @@ from tillroll.sources import concepts as concepts_source
 from tillroll.sources import json_lines as json_source
 from tillroll.sources.concepts import concept_positions, parse_concepts
 from tillroll.sources.tables import read_table, register_tables
-from tillroll.sources.tsv import GOOD_TSV_LINES_SQL, scan_tsv
+from tillroll.sources import tsv as tsv_source
+from tillroll.sources.tsv import GOOD_TSV_LINES_SQL
 
 
 CONTAINS_TEXT = "CA\u00d1A"   # 'CAÑA' in composed (NFC) form
@@ -123,7 +124,7 @@ def customer_person_type_all(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- customer segment reports (raw delivered lines) -----------------------------------
 
 def _tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_tsv(read_table(spark, data_dir, "purchase_tsv")).good
+    return tsv_source.scan_tsv(read_table(spark, data_dir, "purchase_tsv")).good
 
 
 def _segments(spark, data_dir, segments, measure, monthly) -> DataFrame:
@@ -219,7 +220,7 @@ def _concept_rows(spark: SparkSession, data_dir: str, concepts: str) -> DataFram
     positions = {"merchant_id": TSV_POSITIONS["merchant_id"], "amount": TSV_POSITIONS["amount"],
                  "month": TSV_POSITIONS["month"]}
     positions.update(concept_positions(domain, concepts))
-    return scan_tsv(lines, positions).good
+    return tsv_source.scan_tsv(lines, positions).good
 
 
 def _cross(spark, data_dir, concepts: str, measure: str) -> DataFrame:
@@ -346,7 +347,7 @@ def visit_frequency_all_anchors(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- raw-line scans ------------------------------------------------------------------------
 
-def scan_tsv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed good lines of the raw delivery."""
     return _tsv(spark, data_dir)
 
@@ -368,7 +369,7 @@ def filter_merchant_substring(spark: SparkSession, data_dir: str) -> DataFrame:
 def derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, mean and offset columns from numeric fields of each good line."""
     lines = read_table(spark, data_dir, "purchase_tsv")
-    good = scan_tsv(lines, {"amount": TSV_POSITIONS["amount"], "fee": 13, "installments": 10}).good
+    good = tsv_source.scan_tsv(lines, {"amount": TSV_POSITIONS["amount"], "fee": 13, "installments": 10}).good
     return relational_lines.derived_columns(good)
 
 
