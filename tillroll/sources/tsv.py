@@ -32,7 +32,8 @@ def split_fields(line: str | Column = "line") -> Column:
     """The tab-separated fields of a line, one trailing carriage return removed,
     trailing empty fields kept."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.split(F.regexp_replace(c, r"\r\z", ""), "\t", -1)
+    without_cr = F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
+    return F.split(without_cr, "\t", -1)
 
 
 def field(fields: Column, position: int) -> Column:

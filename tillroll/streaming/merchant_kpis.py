@@ -93,7 +93,7 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: KpiTables) -> None:
     earlier = (_read(spark, tables.seen, SEEN_SCHEMA)
                .where(F.col("month").isin(months) & (F.col("batch_id") < batch_id))
                .select(*KEYS, "customer_id"))
-    new = customers.join(earlier, [*KEYS, "customer_id"], "left_anti")
+    new = customers.join(earlier, [*KEYS, "customer_id"], "left_anti").persist()
     _overwrite(new.withColumn("batch_id", F.lit(batch_id).cast("long"))
                .select("merchant_id", "customer_id", "month", "batch_id"), tables.seen, "month", "batch_id")
     new_counts = new.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("new_customers"))
@@ -118,6 +118,7 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: KpiTables) -> None:
         F.try_divide(F.col("categorised"), F.col("customers")).alias("transactions_per_customer"),
         "month")
     _overwrite(results, tables.results, "month")
+    new.unpersist()
     per_customer.unpersist()
 
 
