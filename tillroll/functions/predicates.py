@@ -38,7 +38,7 @@ def merchant_filter(merchants: Sequence[str], match: str = "exact",
 
     ``match="exact"`` is an IN list (pushed to the Parquet scan).
     ``match="substring"`` keeps a row when its merchant id occurs inside at
-    least one requested id, the way the line-based reports have always matched
+    least one requested id, the loose matching line-based merchant lists use
     (asking for ``101`` also keeps ``10`` and an empty id).
     An empty list keeps nothing.
     """

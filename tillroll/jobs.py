@@ -512,7 +512,7 @@ def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_source.scan_catalog(spark, "purchases", R.START, R.END, require_category=True)
 
 
-# --- Reference SQL (DuckDB dialect) for the compositions above ------------------------------
+# --- Expected results as SQL (DuckDB dialect) for the compositions above ------------------------------
 
 SCAN_CONCEPTS_SQL = GOOD_TSV_LINES_SQL + """
 SELECT line_id, merchant_id, month, income_band, digital_profile FROM tsv_good

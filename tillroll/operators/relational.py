@@ -153,7 +153,7 @@ def register_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
-# --- Reference SQL (DuckDB dialect) for the standard jobs -------------------------------
+# --- Expected results as SQL (DuckDB dialect) for the standard jobs -------------------------------
 
 PROJECT_COLUMNS_SQL = """
 SELECT txn_id, merchant_id, merchant_id AS outlet, {'sex': sex, 'age_band': age_band} AS profile

@@ -168,7 +168,7 @@ def customer_person_type_all(tx: DataFrame, merchants: Sequence[str], year: str
                       _all(merchant_filter(merchants), year_range(year), known("person_type")))
 
 
-# --- Reference SQL (DuckDB dialect) for the standard request --------------------------
+# --- Expected results as SQL (DuckDB dialect) for the standard request --------------------------
 
 def kpi_sql(keys: Sequence[str], where: str, source: str = "purchases") -> str:
     """Six-measure report in plain SQL, grouped by ``keys``."""

@@ -153,7 +153,7 @@ def visit_frequency_all_anchors(tx: DataFrame, horizons: Sequence[int],
             .select("anchor", "horizon", "band", "groups"))
 
 
-# --- Reference SQL (DuckDB dialect) for the standard request --------------------------
+# --- Expected results as SQL (DuckDB dialect) for the standard request --------------------------
 
 _BAND_SQL = ("CASE WHEN visits = 1 THEN '01' WHEN visits = 2 THEN '02' WHEN visits <= 5 THEN '03' "
              "WHEN visits <= 10 THEN '04' WHEN visits <= 20 THEN '05' ELSE '06' END")

@@ -88,7 +88,7 @@ def segment_period_total(tx, segments, merchants, start, end, match="exact"):
     return segment_report(tx, segments, "total", False, merchants, start, end, match)
 
 
-# --- Reference SQL (DuckDB dialect) for the standard request --------------------------
+# --- Expected results as SQL (DuckDB dialect) for the standard request --------------------------
 
 _SQL_MEASURES = {
     "count": "count(*) AS transactions",

@@ -114,7 +114,7 @@ def scan_tsv(lines: DataFrame, positions: Mapping[str, int] | None = None,
     return TsvScan(good=good, bad=bad)
 
 
-# Reference SQL (DuckDB dialect): the good lines of ``purchase_tsv`` as typed
+# Expected results as SQL (DuckDB dialect): the good lines of ``purchase_tsv`` as typed
 # columns, as a WITH-clause prefix for queries over ``tsv_good``.
 GOOD_TSV_LINES_SQL = r"""
 WITH tsv_split AS (
