@@ -4,6 +4,7 @@ the dashboard against the plain report it precomputes."""
 import math
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
@@ -15,8 +16,9 @@ from tillroll.schema import SEGMENTS
 from tillroll.sources.tables import read_table
 
 
-def test_approx_customers_within_tolerance(spark, sf_dir):
-    est = jobs.approx_customers_monthly(spark, sf_dir)
+@pytest.mark.parametrize("name", ["approx_customers_monthly", "approx_customers_rollup"])
+def test_approx_customers_within_tolerance(spark, sf_dir, name):
+    est = getattr(jobs, name)(spark, sf_dir)
     tx = read_table(spark, sf_dir, "purchases")
     exact = tx.groupBy("merchant_id", "month").agg(F.count_distinct("customer_id").alias("exact"),
                                                     F.count(F.lit(1)).alias("rows"))
@@ -29,6 +31,13 @@ def test_approx_customers_within_tolerance(spark, sf_dir):
     assert sum(e <= 0.05 for e in err) >= 0.99 * len(err)
 
 
+def test_daily_sketches_cover_every_row(spark, small_dir):
+    sketches = jobs.customer_sketches_daily(spark, small_dir)
+    tx = read_table(spark, small_dir, "purchases")
+    assert sketches.agg(F.sum("transactions")).first()[0] == tx.count()
+    assert sketches.count() == tx.select("merchant_id", "month", "txn_date").distinct().count()
+
+
 def test_sample_is_seeded_and_bounded(spark, sf_dir):
     a = jobs.sample_rows(spark, sf_dir)
     b = jobs.sample_rows(spark, sf_dir)

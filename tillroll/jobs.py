@@ -535,6 +535,21 @@ def approx_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_customers_monthly(_purchases(spark, data_dir))
 
 
+def customer_sketches_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily customer sketches per merchant, written to a sketch store partitioned
+    by month; returns the stored sketches."""
+    path = new_work_dir(spark, "customer-sketches")
+    approx.write_sketch_store(approx.customer_sketches_daily(_purchases(spark, data_dir)), path)
+    return spark.read.schema(approx.SKETCH_STORE_SCHEMA).parquet(path).select(
+        "merchant_id", "month", "txn_date", "transactions", "customer_sketch")
+
+
+def approx_customers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per merchant and month, from the daily
+    sketch store instead of the transactions."""
+    return approx.customers_from_sketches(customer_sketches_daily(spark, data_dir), ["merchant_id", "month"])
+
+
 # --- exports and loads (write under the shared checkpoint folder) -----------------------------
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,3 +35,29 @@ EXACT_CUSTOMERS_MONTHLY_SQL = """
 SELECT merchant_id, month, count(*) AS transactions, count(DISTINCT customer_id) AS customers
 FROM purchases GROUP BY merchant_id, month
 """
+
+
+def customer_sketches_daily(tx: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per merchant and day: rows and the customer sketch (binary), with the
+    month kept for partitioning a sketch store."""
+    return tx.groupBy("merchant_id", "month", "txn_date").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        customer_sketch("customer_id", lg_config_k).alias("customer_sketch"))
+
+
+def customers_from_sketches(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """Roll stored sketches up to ``keys``: rows add up, and the sketches are
+    unioned, so a customer seen on several days counts once."""
+    return sketches.groupBy(*keys).agg(
+        F.sum("transactions").alias("transactions"),
+        F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).alias("customers_approx"))
+
+
+def write_sketch_store(sketches: DataFrame, path: str) -> None:
+    """Write daily sketches partitioned by month; a month is replaced, never doubled."""
+    (sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(path))
+
+
+SKETCH_STORE_SCHEMA = ("merchant_id string, txn_date date, transactions bigint, customer_sketch binary, "
+                       "month string")
