@@ -53,3 +53,16 @@ def test_rows_are_combined_before_the_first_shuffle(spark, sf_dir, name):
     above = [line for line in lines[:scan_at] if "Exchange" in line or "Aggregate" in line]
     first_exchange = max(i for i, line in enumerate(above) if "Exchange" in line)
     assert any("Aggregate" in line for line in above[first_exchange + 1:])
+
+
+def test_month_partitioned_layout_prunes_folders(spark, small_dir):
+    from tillroll.session import new_work_dir
+    from tillroll.sources.tables import read_table
+
+    root = new_work_dir(spark, "test-month-layout")
+    read_table(spark, small_dir, "purchases").write.partitionBy("month").parquet(f"{root}/purchases.parquet")
+    laid_out = jobs.business_one_segment(spark, root)
+    text = plan(laid_out)
+    assert re.search(r"PartitionFilters: \[[^\]]*month", text)
+    flat = jobs.business_one_segment(spark, small_dir)
+    assert sorted(map(tuple, laid_out.collect())) == sorted(map(tuple, flat.collect()))

@@ -35,6 +35,17 @@ SEGMENTS = ("sex", "income_band", "digital_profile", "age_band")
 
 AMOUNT_TYPE = T.DecimalType(18, 2)
 
+# The transaction table in catalog form.  Reading with this schema keeps
+# ``month`` a string even when the table is stored in month=yyyyMM folders
+# (folder-name type inference would turn it into an integer).
+TRANSACTION_SCHEMA = T.StructType([
+    T.StructField(name, {
+        "txn_id": T.LongType(), "amount": AMOUNT_TYPE, "txn_date": T.DateType(),
+        "loaded_at": T.TimestampNTZType(),
+    }.get(name, T.StringType()))
+    for name in TRANSACTION_COLUMNS
+])
+
 TYPED_TSV_SCHEMA = T.StructType(
     [T.StructField("line_id", T.LongType())]
     + [T.StructField(name, AMOUNT_TYPE if name == "amount" else T.StringType())
