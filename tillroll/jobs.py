@@ -573,29 +573,27 @@ def export_text(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_TEXT_COLUMNS = ("txn_id", "merchant_id", "customer_id", "amount", "month", "category")
 
 _SEGMENT_EXPORTS = (
-    ("counts", "count", False, "transactions"),
-    ("monthly_total", "total", True, "total_amount"),
-    ("monthly_average", "average", True, "avg_amount"),
+    ("counts", False, "transactions", "bigint"),
+    ("monthly_total", True, "total_amount", "double"),
+    ("monthly_average", True, "avg_amount", "double"),
 )
 
 
 def segment_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sex count, monthly total and monthly mean written as JSON lines, one
     folder per report; returns the three reports read back in one table."""
-    tx = _tsv(spark, data_dir)
+    bundle = segments_plan.segment_report_bundle(_tsv(spark, data_dir), ["sex"], R.MERCHANTS, R.START, R.END)
     root = new_work_dir(spark, "segment-export")
     parts = []
-    for name, measure, monthly, column in _SEGMENT_EXPORTS:
-        report = segments_plan.segment_report(tx, ["sex"], measure, monthly, R.MERCHANTS, R.START, R.END,
-                                              sort=False)
+    for name, monthly, column, kind in _SEGMENT_EXPORTS:
         folder = f"{root}/{name}"
-        exports.write_json_lines(report, folder)
-        schema = ("month string, " if monthly else "") + f"sex string, {column} " + (
-            "bigint" if measure == "count" else "double")
+        exports.write_json_lines(bundle[name], folder)
+        schema = ("month string, " if monthly else "") + f"sex string, {column} {kind}"
         back = exports.read_json_lines(spark, folder, schema)
         month = F.col("month") if monthly else F.lit(None).cast("string")
         parts.append(back.select(F.lit(name).alias("report"), month.alias("month"), "sex",
                                  F.col(column).cast("double").alias("value")))
+    bundle["base"].unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -88,6 +88,33 @@ def segment_period_total(tx, segments, merchants, start, end, match="exact"):
     return segment_report(tx, segments, "total", False, merchants, start, end, match)
 
 
+def segment_report_bundle(tx: DataFrame, segments: Sequence[str], merchants: Sequence[str],
+                          start: str, end: str, match: str = "exact") -> dict[str, DataFrame]:
+    """The period count, monthly total and monthly mean reports from one pass.
+
+    One grouped aggregation per (month, segments) carries line counts, exact
+    sums and amount counts; it is small (months x segment values) and is kept
+    cached, and the three reports are derived from it, so the lines are read
+    and parsed once for all three.  ``base`` is that cached aggregate;
+    unpersist it when the reports have been used.
+    """
+    segs = list(segments)
+    cond = merchant_filter(merchants, match) & month_range(start, end)
+    for s in segs:
+        cond = cond & present(s)
+    monthly = (tx.where(cond).groupBy("month", *segs)
+               .agg(F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_sum"),
+                    F.count("amount").alias("_amounts"))
+               .persist())
+    return {
+        "base": monthly,
+        "counts": monthly.groupBy(*segs).agg(F.sum("_lines").alias("transactions")),
+        "monthly_total": monthly.select("month", *segs, F.col("_sum").cast("double").alias("total_amount")),
+        "monthly_average": monthly.select(
+            "month", *segs, F.try_divide(F.col("_sum").cast("double"), F.col("_amounts")).alias("avg_amount")),
+    }
+
+
 # --- Expected results as SQL (DuckDB dialect) for the standard request --------------------------
 
 _SQL_MEASURES = {
