@@ -14,12 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every session running these jobs should have: adaptive execution
-# re-plans joins and partition counts from runtime sizes and splits skewed
-# shuffle partitions; UTC keeps timestamp text stable across machines.
+# re-plans joins and partition counts from runtime sizes (also for cached
+# intermediate results, such as a streaming micro-batch's aggregate) and splits
+# skewed shuffle partitions; UTC keeps timestamp text stable across machines.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
