@@ -52,3 +52,25 @@ def test_exports_write_folders(spark, small_dir):
     assert all(r[0].startswith('{"sex":') for r in out.collect())
     text = jobs.export_text(spark, small_dir)
     assert all(len(r[0].split("\t")) == 6 for r in text.collect())
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, small_dir):
+    import os
+
+    path = new_work_dir(spark, "test-upsert-inplace")
+    purchases = read_table(spark, small_dir, "purchases")
+    upsert.create_table(purchases, path, "txn_id", "loaded_at", 32)
+    local = path[len("file:"):] if path.startswith("file:") else path
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(local, d))) for d in os.listdir(local) if d.startswith("_bucket=")}
+
+    before = files()
+    updates = read_table(spark, small_dir, "purchase_resend").orderBy("txn_id").limit(2)
+    touched = {f"_bucket={r[0]}" for r in updates.select(upsert.bucket_of("txn_id", 32)).distinct().collect()}
+    upsert.upsert(spark, path, updates, "txn_id", "loaded_at", 32)
+    after = files()
+    assert set(before) == set(after)
+    for bucket in set(before) - touched:
+        assert before[bucket] == after[bucket]
+    assert any(before[b] != after[b] for b in touched)

@@ -58,17 +58,23 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str, order_b
            buckets: int, source: str = "resent") -> None:
     """Merge ``updates`` into the target at ``path`` by ``key``.
 
-    Only keys that have an update go through the per-key merge (a shuffle of
-    those rows and the updates); the other rows of the touched buckets are
-    carried over unchanged without being shuffled.  The update key set is
+    Only the touched bucket partitions are read.  Only keys that have an
+    update go through the per-key merge (a shuffle of those rows and the
+    updates); the other rows of the touched buckets are carried over
+    unchanged without being shuffled.  The update key set is
     joined with a semi and an anti join, which adaptive execution broadcasts
     when it is small.
     """
     upd = updates.withColumn("source", F.lit(source))
     target = read_table(spark, path)
     cols = [c for c in target.columns if c != BUCKET]
-    touched = upd.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
-    current = target.join(touched, BUCKET, "left_semi")
+    # The touched bucket numbers (at most ``buckets`` small integers) become a
+    # filter on the partition column, so only those bucket folders are listed
+    # and read; a semi join would not prune the scan.
+    touched = [r[0] for r in upd.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
+    if not touched:
+        return
+    current = target.where(F.col(BUCKET).isin(touched))
     keys = upd.select(key).distinct()
     affected = current.join(keys, key, "left_semi")
     unaffected = current.join(keys, key, "left_anti")
