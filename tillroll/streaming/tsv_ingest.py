@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.schema import TYPED_TSV_SCHEMA
 from tillroll.sinks.tsv_load import QUARANTINE_SCHEMA, TYPED_TABLE_SCHEMA
 from tillroll.sources.tsv import scan_tsv
 
@@ -75,5 +74,3 @@ def typed_rows(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 def quarantined(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine)
 
-
-__all__ = ["IngestPaths", "read_lines", "start", "typed_rows", "quarantined", "TYPED_TSV_SCHEMA"]
