@@ -5,45 +5,42 @@ transactions and distinct customers, the same figures for the whole
 category that month, and the merchant's share of the category's sales,
 transactions and customers.
 
-One grouping-sets aggregation produces both the merchant rows and the
-category rows from a single scan; a window over (month, category) then hands
-each merchant row its category's totals, so no join and no second scan is
-needed.  The window partition of the busiest category-month holds one row per
-merchant of that category, never raw transactions.
+Two plain aggregations over the same pruned scan - per merchant, month and
+category, and per month and category - each with map-side combining and the
+exact distinct count spread over customers.  The category table has one row
+per month and category, so the join that hands each merchant row its
+category's totals is broadcast by adaptive execution once that size is known;
+no task ever holds all merchants of a busy category, as a window over
+(month, category) would.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import known
 
+MEASURES = ("total_amount", "transactions", "customers")
+
+
+def _figures() -> list:
+    return [F.sum("amount").cast("double").alias("total_amount"),
+            F.count(F.lit(1)).alias("transactions"),
+            F.count_distinct("customer_id").alias("customers")]
+
 
 def merchant_vs_sector(tx: DataFrame) -> DataFrame:
     """``merchant_id, month, category`` with the merchant's and the sector's
     ``total_amount``, ``transactions`` and ``customers`` and the merchant's
     shares (NULL when the sector figure is 0 or NULL)."""
-    rows = tx.where(known("category"))
-    agg = rows.groupingSets(
-        [["merchant_id", "month", "category"], ["month", "category"]], "merchant_id", "month", "category"
-    ).agg(
-        F.sum("amount").cast("double").alias("total_amount"),
-        F.count(F.lit(1)).alias("transactions"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.grouping("merchant_id").alias("_sector_row"),
-    )
-    sector = Window.partitionBy("month", "category")
-
-    def sector_value(c: str):
-        return F.max(F.when(F.col("_sector_row") == 1, F.col(c))).over(sector)
-
-    with_sector = agg.select(
-        "*", *[sector_value(c).alias(f"sector_{c}") for c in ("total_amount", "transactions", "customers")])
-    return with_sector.where(F.col("_sector_row") == 0).select(
-        "merchant_id", "month", "category",
-        "total_amount", "transactions", "customers",
-        "sector_total_amount", "sector_transactions", "sector_customers",
+    rows = tx.where(known("category")).select("merchant_id", "month", "category", "customer_id", "amount")
+    merchant = rows.groupBy("merchant_id", "month", "category").agg(*_figures())
+    sector = rows.groupBy("month", "category").agg(*_figures()).select(
+        "month", "category", *[F.col(c).alias(f"sector_{c}") for c in MEASURES])
+    joined = merchant.join(sector, ["month", "category"], "inner")
+    return joined.select(
+        "merchant_id", "month", "category", *MEASURES, *[f"sector_{c}" for c in MEASURES],
         F.try_divide(F.col("total_amount"), F.col("sector_total_amount")).alias("sales_share"),
         F.try_divide(F.col("transactions"), F.col("sector_transactions")).alias("transactions_share"),
         F.try_divide(F.col("customers"), F.col("sector_customers")).alias("customers_share"),
