@@ -1,13 +1,14 @@
 """Load raw tab-separated deliveries into a typed table partitioned by month.
 
-Good lines go to the typed table, partitioned by ``month`` and then by the
-delivered ``file_name``; bad lines go to a quarantine table, partitioned by
-``file_name``, with the reason they failed.  Both writes replace only the
-partitions of the files being loaded (dynamic partition overwrite), so
-loading a file again replaces its rows and never doubles them.  After both
-writes succeed the file names are recorded in a ``committed`` table; a rerun
-after a stop skips committed files and redoes the rest, whose partial output
-(if any) is overwritten.
+The lines are parsed and written in a single pass: one write partitioned by
+``status``, ``month`` and the delivered ``file_name``.  The typed table is the
+``status=good`` folder (partitioned by month, then file); the quarantine is
+the ``status=bad`` folder, whose rows keep the raw line and the reason it
+failed.  The write replaces only the partitions of the files being loaded
+(dynamic partition overwrite), so loading a file again replaces its rows and
+never doubles them.  After the write succeeds the file names are recorded in
+a ``committed`` table; a rerun after a stop skips committed files and redoes
+the rest, whose partial output (if any) is overwritten.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.schema import TYPED_TSV_SCHEMA
-from tillroll.sources.tsv import scan_tsv
+from tillroll.sources.tsv import classify_lines
 
 TYPED_TABLE_SCHEMA = T.StructType(TYPED_TSV_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
 QUARANTINE_SCHEMA = T.StructType([
@@ -37,10 +38,13 @@ class LoadTables:
     quarantine: str
     committed: str
 
+    lines: str = ""
+
     @classmethod
     def under(cls, root: str) -> "LoadTables":
         root = root.rstrip("/")
-        return cls(f"{root}/typed", f"{root}/quarantine", f"{root}/committed")
+        return cls(f"{root}/lines/status=good", f"{root}/lines/status=bad", f"{root}/committed",
+                   f"{root}/lines")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -58,14 +62,20 @@ def load_lines(lines: DataFrame, tables: LoadTables, skip_committed: bool = True
     if skip_committed:
         done = _read_or_empty(spark, tables.committed, COMMITTED_SCHEMA)
         lines = lines.join(done.distinct(), "file_name", "left_anti")
-    scan = scan_tsv(lines, keep=("line_id", "file_name"))
-    typed_cols = [f.name for f in TYPED_TABLE_SCHEMA.fields]
-    (scan.good.select(*typed_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month", "file_name")
-     .parquet(tables.typed))
-    (scan.bad.select("line_id", "reason", "line", "file_name").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file_name")
-     .parquet(tables.quarantine))
+    classified = classify_lines(lines, keep=("line_id", "file_name"))
+    typed_cols = [f.name for f in TYPED_TSV_SCHEMA.fields if f.name not in ("line_id", "month")]
+    good = F.col("reason").isNull()
+    out = classified.select(
+        "line_id",
+        *[F.when(good, F.col(c)).alias(c) for c in typed_cols],
+        "reason",
+        F.when(~good, F.col("_line")).alias("line"),
+        F.when(good, F.lit("good")).otherwise(F.lit("bad")).alias("status"),
+        "month",
+        "file_name",
+    )
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("status", "month", "file_name").parquet(tables.lines))
     lines.select("file_name").distinct().write.mode("append").parquet(tables.committed)
 
 
@@ -75,7 +85,10 @@ def typed_table(spark: SparkSession, tables: LoadTables) -> DataFrame:
 
 
 def quarantine_table(spark: SparkSession, tables: LoadTables) -> DataFrame:
-    return _read_or_empty(spark, tables.quarantine, QUARANTINE_SCHEMA)
+    """Bad lines with their reason (partitioned by the month text found in the
+    line, if any, and the file)."""
+    read_schema = T.StructType(QUARANTINE_SCHEMA.fields + [T.StructField("month", T.StringType())])
+    return _read_or_empty(spark, tables.quarantine, read_schema).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def file_report(spark: SparkSession, tables: LoadTables) -> DataFrame:
