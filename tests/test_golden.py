@@ -12,6 +12,7 @@ from tillroll.functions.predicates import known
 from tillroll.operators import completion, relational
 from tillroll.plans import kpi, merchants, recurrence, segments
 
+# A nine-row table made up for the test: merchants, customers and amounts are invented.
 SCHEMA = ("tax_id string, merchant_id string, customer_id string, month string, amount decimal(18,2), "
           "category string, sex string, customer_district string")
 ROWS = [

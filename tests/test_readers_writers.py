@@ -31,6 +31,7 @@ def test_json_lines(spark):
 
 
 def test_text_export_format(spark):
+    # transactions made up for the test
     rows = [(1, "m1", None, Decimal("-3.00"), "201612", "null"),
             (2, "m1", "c2", Decimal("0.50"), "201612", None)]
     df = spark.createDataFrame(rows, "txn_id long, merchant_id string, customer_id string, "
@@ -42,6 +43,7 @@ def test_text_export_format(spark):
 
 
 def test_json_export_keeps_key_order_and_nulls(spark):
+    # report rows made up for the test
     df = spark.createDataFrame([("F", 3), (None, 1), ('say "hi"', 2)], "sex string, transactions long")
     out = new_work_dir(spark, "test-json")
     exports.write_json_lines(df, out)
