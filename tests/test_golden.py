@@ -125,3 +125,13 @@ def test_segment_list_validation(tx):
         kpi.business_kpis(tx, ["101"], "201701", "201702", ["sex", "sex"])
     with pytest.raises(ValueError):
         kpi.business_kpis(tx, ["101"], "201701", "201702", ["shoe_size"])
+
+
+def test_placeholder_with_filtered_rows_as_evidence(tx):
+    for merchants, expected in ((["101"], 2), (["999"], 1)):
+        rows = tx.where(segments.segment_condition(["sex"], merchants, "201701", "201702"))
+        report = segments.segment_counts(rows, ["sex"], merchants, "201701", "201702")
+        out = completion.empty_placeholder(report, "sex", "transactions", evidence=rows).collect()
+        assert len(out) == expected
+        if expected == 1:
+            assert tuple(out[0]) == ("Empty", 0)

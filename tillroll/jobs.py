@@ -261,9 +261,10 @@ def cross3_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_placeholder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income-band counts of the standard merchants for 2017, or one
     ``('Empty', 0)`` row when there are none."""
-    report = segments_plan.segment_report(_tsv(spark, data_dir), ["income_band"], "count", False,
-                                          R.MERCHANTS, "201701", "201712")
-    return completion.empty_placeholder(report, "income_band", "transactions")
+    rows = _tsv(spark, data_dir).where(
+        segments_plan.segment_condition(["income_band"], R.MERCHANTS, "201701", "201712"))
+    report = segments_plan.segment_report(rows, ["income_band"], "count", False, R.MERCHANTS, "201701", "201712")
+    return completion.empty_placeholder(report, "income_band", "transactions", evidence=rows)
 
 
 def fill_missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:

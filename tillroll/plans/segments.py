@@ -42,6 +42,16 @@ def _measure(measure: str):
     raise ValueError(f"unknown measure {measure!r}; use one of {sorted(MEASURES)}")
 
 
+def segment_condition(segments: Sequence[str], merchants: Sequence[str], start: str, end: str,
+                      match: str = "exact"):
+    """The row filter of a segment report: the merchants, the month range and
+    every listed segment present."""
+    cond = merchant_filter(merchants, match) & month_range(start, end)
+    for s in segments:
+        cond = cond & present(s)
+    return cond
+
+
 def segment_report(tx: DataFrame, segments: Sequence[str], measure: str, monthly: bool,
                    merchants: Sequence[str], start: str, end: str, match: str = "exact",
                    sort: bool = False) -> DataFrame:
@@ -55,9 +65,7 @@ def segment_report(tx: DataFrame, segments: Sequence[str], measure: str, monthly
     segs = list(segments)
     if not segs or len(set(segs)) != len(segs):
         raise ValueError(f"segments must be a non-empty list without repeats, got {segs}")
-    cond = merchant_filter(merchants, match) & month_range(start, end)
-    for s in segs:
-        cond = cond & present(s)
+    cond = segment_condition(segs, merchants, start, end, match)
     keys = (["month"] if monthly else []) + segs
     out = tx.where(cond).groupBy(*keys).agg(_measure(measure))
     return out.orderBy(*keys) if sort else out
@@ -99,9 +107,7 @@ def segment_report_bundle(tx: DataFrame, segments: Sequence[str], merchants: Seq
     unpersist it when the reports have been used.
     """
     segs = list(segments)
-    cond = merchant_filter(merchants, match) & month_range(start, end)
-    for s in segs:
-        cond = cond & present(s)
+    cond = segment_condition(segs, merchants, start, end, match)
     monthly = (tx.where(cond).groupBy("month", *segs)
                .agg(F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_sum"),
                     F.count("amount").alias("_amounts"))
