@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.schema import TYPED_TSV_SCHEMA
-from tillroll.sources.tsv import classify_lines
+from tillroll.sources.tsv import MONTH_PATTERN, classify_lines
 
 TYPED_TABLE_SCHEMA = T.StructType(TYPED_TSV_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
 QUARANTINE_SCHEMA = T.StructType([
@@ -71,7 +71,8 @@ def load_lines(lines: DataFrame, tables: LoadTables, skip_committed: bool = True
         "reason",
         F.when(~good, F.col("_line")).alias("line"),
         F.when(good, F.lit("good")).otherwise(F.lit("bad")).alias("status"),
-        "month",
+        # a bad line's month field can be any text; only a six-digit month names a folder
+        F.when(F.col("month").rlike(MONTH_PATTERN), F.col("month")).alias("month"),
         "file_name",
     )
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
