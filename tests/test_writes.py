@@ -74,3 +74,19 @@ def test_upsert_rewrites_only_touched_buckets(spark, small_dir):
     for bucket in set(before) - touched:
         assert before[bucket] == after[bucket]
     assert any(before[b] != after[b] for b in touched)
+
+
+def test_line_load_quarantines_junk(spark):
+    # delivery lines made up for the test, two of them junk
+    good = "\t".join(["x"] * 6 + ["100000001"] + ["x"] * 5 + ["12.50"] + ["x"] * 12 + ["201612"] + ["x"] * 32)
+    junk_month = "\t".join(["x"] * 12 + ["1.00"] + ["x"] * 12 + ["?" * 300] + ["x"] * 32)
+    lines = spark.createDataFrame(
+        [(1, "f_a.tsv", good), (2, "f_a.tsv", junk_month), (3, "f_b.tsv", "no tabs at all")],
+        "line_id long, file_name string, line string")
+    tables = tsv_load.LoadTables.under(new_work_dir(spark, "test-load-junk"))
+    tsv_load.load_lines(lines, tables)
+    assert [r["line_id"] for r in tsv_load.typed_table(spark, tables).collect()] == [1]
+    bad = {r["line_id"]: r["reason"] for r in tsv_load.quarantine_table(spark, tables).collect()}
+    assert bad == {2: "bad_month", 3: "short_line"}
+    report = {r["file_name"]: (r["good_lines"], r["bad_lines"]) for r in tsv_load.file_report(spark, tables).collect()}
+    assert report == {"f_a.tsv": (1, 1), "f_b.tsv": (0, 1)}
