@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import near_duplicates, personal_data, quality
+from tillroll.llm import (html_text, mixing, near_duplicates, packing, personal_data, quality, sharding,
+                          token_files)
+from tillroll.session import new_work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +27,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents shuffled into 24 shards of equal length."""
+    return sharding.sharded(_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mix of the sources by weight takes of every document."""
+    return mixing.mix_report(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_text_report(_table(spark, data_dir, "pages"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents packed into training sequences."""
+    return packing.packed_documents(_table(spark, data_dir, "documents"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' tokens written to files and read back."""
+    folder = new_work_dir(spark, "tokens")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), folder)
+    return token_files.read_token_files(spark, folder)
