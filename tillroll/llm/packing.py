@@ -28,56 +28,73 @@ CAPACITY = 4096
 RANK_GROUPS = 64
 
 
-def exact_fill(left: np.ndarray, gap: int) -> list[int]:
-    """One, two or three available lengths that sum to ``gap``, the longest first; [] if none do.
+class Stock:
+    """How many pieces of each length are left.
 
-    ``left[n]`` is how many pieces of length n there are.
+    Two integers hold the available lengths as bits, upwards and downwards, so that
+    one shift finds all pairs of lengths with a given sum.
     """
-    if left[gap]:
-        return [gap]
 
-    def pair(total: int) -> list[int]:
-        low = np.arange(1, total // 2 + 1)
-        fits = np.flatnonzero((left[low] > 0) & (left[total - low] > (low == total - low)))
-        return [int(total - low[fits[0]]), int(low[fits[0]])] if len(fits) else []
-
-    if found := pair(gap):
-        return found
-    for first in np.flatnonzero(left[:gap])[::-1]:
-        left[first] -= 1
-        found = pair(gap - int(first))
-        left[first] += 1
-        if found:
-            return [int(first), *found]
-    return []
+    def __init__(self, counts: dict[int, int], capacity: int) -> None:
+        self.left, self.capacity, self.up, self.down = [0] * (capacity + 1), capacity, 0, 0
+        for length, n in counts.items():
+            self.take(length, -n)
+
+    def take(self, length: int, n: int = 1) -> None:
+        """Remove ``n`` pieces, or put them back if negative."""
+        before, self.left[length] = self.left[length], self.left[length] - n
+        if (before > 0) != (self.left[length] > 0):
+            self.up ^= 1 << length
+            self.down ^= 1 << (self.capacity - length)
+
+    def longest(self, limit: int) -> int:
+        """The longest available length up to ``limit``; 0 if there is none."""
+        return max(0, (self.up & ((2 << limit) - 1)).bit_length() - 1)
+
+    def pair(self, total: int) -> list[int]:
+        both = self.up & (self.down >> (self.capacity - total))
+        if total % 2 == 0 and self.left[total // 2] == 1:
+            both &= ~(1 << total // 2)
+        longer = both.bit_length() - 1
+        return [longer, total - longer] if both else []
+
+    def exact_fill(self, gap: int) -> list[int]:
+        """One, two or three available lengths that sum to ``gap``; [] if none do."""
+        if self.left[gap]:
+            return [gap]
+        longest = self.longest(gap)
+        if gap <= 2 * longest and (found := self.pair(gap)):
+            return found
+        first = longest
+        while first and 3 * first >= gap:  # the longest of the three
+            self.take(first)
+            found = self.pair(gap - first)
+            self.take(first, -1)
+            if found:
+                return [first, *found]
+            first = self.longest(first - 1)
+        return []
 
 
 def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, Counter]]:
     """``(times, {length: pieces})`` for patterns that use up all pieces."""
-    left = np.zeros(capacity + 1, np.int64)
-    for length, n in counts.items():
-        left[length] = n
-    patterns = []
-    while (available := np.flatnonzero(left)).size:
+    stock, patterns = Stock(counts, capacity), []
+    while longest := stock.longest(capacity):
         used: Counter = Counter()
-        gap, longest = capacity, int(available[-1])
-        while True:
+        gap = capacity
+        while longest:
             used[longest] += 1
-            left[longest] -= 1
+            stock.take(longest)
             gap -= longest
-            if not gap:
-                break
-            if found := exact_fill(left, gap):
+            if gap and (found := stock.exact_fill(gap)):
                 used.update(found)
-                np.subtract.at(left, found, 1)
-                break
-            fitting = np.flatnonzero(left[:gap])
-            if not fitting.size:
-                break
-            longest = int(fitting[-1])
-        more = min(int(left[n]) // k for n, k in used.items())
+                for n in found:
+                    stock.take(n)
+                gap = 0
+            longest = stock.longest(gap) if gap else 0
+        more = min(stock.left[n] // k for n, k in used.items())
         for n, k in used.items():
-            left[n] -= more * k
+            stock.take(n, more * k)
         patterns.append((more + 1, used))
     return patterns
 
