@@ -19,15 +19,12 @@ def test_cli_lists_and_runs_a_job(spark, small_dir, capsys):
     assert spark.read.parquet(out).columns[0] == "month"
 
 
-def test_scan_catalog_bounds_and_repeatable_cap(spark, small_dir):
+def test_scan_catalog_bounds(spark, small_dir):
     register_tables(spark, small_dir, ["purchases"])
     rows = scan_catalog(spark, "purchases", "201603", "201605", require_category=True)
     months = {r[0] for r in rows.select("month").distinct().collect()}
     assert months <= {"201603", "201604", "201605"}
     assert rows.where(F.col("category").isNull()).count() == 0
-    capped_a = scan_catalog(spark, "purchases", limit=25).collect()
-    capped_b = scan_catalog(spark, "purchases", limit=25).collect()
-    assert len(capped_a) == 25 and capped_a == capped_b
 
 
 def test_dashboard_rejects_repeated_segments(spark, small_dir):

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
+from tillroll.session import new_work_dir
+from tillroll.plans import approx
 from tillroll import jobs
 from tillroll.functions.predicates import known
 from tillroll.plans import kpi
@@ -49,6 +51,26 @@ def test_sample_is_seeded_and_bounded(spark, sf_dir):
     assert a.exceptAll(full).count() == 0
 
 
+def test_sample_does_not_depend_on_the_splits(spark, sf_dir):
+    whole = jobs.sample_rows(spark, sf_dir).collect()
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100000")
+    try:
+        assert_same_rows(jobs.sample_rows(spark, sf_dir).collect(), whole)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_adding_a_day_keeps_the_other_days(spark, small_dir):
+    tx = read_table(spark, small_dir, "purchases").where("month = '201603'")
+    store = new_work_dir(spark, "test-sketches")
+    for day in ("2016-03-01", "2016-03-02", "2016-03-02"):
+        approx.write_sketch_store(approx.customer_sketches_daily(tx.where(F.col("txn_date") == day)), store)
+    stored = spark.read.schema(approx.SKETCH_STORE_SCHEMA).parquet(store)
+    assert stored.agg(F.sum("transactions")).first()[0] == tx.where("txn_date <= '2016-03-02'").count()
+
+
 def test_dashboard_matches_plain_reports(spark, small_dir):
     tx = read_table(spark, small_dir, "purchases")
     dash = segment_kpi_dashboard(tx)

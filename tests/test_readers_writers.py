@@ -20,14 +20,21 @@ def test_json_lines(spark):
         (8, '{"id" : "8"} trailing'),                               # trailing text
         (9, ''),                                                    # empty line
         (10, '\t{"id" : "10", "name" : "Tab"}\n'),                  # white space around
+        (11, '{"id":"1"} {"id":"2"}'),                              # two objects
+        (12, '{"id":"1"}}'),                                        # a brace too many
+        (13, "{'id':'3'}"),                                         # single quotes
+        (14, '{"id":NaN}'),                                         # not a JSON number
+        (15, '{"id":"1"}],[{"id":"2"}'),                            # valid only inside brackets
+        (16, '{"id":1.50,"name":"a \\" 7, -1","age":1e3}'),          # numbers keep their text
     ]
     scan = scan_json(spark.createDataFrame(lines, "line_id long, line string"))
     good = {r["line_id"]: (r["id"], r["name"], r["age"]) for r in scan.good.collect()}
     assert good == {
         1: ("1", "Iñés Núñez", "41"), 2: ("2", "Ana", "34"), 3: ("3", "Leo", None),
         4: ("4", None, "n/a"), 10: ("10", "Tab", None),
+        16: ("1.50", 'a " 7, -1', "1e3"),
     }
-    assert sorted(r["line_id"] for r in scan.invalid.collect()) == [5, 6, 7, 8, 9]
+    assert sorted(r["line_id"] for r in scan.invalid.collect()) == [5, 6, 7, 8, 9, 11, 12, 13, 14, 15]
 
 
 def test_text_export_format(spark):

@@ -18,12 +18,12 @@ def test_line_load_is_idempotent_and_resumable(spark, small_dir):
     tsv_load.load_lines(lines, full)
     expected = tsv_load.file_report(spark, full).collect()
     # loading every file again replaces, never doubles
-    tsv_load.load_lines(lines, full, skip_committed=False)
+    tsv_load.load_lines(lines, full)
     assert_same_rows(tsv_load.file_report(spark, full).collect(), expected)
     # a run stopped after some files resumes with the rest
     part = tsv_load.LoadTables.under(new_work_dir(spark, "test-load-part"))
-    tsv_load.load_lines(lines.where(F.col("file_name").isin(files[: len(files) // 2])), part)
-    tsv_load.load_lines(lines, part)
+    tsv_load.load_lines(lines.where(F.col("file_name").isin(files[: len(files) // 2])), part, load_id="monday")
+    tsv_load.load_lines(lines, part, load_id="monday")
     assert_same_rows(tsv_load.file_report(spark, part).collect(), expected)
     typed = tsv_load.typed_table(spark, part).drop("file_name")
     good = scan_tsv(lines).good
@@ -32,6 +32,23 @@ def test_line_load_is_idempotent_and_resumable(spark, small_dir):
     assert reasons <= {"short_line", "bad_amount", "bad_month", "amount_out_of_range", "no_line"}
 
 
+def test_reloading_a_changed_file_leaves_only_its_new_rows(spark):
+    def line(month, amount):  # a made-up delivered line
+        fields = ["0"] * 58
+        fields[12], fields[25] = amount, month
+        return "\t".join(fields)
+
+    tables = tsv_load.LoadTables.under(new_work_dir(spark, "test-reload"))
+    schema = "line_id long, file_name string, line string"
+    old = [(1, "a.tsv", line("201601", "1.00")), (2, "a.tsv", line("201601", "1,00")), (3, "b.tsv", line("201601", "5.00"))]
+    new = [(4, "a.tsv", line("201602", "2.00")), (5, "a.tsv", line("201602", "3.00"))]
+    tsv_load.load_lines(spark.createDataFrame(old, schema), tables)
+    tsv_load.load_lines(spark.createDataFrame(new, schema), tables)
+    assert {(r.line_id, r.month, float(r.amount)) for r in tsv_load.typed_table(spark, tables).collect()} == {
+        (3, "201601", 5.0), (4, "201602", 2.0), (5, "201602", 3.0)}
+    assert tsv_load.quarantine_table(spark, tables).count() == 0
+
+
 def test_upsert_rerun_changes_nothing(spark, small_dir):
     path = new_work_dir(spark, "test-upsert")
     purchases = read_table(spark, small_dir, "purchases")

@@ -426,9 +426,8 @@ def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 1% Bernoulli sample of the transaction rows."""
-    tx = _purchases(spark, data_dir).select("txn_id", "merchant_id", "customer_id", "amount", "month",
-                                            "category")
-    return relational.sample_rows(tx, 0.01, 7)
+    sample = relational.sample_rows(read_table(spark, data_dir, "purchases"), 0.01, 7)
+    return sample.select("txn_id", "merchant_id", "customer_id", "amount", "month", "category")
 
 
 def conditional_counts(spark: SparkSession, data_dir: str) -> DataFrame:

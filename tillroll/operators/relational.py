@@ -133,10 +133,15 @@ def limit_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the same seed
-    and input layout give the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_rows(table: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Each row of a Parquet table kept independently with probability ``fraction``.
+
+    A hash of the seed, the row's file and its place in that file decides, so the
+    same seed and files give the same rows however Spark splits the scan.  ``table``
+    must be the scan itself; select columns afterwards.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return table.where(F.pmod(place, F.lit(1 << 53)) < int(fraction * (1 << 53)))
 
 
 def explode_characters(df: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:

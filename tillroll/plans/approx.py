@@ -54,10 +54,11 @@ def customers_from_sketches(sketches: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def write_sketch_store(sketches: DataFrame, path: str) -> None:
-    """Write daily sketches partitioned by month; a month is replaced, never doubled."""
+    """Write daily sketches partitioned by month and day; the days written replace
+    their own sketches, all other days stay."""
     (sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+     .partitionBy("month", "txn_date").parquet(path))
 
 
-SKETCH_STORE_SCHEMA = ("merchant_id string, txn_date date, transactions bigint, customer_sketch binary, "
-                       "month string")
+SKETCH_STORE_SCHEMA = ("merchant_id string, transactions bigint, customer_sketch binary, "
+                       "month string, txn_date date")

@@ -23,7 +23,7 @@ def derived_columns(good: DataFrame) -> DataFrame:
     return good.select(
         "line_id", "amount", fee.alias("fee"), gross.alias("gross"),
         (gross.cast("double") / 2).alias("mid"),
-        F.when(inst.rlike(r"^[0-9]+\z"), inst.try_cast("bigint") + 1).alias("installments_next"),
+        F.when(inst.rlike(r"^[0-9]+\z"), F.try_add(inst.try_cast("bigint"), F.lit(1))).alias("installments_next"),
     )
 
 

@@ -1,95 +1,109 @@
 """Load raw tab-separated deliveries into a typed table partitioned by month.
 
-The lines are parsed and written in a single pass: one write partitioned by
-``status``, ``month`` and the delivered ``file_name``.  The typed table is the
-``status=good`` folder (partitioned by month, then file); the quarantine is
-the ``status=bad`` folder, whose rows keep the raw line and the reason it
-failed.  The write replaces only the partitions of the files being loaded
-(dynamic partition overwrite), so loading a file again replaces its rows and
-never doubles them.  After the write succeeds the file names are recorded in
-a ``committed`` table; a rerun after a stop skips committed files and redoes
-the rest, whose partial output (if any) is overwritten.
+The lines are parsed and written in a single pass, into a folder of their own for
+every attempt, partitioned by ``status`` and ``month``: good lines typed, bad lines
+as they came with the reason they failed.  When the write has succeeded, a
+``committed`` table records which attempt holds each file.  Readers take a file's
+rows from its latest recorded attempt only.  Loading a file again therefore replaces
+all its rows, wherever they were, and an attempt that stopped is never seen.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tillroll.schema import TYPED_TSV_SCHEMA
 from tillroll.sources.tsv import MONTH_PATTERN, classify_lines
 
 TYPED_TABLE_SCHEMA = T.StructType(TYPED_TSV_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()), T.StructField("reason", T.StringType()),
-    T.StructField("line", T.StringType()), T.StructField("file_name", T.StringType()),
-])
-COMMITTED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+QUARANTINE_COLUMNS = ("line_id", "reason", "line", "file_name")
+STORED_SCHEMA = T.StructType(
+    [f for f in TYPED_TABLE_SCHEMA.fields if f.name != "month"]
+    + [T.StructField(c, T.StringType()) for c in ("reason", "line", "attempt", "status", "month")])
+COMMITTED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("load_id", T.StringType()),
+    T.StructField("attempt", T.StringType()), T.StructField("committed_at", T.TimestampType())])
+# A busy month is written by up to so many tasks.
+SPREAD = 16
 
 
 @dataclass(frozen=True)
 class LoadTables:
-    """Where a load writes: the typed table, the quarantine and the commit log."""
+    """Where a load writes: the parsed lines and the record of finished files."""
 
-    typed: str
-    quarantine: str
+    lines: str
     committed: str
 
-    lines: str = ""
-
     @classmethod
     def under(cls, root: str) -> "LoadTables":
         root = root.rstrip("/")
-        return cls(f"{root}/lines/status=good", f"{root}/lines/status=bad", f"{root}/committed",
-                   f"{root}/lines")
+        return cls(f"{root}/lines", f"{root}/committed")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # a table that was never written reads as empty
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+    except AnalysisException as exc:  # a table that was never written reads as empty
+        if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
         raise
 
 
-def load_lines(lines: DataFrame, tables: LoadTables, skip_committed: bool = True) -> None:
-    """Load delivered lines (``line_id, file_name, line``) into ``tables``."""
+def load_lines(lines: DataFrame, tables: LoadTables, load_id: str | None = None) -> None:
+    """Load delivered lines (``line_id, file_name, line``) into ``tables``.
+
+    Every file given replaces what was loaded under its name before.  To resume a
+    load that stopped, repeat it with its ``load_id``: files finished under that id
+    are skipped.
+    """
     spark = lines.sparkSession
-    if skip_committed:
-        done = _read_or_empty(spark, tables.committed, COMMITTED_SCHEMA)
-        lines = lines.join(done.distinct(), "file_name", "left_anti")
+    attempt = uuid.uuid4().hex
+    if load_id is not None:
+        done = _read_or_empty(spark, tables.committed, COMMITTED_SCHEMA).where(F.col("load_id") == load_id)
+        lines = lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
     classified = classify_lines(lines, keep=("line_id", "file_name"))
     typed_cols = [f.name for f in TYPED_TSV_SCHEMA.fields if f.name not in ("line_id", "month")]
     good = F.col("reason").isNull()
     out = classified.select(
         "line_id",
         *[F.when(good, F.col(c)).alias(c) for c in typed_cols],
+        "file_name",
         "reason",
         F.when(~good, F.col("_line")).alias("line"),
+        F.lit(attempt).alias("attempt"),
         F.when(good, F.lit("good")).otherwise(F.lit("bad")).alias("status"),
         # a bad line's month field can be any text; only a six-digit month names a folder
         F.when(F.col("month").rlike(MONTH_PATTERN), F.col("month")).alias("month"),
-        "file_name",
     )
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("status", "month", "file_name").parquet(tables.lines))
-    lines.select("file_name").distinct().write.mode("append").parquet(tables.committed)
+    (out.repartition("status", "month", F.pmod(F.xxhash64("line_id"), F.lit(SPREAD)))
+     .write.mode("append").partitionBy("attempt", "status", "month").parquet(tables.lines))
+    finished = lines.select("file_name").distinct()
+    (finished.select("file_name", F.lit(load_id).alias("load_id"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at"))
+     .write.mode("append").parquet(tables.committed))
+
+
+def _current(spark: SparkSession, tables: LoadTables, status: str) -> DataFrame:
+    """Rows of each file's latest recorded attempt."""
+    latest = (_read_or_empty(spark, tables.committed, COMMITTED_SCHEMA)
+              .groupBy("file_name").agg(F.max_by("attempt", "committed_at").alias("attempt")))
+    stored = _read_or_empty(spark, tables.lines, STORED_SCHEMA).where(F.col("status") == status)
+    return stored.join(latest, ["file_name", "attempt"], "left_semi")
 
 
 def typed_table(spark: SparkSession, tables: LoadTables) -> DataFrame:
-    """The typed table with its partition columns typed as text."""
-    return _read_or_empty(spark, tables.typed, TYPED_TABLE_SCHEMA)
+    """The good lines of all loaded files, typed; month filters prune folders."""
+    return _current(spark, tables, "good").select(*TYPED_TABLE_SCHEMA.fieldNames())
 
 
 def quarantine_table(spark: SparkSession, tables: LoadTables) -> DataFrame:
-    """Bad lines with their reason (partitioned by the month text found in the
-    line, if any, and the file)."""
-    read_schema = T.StructType(QUARANTINE_SCHEMA.fields + [T.StructField("month", T.StringType())])
-    return _read_or_empty(spark, tables.quarantine, read_schema).select(*QUARANTINE_SCHEMA.fieldNames())
+    """The bad lines of all loaded files with the reason they failed."""
+    return _current(spark, tables, "bad").select(*QUARANTINE_COLUMNS)
 
 
 def file_report(spark: SparkSession, tables: LoadTables) -> DataFrame:

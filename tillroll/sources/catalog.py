@@ -9,25 +9,19 @@ from tillroll.functions.predicates import month_range
 
 
 def scan_catalog(spark: SparkSession, table: str = "purchases", start: str | None = None,
-                 end: str | None = None, require_category: bool = False,
-                 limit: int | None = None) -> DataFrame:
+                 end: str | None = None, require_category: bool = False) -> DataFrame:
     """Read a catalog table, optionally bounded to a month range.
 
     The month bounds are a text range on ``month``, which the Parquet scan
     receives as pushed filters (and prunes partitions with when the table is
     partitioned by month).  ``require_category`` drops rows whose category is
-    SQL NULL; the text ``null`` is kept.  ``limit`` caps the rows, taking the
-    first ones in table-column order so the cap is repeatable; it is off by
-    default because a cap placed before the filters hides rows from every
-    report built on top.
+    SQL NULL; the text ``null`` is kept.
     """
     df = spark.table(table)
     if start is not None or end is not None:
         df = df.where(month_range(start or "000000", end or "999999"))
     if require_category:
         df = df.where(F.col("category").isNotNull())
-    if limit is not None:
-        df = df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(limit)
     return df
 
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Everything up to the next number outside a string, and that number.
+NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*)'
 STAFF_SCHEMA = "id string, name string, age string, _corrupt string"
 
 
@@ -26,13 +28,19 @@ def scan_json(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
     ``invalid`` with its line id.
     """
     text = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
+    # One object: it parses alone, as the only element of an array, and as a member's value.
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    one = (F.try_parse_json(text).isNotNull() & (F.size(elements) == 1)
+           & F.try_parse_json(F.concat(F.lit('{"w":'), text, F.lit("}"))).isNotNull())
+    # Numbers become strings before parsing, which would rewrite 1.50 as 1.5.
+    quoted = F.regexp_replace(text, NUMBER, '$1"$2"')
     parsed = lines.select(
         *keep,
-        text.alias("_text"),
-        F.from_json(text, STAFF_SCHEMA,
+        text.alias("_text"), one.alias("_one"),
+        F.from_json(quoted, STAFF_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("_j"),
     )
-    valid = (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
+    valid = (F.col("_one") & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
              & F.col("_text").startswith("{") & F.col("_text").endswith("}"))
     flagged = parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
     good = flagged.where("_valid").select(*keep, "_j.id", "_j.name", "_j.age")
