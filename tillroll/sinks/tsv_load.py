@@ -22,7 +22,10 @@ from tillroll.schema import TYPED_TSV_SCHEMA
 from tillroll.sources.tsv import MONTH_PATTERN, classify_lines
 
 TYPED_TABLE_SCHEMA = T.StructType(TYPED_TSV_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
-QUARANTINE_COLUMNS = ("line_id", "reason", "line", "file_name")
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("reason", T.StringType()),
+    T.StructField("line", T.StringType()), T.StructField("file_name", T.StringType()),
+])
 STORED_SCHEMA = T.StructType(
     [f for f in TYPED_TABLE_SCHEMA.fields if f.name != "month"]
     + [T.StructField(c, T.StringType()) for c in ("reason", "line", "attempt", "status", "month")])
@@ -103,7 +106,7 @@ def typed_table(spark: SparkSession, tables: LoadTables) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, tables: LoadTables) -> DataFrame:
     """The bad lines of all loaded files with the reason they failed."""
-    return _current(spark, tables, "bad").select(*QUARANTINE_COLUMNS)
+    return _current(spark, tables, "bad").select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def file_report(spark: SparkSession, tables: LoadTables) -> DataFrame:
