@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll import request as R
 from tillroll.functions.predicates import known, merchant_filter
 from tillroll.operators import completion, relational, upsert
-from tillroll.plans import approx, dashboard, kpi, recurrence, sector
+from tillroll.plans import approx, dashboard, kpi, loyalty, recurrence, sector
 from tillroll.plans import lines as relational_lines
 from tillroll.plans import merchants as merchants_plan
 from tillroll.plans import segments as segments_plan
@@ -341,6 +341,16 @@ def merchant_vs_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector.merchant_vs_sector(_purchases(spark, data_dir))
 
 
+def merchant_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, returned and lost customers of every merchant and month."""
+    return loyalty.merchant_retention(_purchases(spark, data_dir))
+
+
+def customer_wallet_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its customers' yearly spending in its category each merchant wins."""
+    return loyalty.customer_wallet_share(_purchases(spark, data_dir))
+
+
 def visit_frequency_all_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit-frequency histogram for every month as anchor, all merchants."""
     return recurrence.visit_frequency_all_anchors(_tsv(spark, data_dir), R.ALL_ANCHOR_HORIZONS)
