@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll import request as R
 from tillroll.functions.predicates import known, merchant_filter
 from tillroll.operators import completion, relational, upsert
-from tillroll.plans import approx, dashboard, kpi, loyalty, recurrence, sector
+from tillroll.plans import approx, cleaning, dashboard, kpi, loyalty, partners, recurrence, report_pack, sector
 from tillroll.plans import lines as relational_lines
 from tillroll.plans import merchants as merchants_plan
 from tillroll.plans import segments as segments_plan
@@ -351,6 +351,11 @@ def customer_wallet_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.customer_wallet_share(_purchases(spark, data_dir))
 
 
+def shared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every merchant, the ten others that share most of its customers."""
+    return partners.shared_customers(_purchases(spark, data_dir))
+
+
 def visit_frequency_all_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit-frequency histogram for every month as anchor, all merchants."""
     return recurrence.visit_frequency_all_anchors(_tsv(spark, data_dir), R.ALL_ANCHOR_HORIZONS)
@@ -610,6 +615,21 @@ def segment_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def sorted_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard merchants' hourly, district and person-type KPIs of the year, written
+    in sorted order; returns the written reports in one table."""
+    path = new_work_dir(spark, "report-pack")
+    report_pack.write_report_pack(_purchases(spark, data_dir), R.MERCHANTS, R.CATEGORY, R.YEAR, path)
+    return report_pack.read_report_pack(spark, path)
+
+
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned transaction table, written in month folders."""
+    path = new_work_dir(spark, "clean")
+    cleaning.store_clean(_purchases(spark, data_dir), path)
+    return cleaning.read_clean(spark, path)
+
+
 def tsv_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw lines into a month-partitioned typed table with a quarantine,
     then report good and bad lines and amounts per delivered file."""

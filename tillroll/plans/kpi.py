@@ -59,7 +59,7 @@ def check_segments(tx: DataFrame, segments: Sequence[str]) -> list[str]:
 
 
 def business_kpis(tx: DataFrame, merchants: Sequence[str], start: str, end: str,
-                  segments: Sequence[str], match: str = "exact") -> DataFrame:
+                  segments: Sequence[str], match: str = "exact", sort: bool = False) -> DataFrame:
     """Monthly KPIs of the given merchants by any list of segment columns.
 
     Rows of the merchants in ``start..end`` with every segment known; one row
@@ -67,29 +67,29 @@ def business_kpis(tx: DataFrame, merchants: Sequence[str], start: str, end: str,
     """
     segs = check_segments(tx, segments)
     where = _all(merchant_filter(merchants, match), month_range(start, end), *[known(s) for s in segs])
-    return kpi_report(tx, ["month", *segs], where)
+    return kpi_report(tx, ["month", *segs], where, sort=sort)
 
 
-def business_one_segment(tx, merchants, start, end, segment: str) -> DataFrame:
+def business_one_segment(tx, merchants, start, end, segment: str, sort: bool = False) -> DataFrame:
     """Monthly KPIs of the given merchants by one customer segment."""
-    return business_kpis(tx, merchants, start, end, [segment])
+    return business_kpis(tx, merchants, start, end, [segment], sort=sort)
 
 
-def business_two_segments(tx, merchants, start, end, segments: Sequence[str]) -> DataFrame:
+def business_two_segments(tx, merchants, start, end, segments: Sequence[str], sort: bool = False) -> DataFrame:
     """Monthly KPIs of the given merchants by two customer segments."""
     if len(segments) != 2:
         raise ValueError("exactly two segments expected")
-    return business_kpis(tx, merchants, start, end, segments)
+    return business_kpis(tx, merchants, start, end, segments, sort=sort)
 
 
-def business_three_segments(tx, merchants, start, end, segments: Sequence[str]) -> DataFrame:
+def business_three_segments(tx, merchants, start, end, segments: Sequence[str], sort: bool = False) -> DataFrame:
     """Monthly KPIs of the given merchants by three customer segments."""
     if len(segments) != 3:
         raise ValueError("exactly three segments expected")
-    return business_kpis(tx, merchants, start, end, segments)
+    return business_kpis(tx, merchants, start, end, segments, sort=sort)
 
 
-def business_hourly(tx: DataFrame, merchants: Sequence[str], year: str | int) -> DataFrame:
+def business_hourly(tx: DataFrame, merchants: Sequence[str], year: str | int, sort: bool = False) -> DataFrame:
     """KPIs of the given merchants over one year by hour of day.
 
     The hour is the first two characters of ``txn_time`` as stored, so a time
@@ -97,75 +97,75 @@ def business_hourly(tx: DataFrame, merchants: Sequence[str], year: str | int) ->
     time is a group of its own.
     """
     df = tx.where(_all(merchant_filter(merchants), year_range(year)))
-    return kpi_report(df.withColumn("hour", F.substring("txn_time", 1, 2)), ["hour"])
+    return kpi_report(df.withColumn("hour", F.substring("txn_time", 1, 2)), ["hour"], sort=sort)
 
 
-def category_monthly(tx: DataFrame, category: str, year: str | int) -> DataFrame:
+def category_monthly(tx: DataFrame, category: str, year: str | int, sort: bool = False) -> DataFrame:
     """Monthly KPIs of one merchant category (exact text) for one year."""
-    return kpi_report(tx, ["month"], _all(F.col("category") == category, year_range(year)))
+    return kpi_report(tx, ["month"], _all(F.col("category") == category, year_range(year)), sort=sort)
 
 
-def category_by_region(tx: DataFrame, category: str, year: str | int | None = None) -> DataFrame:
+def category_by_region(tx: DataFrame, category: str, year: str | int | None = None, sort: bool = False) -> DataFrame:
     """Monthly KPIs of one category by the merchant's region, known customer
     and region only; all months unless a year is given."""
     conds = [F.col("category") == category, known("customer_id"), known("merchant_region")]
     if year is not None:
         conds.append(year_range(year))
-    return kpi_report(tx, ["month", "merchant_region"], _all(*conds))
+    return kpi_report(tx, ["month", "merchant_region"], _all(*conds), sort=sort)
 
 
-def category_daily(tx: DataFrame, category: str, month: str) -> DataFrame:
+def category_daily(tx: DataFrame, category: str, month: str, sort: bool = False) -> DataFrame:
     """Daily KPIs of one category for one month."""
-    return kpi_report(tx, ["txn_date"], _all(F.col("category") == category, F.col("month") == month))
+    return kpi_report(tx, ["txn_date"], _all(F.col("category") == category, F.col("month") == month), sort=sort)
 
 
 def _region_category(region: str, category: str) -> list[Column]:
     return [F.col("merchant_region") == region, F.col("category") == category, known("customer_id")]
 
 
-def region_category_monthly(tx: DataFrame, region: str, category: str, year: str | int) -> DataFrame:
+def region_category_monthly(tx: DataFrame, region: str, category: str, year: str | int, sort: bool = False) -> DataFrame:
     """Monthly KPIs of one category within one merchant region, known customers."""
-    return kpi_report(tx, ["month"], _all(*_region_category(region, category), year_range(year)))
+    return kpi_report(tx, ["month"], _all(*_region_category(region, category), year_range(year)), sort=sort)
 
 
-def region_category_by_district(tx: DataFrame, region: str, category: str, year: str | int) -> DataFrame:
+def region_category_by_district(tx: DataFrame, region: str, category: str, year: str | int, sort: bool = False) -> DataFrame:
     """As :func:`region_category_monthly`, by merchant district; unknown
     districts (NULL, ``null``) stay as groups of their own."""
     return kpi_report(tx, ["month", "merchant_district"],
-                      _all(*_region_category(region, category), year_range(year)))
+                      _all(*_region_category(region, category), year_range(year)), sort=sort)
 
 
-def region_category_daily(tx: DataFrame, region: str, category: str, month: str) -> DataFrame:
+def region_category_daily(tx: DataFrame, region: str, category: str, month: str, sort: bool = False) -> DataFrame:
     """Daily KPIs of one category within one region for one month."""
     return kpi_report(tx, ["txn_date"],
-                      _all(*_region_category(region, category), F.col("month") == month))
+                      _all(*_region_category(region, category), F.col("month") == month), sort=sort)
 
 
-def customer_origin(tx: DataFrame, merchants: Sequence[str], category: str, year: str | int) -> DataFrame:
+def customer_origin(tx: DataFrame, merchants: Sequence[str], category: str, year: str | int, sort: bool = False) -> DataFrame:
     """Monthly KPIs of the merchants in one category by the customer's home
     district, known districts only."""
     return kpi_report(tx, ["month", "customer_district"],
                       _all(merchant_filter(merchants), F.col("category") == category,
-                           year_range(year), known("customer_district")))
+                           year_range(year), known("customer_district")), sort=sort)
 
 
-def customer_spend(tx: DataFrame, merchants: Sequence[str], category: str, year: str | int) -> DataFrame:
+def customer_spend(tx: DataFrame, merchants: Sequence[str], category: str, year: str | int, sort: bool = False) -> DataFrame:
     """As :func:`customer_origin` with unknown districts kept as groups."""
     return kpi_report(tx, ["month", "customer_district"],
-                      _all(merchant_filter(merchants), F.col("category") == category, year_range(year)))
+                      _all(merchant_filter(merchants), F.col("category") == category, year_range(year)), sort=sort)
 
 
-def customer_person_type(tx: DataFrame, merchants: Sequence[str], category: str, year: str | int) -> DataFrame:
+def customer_person_type(tx: DataFrame, merchants: Sequence[str], category: str, year: str | int, sort: bool = False) -> DataFrame:
     """Monthly KPIs of the merchants in one category by known person type."""
     return kpi_report(tx, ["month", "person_type"],
                       _all(merchant_filter(merchants), F.col("category") == category,
-                           year_range(year), known("person_type")))
+                           year_range(year), known("person_type")), sort=sort)
 
 
-def customer_person_type_all(tx: DataFrame, merchants: Sequence[str], year: str | int) -> DataFrame:
+def customer_person_type_all(tx: DataFrame, merchants: Sequence[str], year: str | int, sort: bool = False) -> DataFrame:
     """Monthly KPIs of the merchants over all categories by known person type."""
     return kpi_report(tx, ["month", "person_type"],
-                      _all(merchant_filter(merchants), year_range(year), known("person_type")))
+                      _all(merchant_filter(merchants), year_range(year), known("person_type")), sort=sort)
 
 
 # --- Expected results as SQL (DuckDB dialect) for the standard request --------------------------
