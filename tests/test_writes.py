@@ -1,12 +1,14 @@
 """Loads, merges and exports: idempotent reruns and restarts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tillroll import jobs
 from tillroll.operators import upsert
+from tillroll.plans import cleaning, restatement
 from tillroll.session import new_work_dir
-from tillroll.sinks import tsv_load
+from tillroll.sinks import tsv_load, versions
 from tillroll.sources.tables import read_table
 from tillroll.sources.tsv import scan_tsv
 
@@ -54,15 +56,64 @@ def test_upsert_rerun_changes_nothing(spark, small_dir):
     purchases = read_table(spark, small_dir, "purchases")
     resend = read_table(spark, small_dir, "purchase_resend")
     upsert.create_table(purchases, path, "txn_id", "loaded_at", 4)
-    upsert.upsert(spark, path, resend, "txn_id", "loaded_at", 4)
-    once = upsert.read_table(spark, path).drop("_bucket").collect()
-    upsert.upsert(spark, path, resend, "txn_id", "loaded_at", 4)
-    twice = upsert.read_table(spark, path).drop("_bucket").collect()
+    upsert.upsert(spark, path, resend, "txn_id", "loaded_at")
+    once = upsert.read_table(spark, path).collect()
+    upsert.upsert(spark, path, resend, "txn_id", "loaded_at")
+    twice = upsert.read_table(spark, path).collect()
     assert_same_rows(twice, once)
     ids = upsert.read_table(spark, path).groupBy("txn_id").count().where("count > 1").count()
     assert ids == 0
 
 
+def test_stopped_merge_leaves_the_table_readable(spark, monkeypatch):
+    path = new_work_dir(spark, "test-upsert-stopped")
+    upsert.create_table(spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "id long, at long, v string"), path, "id", "at", 2)
+    updates = spark.createDataFrame([(1, 2, "new"), (3, 2, "c")], "id long, at long, v string")
+
+    def stop(*args):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(versions, "record", stop)
+        upsert.upsert(spark, path, updates, "id", "at")
+    assert_same_rows(upsert.read_table(spark, path).select("id", "v").collect(), [(1, "a"), (2, "b")])
+    upsert.upsert(spark, path, updates, "id", "at")
+    assert_same_rows(upsert.read_table(spark, path).select("id", "v").collect(), [(1, "new"), (2, "b"), (3, "c")])
+
+
+def test_upsert_into_an_empty_table(spark):
+    path = new_work_dir(spark, "test-upsert-empty")
+    rows = spark.createDataFrame([(1, 2, "x")], "id long, at long, v string")
+    upsert.create_table(rows.limit(0), path, "id", "at")
+    assert upsert.read_table(spark, path).count() == 0
+    upsert.upsert(spark, path, rows, "id", "at")
+    assert_same_rows(upsert.read_table(spark, path).select("id", "v").collect(), [(1, "x")])
+
+
+def test_restating_twice_changes_nothing(spark, small_dir):
+    path = new_work_dir(spark, "test-restate")
+    tx, resent = (read_table(spark, small_dir, t) for t in ("purchases", "purchase_resend"))
+    restatement.publish(tx, path)
+    before = {(r.merchant_id, r.month): r for r in upsert.read_table(spark, path).collect()}
+    changed = {(r.merchant_id, r.month): r for r in restatement.restate(tx, resent, path).collect()}
+    after = {(r.merchant_id, r.month): r for r in upsert.read_table(spark, path).collect()}
+    assert changed and set(after) == set(before) | set(changed)
+    assert all(after[k] == before[k] for k in before if k not in changed)
+    assert all(after[k].customers == changed[k].customers_after for k in changed)
+    assert restatement.restate(tx, resent, path).count() == 0
+
+
+def test_storing_the_clean_table_again_replaces_it(spark, small_dir):
+    path = new_work_dir(spark, "test-clean")
+    tx = read_table(spark, small_dir, "purchases")
+    cleaning.store_clean(tx, path)
+    once = cleaning.read_clean(spark, path)
+    cleaning.store_clean(once, path)
+    assert_same_rows(cleaning.read_clean(spark, path).collect(), once.collect())
+    cleaning.store_clean(tx.where("month = '201603'"), path)
+    assert [r.month for r in cleaning.read_clean(spark, path).select("month").distinct().collect()] == ["201603"]
+
+
 def test_exports_write_folders(spark, small_dir):
     out = jobs.export_json(spark, small_dir)
     assert out.columns == ["json"]
@@ -72,25 +123,16 @@ def test_exports_write_folders(spark, small_dir):
 
 
 def test_upsert_rewrites_only_touched_buckets(spark, small_dir):
-    import os
-
     path = new_work_dir(spark, "test-upsert-inplace")
     purchases = read_table(spark, small_dir, "purchases")
     upsert.create_table(purchases, path, "txn_id", "loaded_at", 32)
-    local = path[len("file:"):] if path.startswith("file:") else path
-
-    def files():
-        return {d: sorted(os.listdir(os.path.join(local, d))) for d in os.listdir(local) if d.startswith("_bucket=")}
-
-    before = files()
+    before = versions.folders(spark, path)
     updates = read_table(spark, small_dir, "purchase_resend").orderBy("txn_id").limit(2)
-    touched = {f"_bucket={r[0]}" for r in updates.select(upsert.bucket_of("txn_id", 32)).distinct().collect()}
-    upsert.upsert(spark, path, updates, "txn_id", "loaded_at", 32)
-    after = files()
+    touched = {str(r[0]) for r in updates.select(upsert.bucket_of("txn_id", 32)).distinct().collect()}
+    upsert.upsert(spark, path, updates, "txn_id", "loaded_at")
+    after = versions.folders(spark, path)
     assert set(before) == set(after)
-    for bucket in set(before) - touched:
-        assert before[bucket] == after[bucket]
-    assert any(before[b] != after[b] for b in touched)
+    assert {part for part in before if before[part] != after[part]} == touched
 
 
 def test_line_load_quarantines_junk(spark):

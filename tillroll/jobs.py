@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll import request as R
 from tillroll.functions.predicates import known, merchant_filter
 from tillroll.operators import completion, relational, upsert
-from tillroll.plans import approx, cleaning, dashboard, kpi, loyalty, partners, recurrence, report_pack, sector
+from tillroll.plans import approx, cleaning, dashboard, kpi, loyalty, partners, recurrence, report_pack, restatement, sector
 from tillroll.plans import lines as relational_lines
 from tillroll.plans import merchants as merchants_plan
 from tillroll.plans import segments as segments_plan
@@ -641,12 +641,18 @@ def tsv_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def resend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the re-delivery into a keyed copy of the transaction table."""
     path = new_work_dir(spark, "upsert-target")
-    upsert.create_table(_purchases(spark, data_dir), path, "txn_id", "loaded_at", UPSERT_BUCKETS)
-    upsert.upsert(spark, path, _resend(spark, data_dir), "txn_id", "loaded_at", UPSERT_BUCKETS)
+    upsert.create_table(_purchases(spark, data_dir), path, "txn_id", "loaded_at")
+    upsert.upsert(spark, path, _resend(spark, data_dir), "txn_id", "loaded_at")
     return upsert.read_table(spark, path).select("txn_id", "amount", "loaded_at", "source")
 
 
-UPSERT_BUCKETS = 16
+def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the monthly merchant KPIs, correct them by the re-delivery, and report
+    every merchant and month that changed."""
+    path = new_work_dir(spark, "published-kpis")
+    restatement.publish(_purchases(spark, data_dir), path)
+    return restatement.restate(_purchases(spark, data_dir), _resend(spark, data_dir), path)
+
 
 EXPORT_JSON_SQL = GOOD_TSV_LINES_SQL + f"""
 SELECT '{{"sex":' || to_json(sex) || ',"transactions":' || CAST(count(*) AS VARCHAR) || '}}' AS json

@@ -1,88 +1,110 @@
 """Keyed upsert of a re-delivery into a bucketed transaction table.
 
-The target is stored as Parquet partitioned by a hash bucket of the key.  A
-merge reads only the buckets the updates touch, decides one winning row per
-key and replaces exactly those bucket partitions (dynamic partition
-overwrite: the job writes the new buckets to a staging folder inside the table
-and swaps them in when every task has finished, so reading the old buckets in
-the same job is safe).  The table is updated in place at bucket granularity
-and untouched buckets are never rewritten.
-
-Winner per key: the update when its load time is not earlier than the latest
-load time the target holds for the key (ties go to the update); otherwise the
-target row.  Repeated target rows with one key collapse to one.  Running the
-same merge twice changes nothing.
+The table is stored as Parquet in buckets, by a hash of the key.  A merge reads only the
+buckets that the updates touch, decides one winning row per key, writes new versions
+of those buckets beside the old ones and switches to them last
+(:mod:`tillroll.sinks.versions`).  A merge that stops before the switch leaves the
+table as it was; repeating it is safe.
+
+Winner per key: the update when its order value is not earlier than the latest one
+the table holds for the key (ties go to the update); otherwise the table's row.
+Repeated rows with one key collapse to one.  Running the same merge twice changes
+nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sinks import versions
 
 BUCKET = "_bucket"
+# Rows a bucket should hold, and the tasks that write one.
+BUCKET_ROWS = 10_000_000
+SPREAD = 8
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def bucket_of(key: str | list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*_names(key)), F.lit(buckets)).cast("int")
 
 
-def collapse(rows: DataFrame, key: str, order_by: str, buckets: int) -> DataFrame:
+def _names(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _collapse(rows: DataFrame, key: str | list[str], order_by: str) -> DataFrame:
     """One row per key: the greatest by ``(order_by, _pri)``; rows carry ``_pri``.
 
-    ``max_by`` aggregates map-side first, so a key repeated across a large
-    share of the input is collapsed inside each task before the shuffle.  The
-    surviving rows (one per key, evenly spread by the key hash) are then
-    gathered by bucket, so each bucket is written by one task.
+    ``max_by`` aggregates map-side first, so a key repeated across a large share of
+    the input is collapsed inside each task before the shuffle.
     """
-    cols = [c for c in rows.columns if c not in (BUCKET, "_pri")]
-    best = rows.groupBy(key).agg(
-        F.max_by(F.struct(*cols), F.struct(F.col(order_by), F.col("_pri"))).alias("_row"))
-    return (best.select("_row.*").withColumn(BUCKET, bucket_of(key, buckets))
-            .repartition(buckets, BUCKET))
+    cols = [c for c in rows.columns if c != "_pri"]
+    best = rows.groupBy(*_names(key)).agg(F.max_by(F.struct(*cols), F.struct(F.col(order_by), F.col("_pri"))).alias("_row"))
+    return best.select("_row.*")
+
+
+def _store(rows: DataFrame, path: str, key: str | list[str], buckets: int, also: dict[str, str] | None = None) -> None:
+    """Write rows as new versions of their buckets, several tasks a bucket, and switch
+    to them and to the parts in ``also``."""
+    spark = rows.sparkSession
+    folder = versions.new_folder(path)
+    (rows.withColumn(BUCKET, bucket_of(key, buckets))
+     .repartition(BUCKET, F.pmod(F.hash(*_names(key)), F.lit(SPREAD)))
+     .write.partitionBy(BUCKET).parquet(folder))
+    written = spark.read.schema(f"{BUCKET} int").parquet(folder).distinct().collect()
+    versions.record(spark, path, {**(also or {}), **{str(b): f"{folder}/{BUCKET}={b}" for [b] in written}})
 
 
-def create_table(df: DataFrame, path: str, key: str, order_by: str, buckets: int,
+def create_table(df: DataFrame, path: str, key: str | list[str], order_by: str, buckets: int | None = None,
                  source: str = "loaded") -> None:
-    """Write ``df`` as a new keyed target table with a ``source`` column,
-    keeping the latest row of each key."""
-    rows = df.withColumn("source", F.lit(source)).withColumn("_pri", F.lit(0))
-    collapse(rows, key, order_by, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    """Write ``df`` as a new keyed table with a ``source`` column, keeping the latest
+    row of each key.  The number of buckets follows the number of rows unless given,
+    and stays with the table."""
+    buckets = buckets or 1 + df.count() // BUCKET_ROWS
+    rows = df.withColumn("source", F.lit(source))
+    empty = versions.new_folder(path)
+    rows.limit(0).write.parquet(empty)
+    _store(_collapse(rows.withColumn("_pri", F.lit(0)), key, order_by), path, key, buckets, {f"schema/{buckets}": empty})
+
+
+def _layout(spark: SparkSession, path: str) -> tuple[int, str, dict[int, str]]:
+    """Number of buckets, the empty folder with the schema, and each bucket's folder."""
+    parts = versions.folders(spark, path)
+    [(name, empty)] = [(p, f) for p, f in parts.items() if p.startswith("schema/")]
+    return int(name.split("/")[1]), empty, {int(p): f for p, f in parts.items() if p != name}
+
+
+def _open(spark: SparkSession, empty: str, folders: list[str]) -> DataFrame:
+    return spark.read.schema(spark.read.parquet(empty).schema).parquet(empty, *folders)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The table as its last finished merge left it."""
+    _, empty, folders = _layout(spark, path)
+    return _open(spark, empty, list(folders.values()))
 
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str, order_by: str,
-           buckets: int, source: str = "resent") -> None:
-    """Merge ``updates`` into the target at ``path`` by ``key``.
+def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str | list[str], order_by: str,
+           source: str = "resent") -> None:
+    """Merge ``updates`` into the table at ``path`` by ``key``.
 
-    Only the touched bucket partitions are read.  Only keys that have an
-    update go through the per-key merge (a shuffle of those rows and the
-    updates); the other rows of the touched buckets are carried over
-    unchanged without being shuffled.  The update key set is
-    joined with a semi and an anti join, which adaptive execution broadcasts
-    when it is small.
+    Only keys that have an update go through the per-key merge (a shuffle of those rows
+    and the updates); the other rows of the touched buckets are carried over.  The
+    update keys meet the table in a semi and an anti join, which adaptive execution
+    broadcasts when they are few.
     """
-    upd = updates.withColumn("source", F.lit(source))
-    target = read_table(spark, path)
-    cols = [c for c in target.columns if c != BUCKET]
-    # The touched bucket numbers (at most ``buckets`` small integers) become a
-    # filter on the partition column, so only those bucket folders are listed
-    # and read; a semi join would not prune the scan.
-    touched = [r[0] for r in upd.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
+    buckets, empty, folders = _layout(spark, path)
+    updates = updates.withColumn("source", F.lit(source))
+    touched = [r[0] for r in updates.select(bucket_of(key, buckets)).distinct().collect()]
     if not touched:
         return
-    current = target.where(F.col(BUCKET).isin(touched))
-    keys = upd.select(key).distinct()
-    affected = current.join(keys, key, "left_semi")
-    unaffected = current.join(keys, key, "left_anti")
-    ranked = (affected.select(*cols, F.lit(0).alias("_pri"))
-              .unionByName(upd.select(*cols, F.lit(1).alias("_pri"))))
-    merged = collapse(ranked, key, order_by, buckets)
-    (unaffected.select(*cols, BUCKET).unionByName(merged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    current = _open(spark, empty, [folders[b] for b in touched if b in folders])
+    keys = updates.select(*_names(key)).distinct()
+    affected = current.join(keys, _names(key), "left_semi").select(*current.columns, F.lit(0).alias("_pri"))
+    merged = _collapse(affected.unionByName(updates.select(*current.columns, F.lit(1).alias("_pri"))), key, order_by)
+    carried = current.join(keys, _names(key), "left_anti").select(*current.columns)
+    _store(carried.unionByName(merged), path, key, buckets)
 
 
 RESEND_UPSERT_SQL = """
