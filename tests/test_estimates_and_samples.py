@@ -15,6 +15,7 @@ from tillroll.functions.predicates import known
 from tillroll.plans import kpi
 from tillroll.plans.dashboard import segment_kpi_dashboard
 from tillroll.schema import SEGMENTS
+from tillroll.sinks import versions
 from tillroll.sources.tables import read_table
 
 
@@ -33,11 +34,20 @@ def test_approx_customers_within_tolerance(spark, sf_dir, name):
     assert sum(e <= 0.05 for e in err) >= 0.99 * len(err)
 
 
+def test_category_customers_within_tolerance(spark, sf_dir, duck):
+    exact = {(r[0], r[1]): r[2:] for r in duck.sql(approx.EXACT_CATEGORY_CUSTOMERS_SQL).fetchall()}
+    got = {(r.category, r.quarter): (r.transactions, r.customers_approx) for r in jobs.category_customers_rollup(spark, sf_dir).collect()}
+    assert got.keys() == exact.keys()
+    assert all(got[k][0] == exact[k][0] for k in exact)
+    off = [abs(got[k][1] - n) / n if n else got[k][1] for k, (_, n) in exact.items()]
+    assert max(off) <= 0.10 and sum(e <= 0.05 for e in off) >= 0.99 * len(off)
+
+
 def test_daily_sketches_cover_every_row(spark, small_dir):
     sketches = jobs.customer_sketches_daily(spark, small_dir)
     tx = read_table(spark, small_dir, "purchases")
     assert sketches.agg(F.sum("transactions")).first()[0] == tx.count()
-    assert sketches.count() == tx.select("merchant_id", "month", "txn_date").distinct().count()
+    assert sketches.count() == tx.select("merchant_id", "category", "month", "txn_date").distinct().count()
 
 
 def test_sample_is_seeded_and_bounded(spark, sf_dir):
@@ -62,13 +72,21 @@ def test_sample_does_not_depend_on_the_splits(spark, sf_dir):
         spark.conf.set(setting, before)
 
 
-def test_adding_a_day_keeps_the_other_days(spark, small_dir):
-    tx = read_table(spark, small_dir, "purchases").where("month = '201603'")
+def test_sketch_store_takes_each_row_once(spark, small_dir):
+    tx = read_table(spark, small_dir, "purchases")
     store = new_work_dir(spark, "test-sketches")
-    for day in ("2016-03-01", "2016-03-02", "2016-03-02"):
-        approx.write_sketch_store(approx.customer_sketches_daily(tx.where(F.col("txn_date") == day)), store)
-    stored = spark.read.schema(approx.SKETCH_STORE_SCHEMA).parquet(store)
-    assert stored.agg(F.sum("transactions")).first()[0] == tx.where("txn_date <= '2016-03-02'").count()
+    cut = F.lit("2016-03-15").cast("timestamp_ntz")
+    early = tx.where(F.col("loaded_at") <= cut)
+    approx.update_sketch_store(early, store)
+    first = versions.folders(spark, store)
+    assert approx.read_sketch_store(spark, store).agg(F.sum("transactions")).first()[0] == early.count()
+    approx.update_sketch_store(tx, store)  # later days and late rows of earlier days
+    both = versions.folders(spark, store)
+    assert first.items() < both.items()
+    approx.update_sketch_store(tx, store)  # nothing new
+    assert versions.folders(spark, store) == both
+    by_day = approx.read_sketch_store(spark, store).groupBy("txn_date").agg(F.sum("transactions"))
+    assert_same_rows(by_day.collect(), tx.groupBy("txn_date").count().collect())
 
 
 def test_dashboard_matches_plain_reports(spark, small_dir):

@@ -10,6 +10,8 @@ under the shared checkpoint folder and return a DataFrame over what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from tillroll.plans import lines as relational_lines
 from tillroll.plans import merchants as merchants_plan
 from tillroll.plans import segments as segments_plan
 from tillroll.schema import TSV_POSITIONS
-from tillroll.session import new_work_dir
+from tillroll.session import checkpoint_root, new_work_dir
 from tillroll.sinks import exports, tsv_load
 from tillroll.sources import catalog as catalog_source
 from tillroll.sources import concepts as concepts_source
@@ -550,19 +552,32 @@ def approx_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_customers_monthly(_purchases(spark, data_dir))
 
 
+def _sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily customer summaries of the transactions in ``data_dir``.  They are kept
+    under the shared checkpoint folder: the first job builds them, later ones only add
+    what was loaded since."""
+    name = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    path = f"{checkpoint_root(spark)}/tillroll-customer-sketches-{name}"
+    approx.update_sketch_store(_purchases(spark, data_dir), path)
+    return approx.read_sketch_store(spark, path)
+
+
 def customer_sketches_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily customer sketches per merchant, written to a sketch store partitioned
-    by month; returns the stored sketches."""
-    path = new_work_dir(spark, "customer-sketches")
-    approx.write_sketch_store(approx.customer_sketches_daily(_purchases(spark, data_dir)), path)
-    return spark.read.schema(approx.SKETCH_STORE_SCHEMA).parquet(path).select(
-        "merchant_id", "month", "txn_date", "transactions", "customer_sketch")
+    """The stored daily customer sketches per merchant and category."""
+    return _sketches(spark, data_dir).select(
+        "merchant_id", "category", "month", "txn_date", "transactions", "customer_sketch")
 
 
 def approx_customers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers per merchant and month, from the daily
-    sketch store instead of the transactions."""
-    return approx.customers_from_sketches(customer_sketches_daily(spark, data_dir), ["merchant_id", "month"])
+    """Estimated distinct customers per merchant and month, from the stored daily
+    sketches instead of the transactions."""
+    return approx.customers_from_sketches(_sketches(spark, data_dir), ["merchant_id", "month"])
+
+
+def category_customers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per category and quarter, from the stored daily
+    sketches."""
+    return approx.category_customers(_sketches(spark, data_dir))
 
 
 # --- exports and loads (write under the shared checkpoint folder) -----------------------------

@@ -13,9 +13,11 @@ kept and unioned later (``hll_union_agg``) to roll months into quarters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sinks import versions
+
 
 def customer_sketch(column: str = "customer_id", lg_config_k: int = 12):
     """Aggregate: the HLL sketch of a column's non-NULL values."""
@@ -37,10 +39,9 @@ FROM purchases GROUP BY merchant_id, month
 """
 
 
-def customer_sketches_daily(tx: DataFrame, lg_config_k: int = 12) -> DataFrame:
-    """Per merchant and day: rows and the customer sketch (binary), with the
-    month kept for partitioning a sketch store."""
-    return tx.groupBy("merchant_id", "month", "txn_date").agg(
+def customer_sketches_daily(tx: DataFrame, lg_config_k: int = 13) -> DataFrame:
+    """Per merchant, category and day: rows and the customer sketch (binary)."""
+    return tx.groupBy("merchant_id", "category", "month", "txn_date").agg(
         F.count(F.lit(1)).alias("transactions"),
         customer_sketch("customer_id", lg_config_k).alias("customer_sketch"))
 
@@ -53,12 +54,48 @@ def customers_from_sketches(sketches: DataFrame, keys: list[str]) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).alias("customers_approx"))
 
 
-def write_sketch_store(sketches: DataFrame, path: str) -> None:
-    """Write daily sketches partitioned by month and day; the days written replace
-    their own sketches, all other days stay."""
-    (sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month", "txn_date").parquet(path))
+def category_customers(sketches: DataFrame) -> DataFrame:
+    """Rows and estimated customers per category and calendar quarter."""
+    quarter = F.concat(F.year("txn_date").cast("string"), F.lit("Q"), F.quarter("txn_date").cast("string"))
+    rows = sketches.where(F.col("category").isNotNull()).withColumn("quarter", quarter)
+    return customers_from_sketches(rows, ["category", "quarter"])
+
+
+def update_sketch_store(tx: DataFrame, path: str) -> None:
+    """Add the transactions loaded since the last update to the store at ``path``.
+
+    Only rows with a later ``loaded_at`` than the store has seen are read; the filter
+    reaches the scan.  They become further summaries of their own days, which readers
+    add up, so no stored day is rewritten, however late a row comes.  The store moves
+    on only when the new summaries are complete.  A load must be complete, too, before
+    the update: rows that come later with a ``loaded_at`` already seen are not found.
+    """
+    spark = tx.sparkSession
+    loaded_at, time = F.col("loaded_at"), tx.schema["loaded_at"].dataType
+    since = max(versions.folders(spark, path), default=None)
+    fresh = tx if since is None else tx.where(loaded_at > F.lit(since).cast(time))
+    until = fresh.agg(F.max("loaded_at").cast("string")).first()[0]
+    if until is None:
+        return
+    folder = versions.new_folder(path)
+    fresh = fresh.where(loaded_at.isNull() | (loaded_at <= F.lit(until).cast(time)))
+    customer_sketches_daily(fresh).write.partitionBy("month").parquet(folder)
+    versions.record(spark, path, {until: folder})
+
 
+def read_sketch_store(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily summaries; a day has several when rows of it came late."""
+    parts = versions.folders(spark, path).values()
+    if not parts:
+        return spark.createDataFrame([], SKETCH_STORE_SCHEMA)
+    return spark.read.schema(SKETCH_STORE_SCHEMA).option("basePath", f"{path}/rows").parquet(*parts)
 
-SKETCH_STORE_SCHEMA = ("merchant_id string, transactions bigint, customer_sketch binary, "
-                       "month string, txn_date date")
+
+SKETCH_STORE_SCHEMA = ("merchant_id string, category string, txn_date date, transactions bigint, customer_sketch binary, "
+                       "month string")
+
+# Exact counterpart, used to check the estimates.
+EXACT_CATEGORY_CUSTOMERS_SQL = """
+SELECT category, year(txn_date) || 'Q' || quarter(txn_date) AS quarter, count(*) AS transactions, count(DISTINCT customer_id) AS customers
+FROM purchases WHERE category IS NOT NULL GROUP BY ALL
+"""

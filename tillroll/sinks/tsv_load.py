@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.schema import TYPED_TSV_SCHEMA
-from tillroll.sources.tsv import MONTH_PATTERN, classify_lines
+from tillroll.sources.tsv import MONTH_PATTERN, classify_lines, delivered_lines
 
 TYPED_TABLE_SCHEMA = T.StructType(TYPED_TSV_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
 QUARANTINE_SCHEMA = T.StructType([
@@ -58,18 +59,28 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def load_lines(lines: DataFrame, tables: LoadTables, load_id: str | None = None) -> None:
+def load_folder(spark: SparkSession, folder: str, tables: LoadTables, load_id: str | None = None) -> None:
+    """Load all text files in ``folder`` as :func:`load_lines` does; a file that is
+    delivered again empty loses its rows."""
+    lines = delivered_lines(spark.read, folder)
+    names = [(unquote(file.rsplit("/", 1)[-1]),) for file in lines.inputFiles()]
+    load_lines(lines, tables, load_id, spark.createDataFrame(names, "file_name string"))
+
+
+def load_lines(lines: DataFrame, tables: LoadTables, load_id: str | None = None, files: DataFrame | None = None) -> None:
     """Load delivered lines (``line_id, file_name, line``) into ``tables``.
 
     Every file given replaces what was loaded under its name before.  To resume a
     load that stopped, repeat it with its ``load_id``: files finished under that id
-    are skipped.
+    are skipped.  ``files`` names the delivered files where that is known without
+    reading the lines.
     """
     spark = lines.sparkSession
     attempt = uuid.uuid4().hex
+    files = lines if files is None else files
     if load_id is not None:
         done = _read_or_empty(spark, tables.committed, COMMITTED_SCHEMA).where(F.col("load_id") == load_id)
-        lines = lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
+        lines, files = (rows.join(done.select("file_name").distinct(), "file_name", "left_anti") for rows in (lines, files))
     classified = classify_lines(lines, keep=("line_id", "file_name"))
     typed_cols = [f.name for f in TYPED_TSV_SCHEMA.fields if f.name not in ("line_id", "month")]
     good = F.col("reason").isNull()
@@ -84,9 +95,9 @@ def load_lines(lines: DataFrame, tables: LoadTables, load_id: str | None = None)
         # a bad line's month field can be any text; only a six-digit month names a folder
         F.when(F.col("month").rlike(MONTH_PATTERN), F.col("month")).alias("month"),
     )
-    (out.repartition("status", "month", F.pmod(F.xxhash64("line_id"), F.lit(SPREAD)))
+    (out.repartition("status", "month", F.pmod(F.xxhash64("line_id", "merchant_id", "customer_id", "amount"), F.lit(SPREAD)))
      .write.mode("append").partitionBy("attempt", "status", "month").parquet(tables.lines))
-    finished = lines.select("file_name").distinct()
+    finished = files.select("file_name").distinct()
     (finished.select("file_name", F.lit(load_id).alias("load_id"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at"))
      .write.mode("append").parquet(tables.committed))
 

@@ -35,7 +35,7 @@ def folders(spark: SparkSession, path: str) -> dict[str, str]:
 
 def new_folder(path: str) -> str:
     """Where the next write may put its parts."""
-    return f"{path}/rows/{uuid.uuid4().hex}"
+    return f"{path}/rows/version={uuid.uuid4().hex}"
 
 
 def record(spark: SparkSession, path: str, written: dict[str, str]) -> None:

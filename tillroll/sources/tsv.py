@@ -16,8 +16,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.schema import AMOUNT_TYPE, TSV_MIN_FIELDS, TSV_MISSING, TSV_POSITIONS
 
@@ -90,6 +91,24 @@ def classify_lines(lines: DataFrame, positions: Mapping[str, int] | None = None,
     return split.select(*keep, "_line", bad_line_reason(fields, F.col("_line")).alias("reason"), *typed)
 
 
+def delivered_name() -> Column:
+    """The plain name of the file a row was read from (Spark reports it URL-encoded,
+    but for plus signs)."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def delivered_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of all text files in a folder as ``line_id, file_name, line``.
+
+    Takes ``spark.read`` or ``spark.readStream``.  Only a line feed ends a line.  Lines
+    of text files have no id of their own, so ``line_id`` is NULL.  Large files are
+    read by several tasks.
+    """
+    text = reader.format("text").option("lineSep", "\n").load(folder)
+    return text.select(F.lit(None).cast("long").alias("line_id"), delivered_name(),
+                       F.col("value").alias("line"))
+
+
 @dataclass(frozen=True)
 class TsvScan:
     """Result of :func:`scan_tsv`: the typed good rows and the bad lines."""

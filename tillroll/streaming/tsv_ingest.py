@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sinks.tsv_load import QUARANTINE_SCHEMA, TYPED_TABLE_SCHEMA
-from tillroll.sources.tsv import scan_tsv
+from tillroll.sources.tsv import delivered_lines, scan_tsv
 
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("file_name", T.StringType()),
@@ -43,6 +43,11 @@ def read_lines(spark: SparkSession, landing: str, files_per_batch: int = 1) -> D
             .option("latestFirst", "false").parquet(landing))
 
 
+def read_text_files(spark: SparkSession, folder: str, files_per_batch: int = 100) -> DataFrame:
+    """Stream of the lines of text files as they arrive in a folder."""
+    return delivered_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+
+
 def start(lines: DataFrame, paths: IngestPaths, available_now: bool = True,
           processing_time: str | None = None) -> list[StreamingQuery]:
     """Start the typed-table and quarantine queries over a stream of lines."""
