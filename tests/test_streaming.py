@@ -50,6 +50,27 @@ def test_replayed_batch_is_not_double_counted(spark, small_dir):
     assert_same_rows(merchant_kpis.results(spark, tables).collect(), expected.collect())
 
 
+def test_batches_read_few_runs():
+    assert merchant_kpis.runs_before(0) == []
+    for batch in range(1, 700):
+        runs = merchant_kpis.runs_before(batch)
+        assert [b for start, size in runs for b in range(start, start + size)] == list(range(batch))
+        assert len(runs) <= 7 * 4
+
+
+def test_merged_runs_and_replays_match_batch(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(merchant_kpis, "MERGE", 2)
+    tx = read_table(spark, small_dir, "purchases")
+    tables = merchant_kpis.KpiTables.under(new_work_dir(spark, "test-merge"))
+    parts = [tx.where(F.pmod("txn_id", F.lit(4)) == i) for i in range(4)]
+    for batch, rows in enumerate([parts[0], parts[1], tx.limit(0), parts[2], parts[3]]):
+        merchant_kpis.apply_batch(rows, batch, tables)
+        if batch in (2, 4):  # the batches that merge runs first, again after a failure
+            merchant_kpis.apply_batch(rows, batch, tables)
+    expected = kpi_report(tx, ["merchant_id", "month"]).select(*merchant_kpis.RESULT_COLUMNS)
+    assert_same_rows(merchant_kpis.results(spark, tables).collect(), expected.collect())
+
+
 def test_tsv_ingest_restart_writes_each_line_once(spark, small_dir):
     lines = read_table(spark, small_dir, "purchase_tsv")
     root = new_work_dir(spark, "test-stream-tsv")

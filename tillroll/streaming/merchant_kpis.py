@@ -6,19 +6,23 @@ The exact distinct-customer count is not something a streaming aggregation
 can keep, so each micro-batch is folded into three tables under a root
 folder:
 
-``seen``     one row per (merchant, month, customer, batch) - the customers
-             already counted, partitioned by month and batch;
-``deltas``   per (merchant, month, batch): added rows, amount sum, amounts,
-             categorised rows and *new* customers, partitioned the same way;
+``seen``     one row per (merchant, month, customer): the customers already
+             counted;
+``deltas``   per (merchant, month): added rows, amount sum, amounts,
+             categorised rows and *new* customers;
 ``results``  the six measures per (merchant, month), partitioned by month and
              rewritten only for the months the batch touched.
 
-A customer is new in a batch when no earlier batch saw it for that merchant
-and month; only the batch's months of ``seen`` are read.  Every write replaces
-exactly the partitions of its own batch id, and earlier batches are read with
-``batch_id < current``, so a micro-batch replayed after a failure produces the
-same files again: restarting from the checkpoint neither loses nor double
-counts rows.
+``seen`` and ``deltas`` are kept in runs.  Each batch writes its own; whenever
+``MERGE`` runs of one size are complete they are merged into the next size, so a batch
+reads a few runs however many came before it.  Merged runs stay on disk until an
+operator clears them.
+
+A customer is new in a batch when no earlier batch saw it for that merchant and
+month; only the batch's months of ``seen`` are read.  A batch and the merge before it
+write only their own runs and read only earlier ones, so a micro-batch replayed
+after a failure produces the same files again: restarting from the checkpoint neither
+loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -31,16 +35,20 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 KEYS = ("merchant_id", "month")
+# So many runs of one size become one of the next.
+MERGE = 8
+# A busy month of a merged run is written by up to so many tasks.
+SPREAD = 16
 
 SEEN_SCHEMA = T.StructType([
     T.StructField("merchant_id", T.StringType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("month", T.StringType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("month", T.StringType()),
 ])
 DELTA_SCHEMA = T.StructType([
     T.StructField("merchant_id", T.StringType()), T.StructField("rows", T.LongType()),
     T.StructField("amount_sum", T.DecimalType(28, 2)), T.StructField("amounts", T.LongType()),
     T.StructField("categorised", T.LongType()), T.StructField("new_customers", T.LongType()),
-    T.StructField("month", T.StringType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("month", T.StringType()),
 ])
 RESULT_SCHEMA = T.StructType([
     T.StructField("merchant_id", T.StringType()), T.StructField("customers", T.LongType()),
@@ -73,41 +81,79 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         raise
 
 
-def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+def runs_before(batch_id: int) -> list[tuple[int, int]]:
+    """First batch and length of the runs that cover all batches before this one."""
+    size, start, runs = 1, 0, []
+    while size * MERGE <= batch_id:
+        size *= MERGE
+    while start < batch_id:
+        if start + size <= batch_id:
+            runs.append((start, size))
+            start += size
+        else:
+            size //= MERGE
+    return runs
+
+
+def _run_path(root: str, start: int, size: int) -> str:
+    return f"{root}/run=from{start}size{size}"
+
+
+def _read_runs(spark: SparkSession, root: str, schema: T.StructType, runs: list[tuple[int, int]]) -> DataFrame:
+    if not runs:
+        return spark.createDataFrame([], schema)
+    paths = [_run_path(root, *run) for run in runs]
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
+
+
+def _write_run(df: DataFrame, root: str, start: int, size: int = 1) -> None:
+    """Write a run, in place of what an earlier attempt at the same run left."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("month").parquet(_run_path(root, start, size)))
+
+
+def _merge_runs(spark: SparkSession, tables: KpiTables, batch_id: int) -> None:
+    """Merge the runs that the batch before this one completed."""
+    size = MERGE
+    while batch_id and batch_id % size == 0:
+        start, part = batch_id - size, size // MERGE
+        parts = [(s, part) for s in range(start, batch_id, part)]
+        seen = _read_runs(spark, tables.seen, SEEN_SCHEMA, parts)
+        _write_run(seen.repartition("month", F.pmod(F.xxhash64("customer_id"), F.lit(SPREAD))), tables.seen, start, size)
+        added = [F.sum(c).cast(DELTA_SCHEMA[c].dataType).alias(c) for c in DELTA_SCHEMA.fieldNames() if c not in KEYS]
+        deltas = _read_runs(spark, tables.deltas, DELTA_SCHEMA, parts).groupBy(*KEYS).agg(*added)
+        _write_run(deltas.repartition("month"), tables.deltas, start, size)
+        size *= MERGE
 
 
 def apply_batch(batch: DataFrame, batch_id: int, tables: KpiTables) -> None:
     """Fold one micro-batch of transactions into the KPI tables."""
     spark = batch.sparkSession
+    _merge_runs(spark, tables, batch_id)
+    earlier_runs = runs_before(batch_id)
     per_customer = batch.groupBy(*KEYS, "customer_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount_sum"),
         F.count("amount").alias("amounts"), F.count("category").alias("categorised"))
     per_customer = per_customer.persist()  # read three times below; recomputable from the batch
     months = [r["month"] for r in per_customer.select("month").distinct().collect()]
-    if not months:
-        per_customer.unpersist()
-        return
     customers = per_customer.where(F.col("customer_id").isNotNull()).select(*KEYS, "customer_id")
-    earlier = (_read(spark, tables.seen, SEEN_SCHEMA)
-               .where(F.col("month").isin(months) & (F.col("batch_id") < batch_id))
-               .select(*KEYS, "customer_id"))
-    new = customers.join(earlier, [*KEYS, "customer_id"], "left_anti").persist()
-    _overwrite(new.withColumn("batch_id", F.lit(batch_id).cast("long"))
-               .select("merchant_id", "customer_id", "month", "batch_id"), tables.seen, "month", "batch_id")
-    new_counts = new.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("new_customers"))
+    earlier = _read_runs(spark, tables.seen, SEEN_SCHEMA, earlier_runs).where(F.col("month").isin(months))
+    new = customers.join(earlier, [*KEYS, "customer_id"], "left_anti").select(*SEEN_SCHEMA.fieldNames())
+    _write_run(new, tables.seen, batch_id)
+    new_counts = (_read_runs(spark, tables.seen, SEEN_SCHEMA, [(batch_id, 1)])
+                  .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("new_customers")))
     deltas = (per_customer.groupBy(*KEYS).agg(
         F.sum("rows").alias("rows"), F.sum("amount_sum").cast("decimal(28,2)").alias("amount_sum"),
         F.sum("amounts").alias("amounts"), F.sum("categorised").alias("categorised"))
         .join(new_counts, list(KEYS), "left")
         .select("merchant_id", "rows", "amount_sum", "amounts", "categorised",
-                F.coalesce("new_customers", F.lit(0)).cast("long").alias("new_customers"),
-                "month", F.lit(batch_id).cast("long").alias("batch_id")))
-    _overwrite(deltas, tables.deltas, "month", "batch_id")
-    totals = (_read(spark, tables.deltas, DELTA_SCHEMA)
-              .where(F.col("month").isin(months) & (F.col("batch_id") <= batch_id))
-              .groupBy(*KEYS).agg(
+                F.coalesce("new_customers", F.lit(0)).cast("long").alias("new_customers"), "month"))
+    _write_run(deltas, tables.deltas, batch_id)
+    per_customer.unpersist()
+    if not months:
+        return
+    totals = (_read_runs(spark, tables.deltas, DELTA_SCHEMA, [*earlier_runs, (batch_id, 1)])
+              .where(F.col("month").isin(months)).groupBy(*KEYS).agg(
                   F.sum("new_customers").alias("customers"), F.sum("rows").alias("transactions"),
                   F.sum("amount_sum").cast("double").alias("total_amount"),
                   F.sum("amounts").alias("amounts"), F.sum("categorised").alias("categorised")))
@@ -117,9 +163,7 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: KpiTables) -> None:
         F.try_divide(F.col("total_amount"), F.col("customers")).alias("amount_per_customer"),
         F.try_divide(F.col("categorised"), F.col("customers")).alias("transactions_per_customer"),
         "month")
-    _overwrite(results, tables.results, "month")
-    new.unpersist()
-    per_customer.unpersist()
+    (results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(tables.results))
 
 
 def start(transactions: DataFrame, tables: KpiTables, checkpoint: str,
