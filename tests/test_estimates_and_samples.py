@@ -94,10 +94,16 @@ def test_dashboard_matches_plain_reports(spark, small_dir):
     dash = segment_kpi_dashboard(tx)
     sets = [list(c) for r in range(len(SEGMENTS) + 1) for c in combinations(SEGMENTS, r)]
     assert dash.select("segment_set").distinct().count() == len(sets)
-    for segs in ([], ["sex"], ["income_band", "age_band"], list(SEGMENTS)):
+    for segs in sets:
         cond = F.lit(True)
         for s in segs:
             cond = cond & known(s)
         plain = kpi.kpi_report(tx, ["merchant_id", "month", *segs], cond)
         got = dash.where(F.col("segment_set") == ",".join(segs)).select(*plain.columns)
         assert_same_rows(got.collect(), plain.collect())
+
+
+def test_dashboard_sums_before_it_copies_rows(spark, small_dir):
+    plan = segment_kpi_dashboard(read_table(spark, small_dir, "purchases"))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.rindex("Expand"):]
+    assert "sum(_single" not in below and "AS _single" in below

@@ -474,6 +474,13 @@ def collect_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.collect_by_key(tx, "customer_id", "amount", "amounts")
 
 
+def customer_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each known customer paid which amount: what the sorted lists of
+    ``collect_by_key`` hold, without a value that grows with a customer's history."""
+    tx = _purchases(spark, data_dir).where(known("customer_id"))
+    return relational.count_by_key(tx, ["customer_id", "amount"])
+
+
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table without repeated rows."""
     return relational.distinct_rows(_purchases(spark, data_dir))

@@ -184,6 +184,10 @@ SUM_BY_KEY_SQL = "SELECT tax_id, CAST(sum(amount) AS DOUBLE) AS total_amount FRO
 COUNT_BY_KEY_SQL = """
 SELECT category, merchant_region, count(*) AS rows FROM purchases GROUP BY category, merchant_region
 """
+CUSTOMER_AMOUNTS_SQL = """
+SELECT customer_id, amount, count(*) AS rows FROM purchases
+WHERE customer_id IS NOT NULL AND customer_id <> 'null' GROUP BY customer_id, amount
+"""
 GLOBAL_SUM_SQL = "SELECT CAST(sum(amount) AS DOUBLE) AS total_amount FROM purchases"
 COLLECT_BY_KEY_SQL = """
 SELECT customer_id, list(amount ORDER BY amount ASC NULLS FIRST) AS amounts

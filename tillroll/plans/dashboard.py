@@ -13,13 +13,12 @@ Plan, and why the distinct count stays cheap:
    combinations each customer shows in that merchant-month; the window's
    shuffle carries the pre-aggregated rows only, at most one per combination.
 3. A customer with a single combination lands in exactly one group of every
-   grouping set, so it is counted by a plain sum.  Only customers with
-   several combinations go through the exact distinct count, and the
-   distinct aggregation collapses all single-combination rows of a group
-   into one entry before its shuffle.
+   grouping set, so it is counted by a plain sum.  All such customers of a
+   merchant, month and combination are summed to one row.  Only customers
+   with several combinations keep rows of their own, for the exact distinct count.
 
-The result is exact; the grouping-sets fan-out multiplies the pre-aggregated
-rows, not the transactions.
+The result is exact; the grouping-sets fan-out multiplies these sums and the few
+customers with several combinations, not the transactions or all customers.
 
 A segment that is part of a combination must be known (not NULL, not the text
 ``null``) for the row to count in that combination, exactly as in the
@@ -58,9 +57,11 @@ def segment_kpi_dashboard(tx: DataFrame, segments: Sequence[str] = SEGMENTS) ->
     pre = pre.withColumn("_combos", combos)
     single = F.when((F.col("_combos") == 1) & F.col("customer_id").isNotNull(), 1).otherwise(0)
     multi = F.when(F.col("_combos") > 1, F.col("customer_id"))
+    sums = pre.groupBy(*base, *segs, multi.alias("_multi")).agg(
+        F.sum(single).alias("_single"), *[F.sum(c).alias(c) for c in ("_rows", "_amount", "_amounts", "_categorised")])
     sets = [base + list(c) for r in range(len(segs) + 1) for c in combinations(segs, r)]
-    agg = pre.groupingSets(sets, *base, *segs).agg(
-        (F.sum(single) + F.count_distinct(multi)).alias("customers"),
+    agg = sums.groupingSets(sets, *base, *segs).agg(
+        (F.sum("_single") + F.count_distinct("_multi")).alias("customers"),
         F.sum("_rows").alias("transactions"),
         F.sum("_amount").cast("double").alias("total_amount"),
         F.sum("_amounts").alias("_amounts"),
