@@ -64,6 +64,12 @@ def test_results_do_not_depend_on_partitioning(tx, lines, parts):
     assert_same_rows(c.collect(), d.collect())
 
 
+@pytest.mark.parametrize("report", [kpi.customer_spend, kpi.customer_person_type])
+def test_named_reports_sort_on_request(tx, report):
+    rows = [tuple(r[:2]) for r in report(tx, R.MERCHANTS, R.CATEGORY, R.YEAR, sort=True).collect()]
+    assert rows and rows == sorted(rows, key=lambda r: (r[0], r[1] is not None, (r[1] or "").encode()))
+
+
 def _python_shift(month: str, n: int) -> str:
     y, m = int(month[:4]), int(month[4:])
     idx = y * 12 + m - 1 + n
