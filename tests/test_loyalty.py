@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import data_root, duck_for
 from tests.helpers import assert_same_rows
 from tillroll import jobs
-from tillroll.plans import loyalty
+from tillroll.plans import loyalty, partners
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
@@ -18,3 +18,14 @@ def test_matches_sql(spark, folder, job, sql):
     got, expected = job(spark, path), duck_for(path).sql(sql)
     assert got.columns == expected.columns
     assert_same_rows(got.collect(), expected.fetchall())
+
+
+@pytest.mark.parametrize("block", [1, 3])
+def test_shared_customers_in_blocks(spark, monkeypatch, block):
+    """Customers whose merchants are paired in several blocks count the same."""
+    monkeypatch.setattr(partners, "BLOCK", block)
+    visits = [(m, c) for m, cs in {"a": "123", "b": "12", "c": "2", "d": "24", "e": "5"}.items() for c in cs]
+    tx = spark.createDataFrame([*visits, ("a", "1"), ("e", "null"), ("a", "null"), ("e", None)], "merchant_id string, customer_id string")
+    got = [tuple(r)[:4] for r in partners.shared_customers(tx, partners=2).orderBy("merchant_id", "rank").collect()]
+    assert got == [("a", 1, "b", 2), ("a", 2, "c", 1), ("b", 1, "a", 2), ("b", 2, "c", 1),
+                   ("c", 1, "a", 1), ("c", 2, "b", 1), ("d", 1, "a", 1), ("d", 2, "b", 1)]

@@ -1,5 +1,7 @@
 """Loads, merges and exports: idempotent reruns and restarts."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,9 +119,10 @@ def test_storing_the_clean_table_again_replaces_it(spark, small_dir):
 def test_exports_write_folders(spark, small_dir):
     out = jobs.export_json(spark, small_dir)
     assert out.columns == ["json"]
-    assert all(r[0].startswith('{"sex":') for r in out.collect())
-    text = jobs.export_text(spark, small_dir)
-    assert all(len(r[0].split("\t")) == 6 for r in text.collect())
+    counts = [json.loads(r[0]) for r in out.collect()]
+    assert {r["sex"] for r in counts} == {"F", "M"} and all(r["transactions"] > 0 for r in counts)
+    text = jobs.export_text(spark, small_dir).collect()
+    assert text and all(len(r[0].split("\t")) == 6 for r in text)
 
 
 def test_upsert_rewrites_only_touched_buckets(spark, small_dir):
