@@ -69,6 +69,24 @@ def test_mix_meets_targets_with_full_sources(spark):
     assert mixing.mix_report(frame.limit(0)).count() == 0
 
 
+def test_mix_spreads_every_source_over_the_shards(spark):
+    # Made-up words that tell their source; documents end inside blocks, the sources at the end of one.
+    rows = [(i, " ".join([s] * 150), s) for s in "abc" for i in range(96)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    shards = mixing.mixed(frame, shards=4).rdd.glom().collect()
+    assert len(shards) == 4
+    for shard in shards:
+        w = [x for r in shard for x in r.text.split()]
+        slots = [w[i:i + 64] for i in range(0, len(w), 64)]
+        assert all(len(x) == 64 and len(set(x)) == 1 for x in slots)
+        count = Counter(x[0] for x in slots)
+        assert all(abs(count[s] / len(slots) - share) < 0.12 for s, share in (("a", 1 / 6), ("b", 1 / 3), ("c", 1 / 2)))
+        assert sum(x[0] != y[0] for x, y in zip(slots, slots[1:])) > len(slots) / 3
+    assert mixing.mixed(frame.repartition(5), shards=4).rdd.glom().collect() == shards
+    taken = mixing.mix_report(frame).agg(F.sum("taken")).first()[0]
+    assert taken == sum(len(r.text.split()) for shard in shards for r in shard)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 97, 256, 1000])
 def test_permutation_is_one_to_one(spark, size):
     got = [r[0] for r in spark.range(size).select(permuted(F.col("id"), F.lit(size), 4)).collect()]

@@ -3,9 +3,9 @@
 Each source's documents form one long run of words, cut into blocks.  The mix is a
 row of slots.  Every source owns as many slots as its target needs; its draws go
 through a pseudorandom permutation of its blocks, again and again until its slots
-are full, and a second permutation spreads all draws over the output shards.  The
-sources' counts in a shard are thus multinomial, given that every source meets its
-target in total.
+are full, and a second permutation deals the slots of all output shards to the
+draws.  The sources' counts in a shard are thus those of a random draw without
+replacement: multinomial, given that every source meets its target in total.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tillroll.session import checkpoint_root
 BLOCK_WORDS = 64
 MAX_REPEATS = 3
 BUCKETS = 1024
+SHARDS = 24
 
 
 def targets(sizes: DataFrame) -> DataFrame:
@@ -47,9 +48,13 @@ def targets(sizes: DataFrame) -> DataFrame:
                     F.least("cap", F.max("share").over(everything) * F.col("weight")).alias("target"))
 
 
-def _drawn(documents: DataFrame, seed: int) -> tuple[DataFrame, str]:
+def _drawn(documents: DataFrame, seed: int, numbered: bool = False) -> tuple[DataFrame, str]:
     """The documents with a struct column ``m``: ``source_size``, ``target``, and
-    ``parts``, the document's share of each block as ``(from, to, draws)`` in words."""
+    ``parts``, the document's share of each block as ``(from, to, draws)`` in words.
+
+    If ``numbered``, a part also has ``at``, its place in the block, and ``first``, the
+    number of the block's first draw among the ``all_slots`` draws of all sources; each
+    further draw of the block comes ``blocks`` later."""
     names = [free_name(documents, n) for n in ("bucket", "before", "offset", "plan", "m")]
     bucket, before, offset, plan, m = names
     # Text takes no part in the order of a source's words, so equal sizes and ids may swap.
@@ -60,7 +65,12 @@ def _drawn(documents: DataFrame, seed: int) -> tuple[DataFrame, str]:
                                   (F.sum("size").over(earlier) - F.col("size")).alias("words")).alias(offset))
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS).cast("bigint")
     slots = F.coalesce(F.round(F.try_divide("target", F.col("source_size")) * blocks), F.lit(0)).cast("bigint")
-    plans = targets(sums).select(F.struct("source", "source_size", "target", blocks.alias("blocks"), slots.alias("slots")).alias(plan))
+    plans = targets(sums).withColumn("blocks", blocks).withColumn("slots", slots)
+    if numbered:
+        others = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+        plans = plans.withColumn("earlier_slots", F.coalesce(F.sum("slots").over(others), F.lit(0))).withColumn(
+            "all_slots", F.sum("slots").over(Window.partitionBy()))
+    plans = plans.select(F.struct(*plans.columns).alias(plan))
     group = Window.partitionBy("source", bucket).orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = dealt.withColumn(before, F.sum("size").over(group) - F.col("size"))
     placed = placed.join(small(starts), F.col("source").eqNullSafe(F.col(offset)["source"]) & (F.col(bucket) == F.col(offset)["bucket"]))
@@ -69,14 +79,20 @@ def _drawn(documents: DataFrame, seed: int) -> tuple[DataFrame, str]:
     end = start + F.col("size")
 
     def part(block: Column) -> Column:
-        chosen = permuted(block, p["blocks"], F.xxhash64(F.lit(seed), p["source"])) < F.pmod(p["slots"], p["blocks"])
-        return F.struct((F.greatest(block * BLOCK_WORDS, start) - start).alias("from"),
-                        (F.least((block + 1) * BLOCK_WORDS, end) - start).alias("to"),
-                        (F.floor(p["slots"] / p["blocks"]) + chosen.cast("int")).cast("int").alias("draws"))
+        first = F.greatest(block * BLOCK_WORDS, start)
+
+        def fields(turn: Column) -> Column:
+            chosen = turn < F.pmod(p["slots"], p["blocks"])
+            numbers = [(first - block * BLOCK_WORDS).alias("at"), (p["earlier_slots"] + turn).alias("first")] if numbered else []
+            return F.struct((first - start).alias("from"), (F.least((block + 1) * BLOCK_WORDS, end) - start).alias("to"),
+                            (F.floor(p["slots"] / p["blocks"]) + chosen.cast("int")).cast("int").alias("draws"), *numbers)
+
+        return let(permuted(block, p["blocks"], F.xxhash64(F.lit(seed), p["source"])), fields)
 
     touched = F.sequence(F.floor(start / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))
     parts = F.when(F.col("size") > 0, F.transform(touched, part))
-    return placed.withColumn(m, F.struct(p["source_size"].alias("source_size"), p["target"].alias("target"), parts.alias("parts"))).drop(
+    kept = ["source_size", "target", *["blocks", "all_slots"] * numbered]
+    return placed.withColumn(m, F.struct(*[p[c].alias(c) for c in kept], parts.alias("parts"))).drop(
         bucket, before, offset, plan), m
 
 
@@ -94,32 +110,34 @@ def mix_report(documents: DataFrame, seed: int = 10) -> DataFrame:
                         F.coalesce(taken, F.lit(0)).cast("bigint").alias("taken"))
 
 
-def mixed(documents: DataFrame, seed: int = 10) -> DataFrame:
-    """The mix itself, with the columns of ``documents``: one row for every stretch of
-    neighbouring drawn blocks of a document, so a document may come in parts, more
-    than once, or not at all.  A document drawn as a whole keeps its text as it is."""
+def mixed(documents: DataFrame, seed: int = 10, shards: int = SHARDS) -> DataFrame:
+    """The mix itself, with the columns of ``documents``: one partition for every
+    output shard, in the order of its slots.
+
+    A slot holds one drawn block, as one row for each document with words in it.  So
+    a document may come in parts, more than once, or not at all.  A document that
+    lies in one block keeps its text as it is.
+    """
     checkpoint_root(documents.sparkSession)
-    own = free_name(documents, "own")
-    rows = documents.select(F.struct(*documents.columns).alias(own), "doc_id", "source",
+    own, shard, slot, at = (free_name(documents, n) for n in ("own", "shard", "slot", "at"))
+    rest = [c for c in documents.columns if c.lower() != "text"]
+    rows = documents.select(F.struct(*rest).alias(own), "text", "doc_id", "source",
                             F.size(words(text_of("text"))).cast("bigint").alias("size"))
-    drawn, m = _drawn(rows, seed)
-    none = F.array().cast("array<struct<from:bigint,to:bigint>>")
-
-    def stretches(copy: int) -> Column:
-        def add(done: Column, p: Column) -> Column:
-            last = F.get(done, F.size(done) - 1)
-            joined = F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(last["from"].alias("from"), p["to"].alias("to"))))
-            new = F.concat(done, F.array(F.struct(p["from"].alias("from"), p["to"].alias("to"))))
-            return F.when(p["draws"] < copy, done).when(last["to"] == p["from"], joined).otherwise(new)
-        return F.aggregate(F.col(m)["parts"], none, add)
-
-    text = F.col(own)["text"]
-    units = F.regexp_extract_all(text, F.lit(r"[ \t-\r]*[^ \t-\r]+"), 0)
-
-    def cut(runs: Column) -> Column:
-        return let(units, lambda u: F.transform(runs, lambda r: F.when((r["from"] == 0) & (r["to"] == F.size(u)), text).otherwise(
-            F.regexp_replace(F.array_join(F.slice(u, (r["from"] + 1).cast("int"), (r["to"] - r["from"]).cast("int")), ""), r"^[ \t-\r]+", ""))))
-
-    texts = let(F.concat(*[stretches(c) for c in range(1, MAX_REPEATS + 1)]), cut)
-    drawn = drawn.select(own, F.explode(texts).alias("text"))
-    return drawn.select(*[F.col("text") if c.lower() == "text" else F.col(own)[c].alias(c) for c in documents.columns])
+    drawn, m = _drawn(rows, seed, numbered=True)
+    units = F.regexp_extract_all("text", F.lit(r"[ \t-\r]*[^ \t-\r]+"), 0)
+
+    def cut(u: Column, p: Column) -> Column:
+        return F.when((p["from"] == 0) & (p["to"] == F.size(u)), F.col("text")).otherwise(F.regexp_replace(
+            F.array_join(F.slice(u, (p["from"] + 1).cast("int"), (p["to"] - p["from"]).cast("int")), ""), r"^[ \t-\r]+", ""))
+
+    def draws(p: Column, text: Column) -> Column:
+        return F.transform(F.array_repeat(F.lit(0), p["draws"]), lambda _, i: F.struct(
+            permuted(p["first"] + i * F.col(m)["blocks"], F.col(m)["all_slots"], seed).alias("place"), p["at"].alias("at"), text.alias("text")))
+
+    taken = F.filter(F.col(m)["parts"], lambda p: p["draws"] > 0)
+    pieces = let(units, lambda u: F.flatten(F.transform(taken, lambda p: let(cut(u, p), lambda text: draws(p, text)))))
+    dealt = drawn.select(own, F.explode(pieces).alias("piece")).select(
+        *[F.col("piece.text").alias(c) if c.lower() == "text" else F.col(own)[c].alias(c) for c in documents.columns],
+        F.pmod("piece.place", F.lit(shards)).cast("int").alias(shard), F.floor(F.col("piece.place") / shards).alias(slot),
+        F.col("piece.at").alias(at))
+    return dealt.repartitionById(shards, shard).sortWithinPartitions(slot, at).drop(shard, slot, at)
