@@ -28,6 +28,17 @@ def test_personal_data(spark):
         [("local_phone", "(017) 555-7713")], [("iban", "GB82 WEST 1234 5698 7654 32")], [], []]
 
 
+def test_numbers_in_lists_and_before_capital_words(spark):
+    # Invented phone numbers; the account numbers are the usual printed examples.
+    texts = ["Tel: 030 123 4567, 030 765 4321", "Tel: 030 123 4567" + " and more" * 6 + " 030 765 4321",
+             "ES91 2100 0418 4502 0005 1332 BIC", "AT611904300234573201 CODE DE89 3704 0044 0532 0130 00 BIC",
+             "BE68 5390 0754 7034 DE89 3704 0044 0532 0130 00"]
+    german = ("iban", "DE89 3704 0044 0532 0130 00")
+    assert found(spark, texts) == [
+        [("local_phone", "030 123 4567"), ("local_phone", "030 765 4321")], [("local_phone", "030 123 4567")],
+        [("iban", "ES91 2100 0418 4502 0005 1332")], [("iban", "AT611904300234573201"), german], [("iban", "BE68 5390 0754 7034"), german]]
+
+
 def test_masking_joins_overlapping_spans_and_keeps_missing_texts(spark):
     frame = spark.createDataFrame([("x 4111111111111111@a.bc, é +1 (017) 555-7713.",), (None,), ("",)], "text string")
     assert [r.text for r in personal_data.mask_personal_data(frame).collect()] == ["x <email>, é <phone>.", None, ""]

@@ -38,6 +38,18 @@ class Kind:
 
 THRESHOLD = 0.5
 OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+# A word just before a number that takes it out of a list such as "Tel: 1, 2, not 3".
+DENIED = r"\b(?:not|nicht|pas)\W*$"
+# ISO country codes by the length of their bank account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+# Groups of four, the rest last; what follows the full length is not part of the number.
+IBAN = "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (f" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+                for n, c in IBAN_COUNTRIES.items())
 PHONE_WORDS = r"\b(?:phone|tel|telephone|telefon|téléphone|teléfono|call|mobile|móvil|handy|fax)\b"
 
 # In the order in which spans that start together are listed.
@@ -46,7 +58,7 @@ KINDS = (
     Kind("ip", "[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.8),
     Kind("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++", 0.8, r"\b(?:card|visa|mastercard|karte|carte|tarjeta)\b", 0.2),
     Kind("phone", r"\+", r"\+[0-9][ ().0-9-]+[0-9]", 0.8, PHONE_WORDS, 0.2),
-    Kind("iban", "[0-9]", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    Kind("iban", "[0-9]", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9])(?:{IBAN})(?![A-Za-z0-9])",
          0.6, r"\b(?:iban|account|konto|compte|cuenta)\b", 0.4),
     Kind("local_phone", "[0-9]", r"(?<![0-9+(.-])\(?[0-9]{2,4}\)?[ -][0-9]{3}[ -]?[0-9]{3,4}(?![0-9.-])", 0.3, PHONE_WORDS, 0.4),
 )
@@ -86,15 +98,24 @@ def _spans_of(kind: Kind, text: Column) -> Column:
         def with_gaps(gaps: Column) -> Column:
             lengths = F.transform(hits, lambda m, i: (F.length(m) + F.length(F.get(gaps, i))).cast("bigint"))
             return let(running_totals(lengths), lambda ends: F.filter(
-                F.transform(hits, lambda m, i: span(m, F.get(gaps, i), F.get(ends, i))),
+                F.transform(hits, lambda m, i: span(m, F.get(gaps, i), F.get(ends, i), earlier(hits, gaps, i))),
                 lambda s: s["score"] >= THRESHOLD))
 
         return let(F.split(text, kind.pattern, -1), with_gaps)
 
-    def span(value: Column, gap: Column, end: Column) -> Column:
+    def tail(part: Column) -> Column:
+        return F.substring(part, -CONTEXT_CHARS, CONTEXT_CHARS)
+
+    def earlier(hits: Column, gaps: Column, i: Column) -> Column:
+        # The text before a hit's own gap. No hit is empty, so this many always fill the context.
+        first, count = F.greatest(i - CONTEXT_CHARS, F.lit(0)) + 1, F.least(i, F.lit(CONTEXT_CHARS))
+        return F.array_join(F.zip_with(F.slice(gaps, first, count), F.slice(hits, first, count), lambda g, m: F.concat(tail(g), tail(m))), "")
+
+    def span(value: Column, gap: Column, end: Column, before: Column) -> Column:
         score = F.lit(kind.base)
         if kind.context:
-            near = F.lower(F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(kind.context)
+            own = F.lower(tail(gap))
+            near = own.rlike(kind.context) | (~own.rlike(DENIED) & F.lower(tail(F.concat(before, tail(gap)))).rlike(kind.context))
             score = F.when(near, F.lit(kind.base + kind.context_score)).otherwise(score)
         return F.struct((end - F.length(value)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind.name).alias("kind"),
