@@ -141,6 +141,16 @@ def test_layouts_become_the_same_turns(spark):
     assert {(r.conv_id, r.n_turns, r.loss_chars) for r in chat.format_report(odd).collect()} == {(None, 1, 0), (2, 1, 0)}
 
 
+def test_articles_are_kept_whatever_their_topic():
+    main = lambda html: [t for is_main, t in html_text.blocks(html) if is_main]
+    assert main("<article class='post category-social'>A</article>") == ["A"]
+    assert main("<article class='post tag-search'>A<div class='comments'>No</div><article class='user-comment'>No</article></article>") == ["A"]
+    assert main("<main class='has-sidebar'>A<article class='comment'>No</article></main>") == ["A"]
+    assert main("<main class='has-sidebar'><article class='post category-social'>A</article></main>") == ["A"]
+    assert main("<div class='has-sidebar'><article class='post tag-search'>A</article></div>") == ["A"]
+    assert main("<article>A</article><section class='comments'><article class='comment-body'>No</article></section>") == ["A"]
+
+
 def test_page_texts(spark):
     menu = "".join(f"<div>Section number {i}</div>" for i in range(6))
     page = lambda body: f"<html><head><title>T</title><style>p{{}}</style></head><body><nav><li>Home</nav>{body}<footer>F</footer></body></html>"
