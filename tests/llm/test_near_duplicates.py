@@ -59,6 +59,12 @@ def test_keep_first_keeps_one_of_each_group(spark):
     assert kept == {g for _, _, g in brute_groups(rows)}
 
 
+def test_keep_first_with_repeated_and_missing_ids(spark):
+    rows = [(1, "a b c"), (2, "a b c"), (2, "only here"), (1, "a b c"), (None, "no id"), (None, "no id"), (None, "a b c")]
+    kept = keep_first(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == ["(1, 'a b c')", "(2, 'only here')", "(None, 'no id')"]
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0

@@ -7,10 +7,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import let, text_of, words
+from tillroll.llm.columns import free_name, let, text_of, words
 from tillroll.llm.components import connected_components
 from tillroll.llm.simhash import distance, hex_digits, vote
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, new_work_dir
 
 
 def shingle_hashes(text: Column, length: int) -> Column:
@@ -54,6 +54,21 @@ def links(fingerprints: DataFrame, bits: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _grouped(texts: DataFrame, keys: list[str], first: Column, shingle_words: int, bits: int) -> tuple[DataFrame, DataFrame]:
+    """``(*keys, fingerprint)`` for each of ``texts(id, row, text)``, and
+    ``(fingerprint, first)`` with the smallest ``first`` of the fingerprint's group."""
+    checkpoint_root(texts.sparkSession)
+    hashes = texts.select("id", "row", shingle_hashes(text_of("text"), shingle_words).alias("hashes"))
+    prints = vote(hashes, ["id", "row"], "hashes").select(*keys, "fingerprint").checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min(first).alias("own_first"))
+    groups = connected_components(links(distinct.select("fingerprint"), bits))
+    # The smallest node of a component is a fingerprint; its smallest id is wanted.
+    named = distinct.join(groups, F.col("fingerprint") == F.col("node"))
+    smallest = named.groupBy("component").agg(F.min("own_first").alias("first"))
+    linked = named.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "first")
+    return prints, distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("first", "own_first").alias("first"))
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 3, bits: int = 2) -> DataFrame:
     """``(id, fingerprint, component_id)`` for every row: texts belong together when
@@ -65,26 +80,23 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     Copies are counted as one fingerprint before any pair is formed.  An empty
     table gives an empty result; other columns are ignored.
     """
-    checkpoint_root(documents.sparkSession)
-    texts = documents.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"),
-                             shingle_hashes(text_of(text_column), shingle_words).alias("hashes"))
-    prints = vote(texts, ["id", "row"], "hashes").select("id", "fingerprint").checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    groups = connected_components(links(distinct.select("fingerprint"), bits))
-    # The smallest node of a component is a fingerprint; its smallest id is wanted.
-    named = distinct.join(groups, F.col("fingerprint") == F.col("node"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = named.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "component_id")
-    ids = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return prints.join(ids, "fingerprint").select(
-        F.col("id").alias(id_column), hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id")
+    texts = documents.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
+    prints, groups = _grouped(texts, ["id"], F.col("id"), shingle_words, bits)
+    return prints.join(groups, "fingerprint").select(
+        F.col("id").alias(id_column), hex_digits(F.col("fingerprint")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def keep_first(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                shingle_words: int = 3, bits: int = 2) -> DataFrame:
-    """The documents without near duplicates: of each group the row with the
-    smallest id stays.  Rows without an id stay; rows that repeat an id share its fate."""
-    groups = near_duplicates(documents, id_column, text_column, shingle_words, bits)
-    gone = groups.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    return documents.join(gone.hint("shuffle_hash"), id_column, "left_anti")
+    """The documents without near duplicates: of each group exactly one row stays, one
+    with the smallest id.  Ids may repeat or be missing; a row without one stays only
+    if its whole group has none."""
+    row = free_name(documents, "row")
+    # Stored, so that a row has the same number whenever it is read.
+    folder = new_work_dir(documents.sparkSession, "documents")
+    documents.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    stored = documents.sparkSession.read.parquet(folder)
+    texts = stored.select(F.col(id_column).alias("id"), F.col(row).alias("row"), F.col(text_column).alias("text"))
+    first = F.struct(F.col("id").isNull().alias("missing"), "id", "row")
+    _, groups = _grouped(texts, ["id", "row"], first, shingle_words, bits)
+    return stored.join(groups.select(F.col("first.row").alias(row)).hint("shuffle_hash"), row, "left_semi").drop(row)
