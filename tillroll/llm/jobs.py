@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import (html_text, mixing, near_duplicates, packing, personal_data, quality, sharding,
-                          token_files)
+from tillroll.llm import (alignment, clustering, html_text, mixing, near_duplicates, packing, personal_data, quality, secrets,
+                          sharding, token_files)
 from tillroll.session import new_work_dir
 
 
@@ -54,3 +54,18 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "tokens")
     token_files.write_token_files(_table(spark, data_dir, "documents"), folder)
     return token_files.read_token_files(spark, folder)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document."""
+    return alignment.alignment_report(_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys, passwords and tokens in every document."""
+    return secrets.secrets_report(_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in 16 clusters."""
+    return clustering.cluster_report(_table(spark, data_dir, "embeddings"))

@@ -18,7 +18,7 @@ REMEMBERED = 1_000_000
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!#$%&*|]*)")
 
 
-def _byte_symbols() -> dict[int, str]:
+def byte_symbols() -> dict[int, str]:
     """Byte-level vocabularies write printable bytes as themselves, others from U+0100 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printable]
@@ -42,7 +42,7 @@ class TextIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.symbols = _byte_symbols()
+        self.symbols = byte_symbols()
         self.known = {"": b""}  # ids as bytes, little-endian, 32 bits each
 
     def learn(self, words: set[str]) -> None:
