@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
@@ -29,7 +30,7 @@ from tillroll.session import new_work_dir
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A worker's memory of aligned words; a full one starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 # A lone space between two words, and white space that is not such a space.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 OTHER_SPACE = re.compile(r"\s | \s")
@@ -55,7 +56,7 @@ def shared_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int,
     groups, todo = [], [(0, len(ends_a), 0, len(ends_b))] if ends_a else []
     while todo:
         a, a_end, b, b_end = todo.pop()
-        if a_end - a == 1 or b_end - b == 1:
+        if a_end - a == 1 or b_end - b == 1:  # one token covers it all
             groups.append((a, a_end, b, b_end))
             continue
         # The shared ends next to the middle, before and after it, enclose one group.
@@ -104,7 +105,8 @@ class TokenAligner:
         self.bytes_a = [bytes(value[c] for c in n) if all(c in value for c in n) else n.encode() for n in names]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.by_word = not any(re.search(rb"[^ ] +[^ ]", t) for t in self.bytes_a + self.bytes_b)
+        self.by_word = not any(LONE_SPACE.search(t.decode(errors="replace")) for t in self.bytes_a + self.bytes_b)
+        self.digits = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
         self.known: dict[str, tuple | None] = {}
 
     def _learn(self, parts: list[str]) -> None:
@@ -120,9 +122,11 @@ class TokenAligner:
             return None
         ends_a, ends_b = list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b)))
         groups = shared_groups(ends_a, ends_b)
-        links = [a[i] << SHIFT | b[j] for g in groups for i, j in overlapping(ends_a, ends_b, g)]
-        named = ";".join(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])) for i, k, j, m in groups)
-        return len(a), len(b), len(groups), len(links), named, np.array(links, "i8").tobytes()
+        pairs = [p for g in groups for p in ([(g[0], g[2])] if g[1] - g[0] == g[3] - g[2] == 1 else overlapping(ends_a, ends_b, g))]
+        links = array("q", [a[i] << SHIFT | b[j] for i, j in pairs])
+        names_a, names_b = [self.digits[i] for i in a], [self.digits[i] for i in b]
+        named = ";".join([",".join(names_a[i:k]) + "|" + ",".join(names_b[j:m]) for i, k, j, m in groups])
+        return len(a), len(b), len(groups), len(links), named, links.tobytes()
 
     def parts(self, text: str) -> list[str]:
         if not self.by_word:
