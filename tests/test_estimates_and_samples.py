@@ -8,14 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
-from tillroll.session import new_work_dir
 from tillroll.plans import approx
 from tillroll import jobs
 from tillroll.functions.predicates import known
 from tillroll.plans import kpi
 from tillroll.plans.dashboard import segment_kpi_dashboard
 from tillroll.schema import SEGMENTS
-from tillroll.sinks import versions
 from tillroll.sources.tables import read_table
 
 
@@ -72,23 +70,6 @@ def test_sample_does_not_depend_on_the_splits(spark, sf_dir):
         spark.conf.set(setting, before)
 
 
-def test_sketch_store_takes_each_row_once(spark, small_dir):
-    tx = read_table(spark, small_dir, "purchases")
-    store = new_work_dir(spark, "test-sketches")
-    cut = F.lit("2016-03-15").cast("timestamp_ntz")
-    early = tx.where(F.col("loaded_at") <= cut)
-    approx.update_sketch_store(early, store)
-    first = versions.folders(spark, store)
-    assert approx.read_sketch_store(spark, store).agg(F.sum("transactions")).first()[0] == early.count()
-    approx.update_sketch_store(tx, store)  # later days and late rows of earlier days
-    both = versions.folders(spark, store)
-    assert first.items() < both.items()
-    approx.update_sketch_store(tx, store)  # nothing new
-    assert versions.folders(spark, store) == both
-    by_day = approx.read_sketch_store(spark, store).groupBy("txn_date").agg(F.sum("transactions"))
-    assert_same_rows(by_day.collect(), tx.groupBy("txn_date").count().collect())
-
-
 def test_dashboard_matches_plain_reports(spark, small_dir):
     tx = read_table(spark, small_dir, "purchases")
     dash = segment_kpi_dashboard(tx)

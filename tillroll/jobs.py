@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 from tillroll import request as R
 from tillroll.functions.predicates import known, merchant_filter
 from tillroll.operators import completion, relational, upsert
-from tillroll.plans import approx, cleaning, dashboard, kpi, loyalty, partners, recurrence, report_pack, restatement, sector
+from tillroll.plans import approx, cleaning, customer_days, dashboard, kpi, loyalty, partners, recurrence, report_pack, restatement, sector
 from tillroll.plans import lines as relational_lines
 from tillroll.plans import merchants as merchants_plan
 from tillroll.plans import segments as segments_plan
 from tillroll.schema import TSV_POSITIONS
-from tillroll.session import checkpoint_root, new_work_dir
+from tillroll.session import lasting_dir, new_work_dir
 from tillroll.sinks import exports, tsv_load
 from tillroll.sources import catalog as catalog_source
 from tillroll.sources import concepts as concepts_source
 from tillroll.sources import json_lines as json_source
 from tillroll.sources.concepts import concept_positions, parse_concepts
-from tillroll.sources.tables import read_table, register_tables
+from tillroll.sources.tables import read_table, register_tables, table_path
 from tillroll.sources import tsv as tsv_source
 from tillroll.sources.tsv import GOOD_TSV_LINES_SQL
 
@@ -559,13 +559,15 @@ def approx_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_customers_monthly(_purchases(spark, data_dir))
 
 
+def _store(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the daily summaries of the transactions in ``data_dir`` are kept: the first
+    job builds them, later ones, also of other applications, only add new files."""
+    return lasting_dir(spark, f"{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
+
+
 def _sketches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily customer summaries of the transactions in ``data_dir``.  They are kept
-    under the shared checkpoint folder: the first job builds them, later ones only add
-    what was loaded since."""
-    name = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
-    path = f"{checkpoint_root(spark)}/tillroll-customer-sketches-{name}"
-    approx.update_sketch_store(_purchases(spark, data_dir), path)
+    path = _store(spark, data_dir, "customer-sketches")
+    approx.update_sketch_store(spark, table_path(data_dir, "purchases"), path)
     return approx.read_sketch_store(spark, path)
 
 
@@ -587,6 +589,20 @@ def category_customers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.category_customers(_sketches(spark, data_dir))
 
 
+def customers_kept_between_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated customers of every merchant who came in both of two quarters, for every
+    pair of quarters, from the stored daily sketches."""
+    return approx.customers_kept_between_quarters(_sketches(spark, data_dir))
+
+
+def customers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct customers per category and age band in the standard periods, from
+    stored days."""
+    path = _store(spark, data_dir, "customer-days")
+    customer_days.update_customer_days(spark, table_path(data_dir, "purchases"), path)
+    return customer_days.customers_in_periods(customer_days.read_customer_days(spark, path), R.PERIODS, ["category", "age_band"])
+
+
 # --- exports and loads (write under the shared checkpoint folder) -----------------------------
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ MONTH = "201603"
 ANCHOR = "201612"
 HORIZONS = (1, 3, 6, 12, 24)
 ALL_ANCHOR_HORIZONS = (1, 3, 6, 12)
+# First and last days: a business year, a Christmas season, a single day.
+PERIODS = (("2015-07-01", "2016-06-30"), ("2016-11-15", "2016-12-24"), ("2016-02-29", "2016-02-29"))
 
 
 def sql_list(values) -> str:

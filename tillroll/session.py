@@ -71,3 +71,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tillroll-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder that later applications find again, for tables that grow from run to run.
+
+    It lies in the folder that the setting ``spark.tillroll.store.dir`` names, by default
+    the one in ``spark.checkpoint.dir``.
+    """
+    named = spark.conf.get("spark.tillroll.store.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = named or checkpoint_root(spark).rsplit("/", 1)[0]  # Spark adds a folder of its own for each application
+    return f"{root.rstrip('/')}/tillroll-{name}"

@@ -28,9 +28,9 @@ def _log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def folders(spark: SparkSession, path: str) -> dict[str, str]:
-    """The folder that holds the current version of each part."""
+    """The folder that holds the current version of each part that has not been dropped."""
     latest = _log(spark, path).groupBy("part").agg(F.max_by("folder", "number").alias("folder"))
-    return {r.part: r.folder for r in latest.collect()}
+    return {r.part: r.folder for r in latest.collect() if r.folder is not None}
 
 
 def new_folder(path: str) -> str:
@@ -38,8 +38,8 @@ def new_folder(path: str) -> str:
     return f"{path}/rows/version={uuid.uuid4().hex}"
 
 
-def record(spark: SparkSession, path: str, written: dict[str, str]) -> None:
-    """Make the written folders the current versions of their parts."""
+def record(spark: SparkSession, path: str, written: dict[str, str | None]) -> None:
+    """Make the written folders the current versions of their parts; None drops a part."""
     number = (_log(spark, path).agg(F.max("number")).first()[0] or 0) + 1
     rows = [(part, folder, number) for part, folder in written.items()]
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/log")
