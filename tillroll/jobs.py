@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll import request as R
 from tillroll.functions.predicates import known, merchant_filter
 from tillroll.operators import completion, relational, upsert
-from tillroll.plans import approx, cleaning, customer_days, dashboard, kpi, loyalty, partners, recurrence, report_pack, restatement, sector
+from tillroll.plans import approx, cleaning, customer_days, dashboard, journeys, kpi, loyalty, partners, recurrence, report_pack, restatement, sector
 from tillroll.plans import lines as relational_lines
 from tillroll.plans import merchants as merchants_plan
 from tillroll.plans import segments as segments_plan
@@ -603,6 +603,28 @@ def customers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_days.customers_in_periods(customer_days.read_customer_days(spark, path), R.PERIODS, ["category", "age_band"])
 
 
+# --- customers' histories ---------------------------------------------------------------------
+
+def customer_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with its customer's segments as known at that time."""
+    return journeys.customer_profile_as_of(_purchases(spark, data_dir))
+
+
+def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refund with the purchase it most likely takes back."""
+    return journeys.refund_matches(_purchases(spark, data_dir))
+
+
+def shopping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's purchases joined into shopping trips."""
+    return journeys.shopping_trips(_purchases(spark, data_dir))
+
+
+def merchant_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants scored by the customers that come to them from other merchants."""
+    return journeys.merchant_flow_rank(_purchases(spark, data_dir))
+
+
 # --- exports and loads (write under the shared checkpoint folder) -----------------------------
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
