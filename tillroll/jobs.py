@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tillroll import request as R
 from tillroll.functions.predicates import known, merchant_filter
 from tillroll.operators import completion, relational, upsert
-from tillroll.plans import approx, cleaning, customer_days, dashboard, journeys, kpi, loyalty, partners, recurrence, report_pack, restatement, sector
+from tillroll.plans import (approx, breaks, bundles, cleaning, customer_days, dashboard, journeys, kpi, loyalty, partners, recurrence,
+                            report_pack, restatement, scores, sector)
 from tillroll.plans import lines as relational_lines
 from tillroll.plans import merchants as merchants_plan
 from tillroll.plans import segments as segments_plan
@@ -625,6 +626,33 @@ def merchant_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.merchant_flow_rank(_purchases(spark, data_dir))
 
 
+# --- patterns, scores and forecasts --------------------------------------------------------
+
+def merchant_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All groups of merchants that at least 1% of the customers have in common."""
+    return bundles.merchant_bundles(_purchases(spark, data_dir))
+
+
+def merchant_sales_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which merchants' daily transactions changed lastingly."""
+    return breaks.merchant_sales_breaks(_purchases(spark, data_dir))
+
+
+def merchant_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected transactions of every merchant for a past year and the coming month."""
+    return scores.merchant_sales_forecast(_purchases(spark, data_dir))
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers rated by how recently, how often and for how much they buy."""
+    return scores.customer_value_scores(_purchases(spark, data_dir))
+
+
+def implausible_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions more than 100 times above what their merchant usually takes."""
+    return scores.implausible_amounts(_purchases(spark, data_dir))
+
+
 # --- exports and loads (write under the shared checkpoint folder) -----------------------------
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
