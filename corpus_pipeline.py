@@ -37,8 +37,8 @@ def mask_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Draw the sources by weight; a document may come in parts, repeatedly or not at all."""
-    return _measured(mixing.mixed(documents))
+    """Draw the sources by weight; a document may come repeatedly or not at all, but always whole."""
+    return mixing.mixed(documents, whole=True)
 
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

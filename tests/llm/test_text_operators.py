@@ -165,3 +165,22 @@ def test_page_texts(spark):
     whole = "\n\n".join(re.findall(r"<div>(.*?)</div>", menu)) + "\n\nCopied"
     assert got == {1: "A & B\n\nOne two three\n\nCafé", 2: "A & B\n\nOne two three\n\nCafé", 3: "Only here", 4: "Something else",
                    5: whole, 6: whole, 7: "", 8: "", 9: "Text"}
+
+
+def test_mix_of_whole_documents(spark):
+    sizes = {"a": 40, "b": 400, "c": 90}
+    rows = [(i * 3 + k, f"{s}{i} " * (n + i % 7), s) for k, (s, n) in enumerate(sizes.items()) for i in range(300)]
+    rows += [(5000, None, "a"), (5001, " ", "b"), (None, "c0 " * 20_000, "c")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixed(frame, whole=True)
+    texts = Counter(tuple(r) for r in got.collect())
+    assert set(texts) <= set(rows) and max(texts.values()) <= mixing.MAX_REPEATS
+    held, words = Counter(), Counter()
+    for _, text, source in rows:
+        held[source] += len((text or "").split())
+    for (_, text, source), n in texts.items():
+        words[source] += n * len(text.split())
+    targets = {r.source_size: r.target for r in mixing.mix_report(frame).collect()}
+    for source, longest in {"a": 60, "b": 500, "c": 20_000}.items():
+        assert abs(words[source] - targets[held[source]]) < 0.1 * targets[held[source]] + longest
+    assert Counter(tuple(r) for r in mixing.mixed(frame.repartition(5), whole=True).collect()) == texts

@@ -21,6 +21,8 @@ BLOCK_WORDS = 64
 MAX_REPEATS = 3
 BUCKETS = 1024
 SHARDS = 24
+# Slots of a shard that one task writes when documents stay whole.
+FILE_SLOTS = 16_384
 
 
 def targets(sizes: DataFrame) -> DataFrame:
@@ -48,13 +50,14 @@ def targets(sizes: DataFrame) -> DataFrame:
                     F.least("cap", F.max("share").over(everything) * F.col("weight")).alias("target"))
 
 
-def _drawn(documents: DataFrame, seed: int, numbered: bool = False) -> tuple[DataFrame, str]:
+def _drawn(documents: DataFrame, seed: int, numbered: bool = False, whole: bool = False) -> tuple[DataFrame, str]:
     """The documents with a struct column ``m``: ``source_size``, ``target``, and
     ``parts``, the document's share of each block as ``(from, to, draws)`` in words.
 
     If ``numbered``, a part also has ``at``, its place in the block, and ``first``, the
     number of the block's first draw among the ``all_slots`` draws of all sources; each
-    further draw of the block comes ``blocks`` later."""
+    further draw of the block comes ``blocks`` later.  If ``whole``, a document belongs to
+    the block where it starts, with all its words."""
     names = [free_name(documents, n) for n in ("bucket", "before", "offset", "plan", "m")]
     bucket, before, offset, plan, m = names
     # Text takes no part in the order of a source's words, so equal sizes and ids may swap.
@@ -84,12 +87,14 @@ def _drawn(documents: DataFrame, seed: int, numbered: bool = False) -> tuple[Dat
         def fields(turn: Column) -> Column:
             chosen = turn < F.pmod(p["slots"], p["blocks"])
             numbers = [(first - block * BLOCK_WORDS).alias("at"), (p["earlier_slots"] + turn).alias("first")] if numbered else []
-            return F.struct((first - start).alias("from"), (F.least((block + 1) * BLOCK_WORDS, end) - start).alias("to"),
+            last = end if whole else F.least((block + 1) * BLOCK_WORDS, end)
+            return F.struct((first - start).alias("from"), (last - start).alias("to"),
                             (F.floor(p["slots"] / p["blocks"]) + chosen.cast("int")).cast("int").alias("draws"), *numbers)
 
         return let(permuted(block, p["blocks"], F.xxhash64(F.lit(seed), p["source"])), fields)
 
-    touched = F.sequence(F.floor(start / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))
+    own = F.floor(start / BLOCK_WORDS)
+    touched = F.array(own) if whole else F.sequence(own, F.floor((end - 1) / BLOCK_WORDS))
     parts = F.when(F.col("size") > 0, F.transform(touched, part))
     kept = ["source_size", "target", *["blocks", "all_slots"] * numbered]
     return placed.withColumn(m, F.struct(*[p[c].alias(c) for c in kept], parts.alias("parts"))).drop(
@@ -110,20 +115,25 @@ def mix_report(documents: DataFrame, seed: int = 10) -> DataFrame:
                         F.coalesce(taken, F.lit(0)).cast("bigint").alias("taken"))
 
 
-def mixed(documents: DataFrame, seed: int = 10, shards: int = SHARDS) -> DataFrame:
+def mixed(documents: DataFrame, seed: int = 10, shards: int = SHARDS, whole: bool = False) -> DataFrame:
     """The mix itself, with the columns of ``documents``: one partition for every
     output shard, in the order of its slots.
 
     A slot holds one drawn block, as one row for each document with words in it.  So
     a document may come in parts, more than once, or not at all.  A document that
     lies in one block keeps its text as it is.
+
+    If ``whole``, no document is cut: a block stands for the documents that start in it.
+    Sources then meet their targets up to the chance which of their documents are drawn.
+    A shard is split into runs of FILE_SLOTS slots, so that the number of tasks follows
+    the size of the mix.
     """
     checkpoint_root(documents.sparkSession)
     own, shard, slot, at = (free_name(documents, n) for n in ("own", "shard", "slot", "at"))
     rest = [c for c in documents.columns if c.lower() != "text"]
     rows = documents.select(F.struct(*rest).alias(own), "text", "doc_id", "source",
                             F.size(words(text_of("text"))).cast("bigint").alias("size"))
-    drawn, m = _drawn(rows, seed, numbered=True)
+    drawn, m = _drawn(rows, seed, numbered=True, whole=whole)
     units = F.regexp_extract_all("text", F.lit(r"[ \t-\r]*[^ \t-\r]+"), 0)
 
     def cut(u: Column, p: Column) -> Column:
@@ -135,9 +145,14 @@ def mixed(documents: DataFrame, seed: int = 10, shards: int = SHARDS) -> DataFra
             permuted(p["first"] + i * F.col(m)["blocks"], F.col(m)["all_slots"], seed).alias("place"), p["at"].alias("at"), text.alias("text")))
 
     taken = F.filter(F.col(m)["parts"], lambda p: p["draws"] > 0)
-    pieces = let(units, lambda u: F.flatten(F.transform(taken, lambda p: let(cut(u, p), lambda text: draws(p, text)))))
+    if whole:
+        pieces = F.flatten(F.transform(taken, lambda p: draws(p, F.col("text"))))
+    else:
+        pieces = let(units, lambda u: F.flatten(F.transform(taken, lambda p: let(cut(u, p), lambda text: draws(p, text)))))
     dealt = drawn.select(own, F.explode(pieces).alias("piece")).select(
         *[F.col("piece.text").alias(c) if c.lower() == "text" else F.col(own)[c].alias(c) for c in documents.columns],
         F.pmod("piece.place", F.lit(shards)).cast("int").alias(shard), F.floor(F.col("piece.place") / shards).alias(slot),
         F.col("piece.at").alias(at))
+    if whole:
+        return dealt.repartition(shard, F.floor(F.col(slot) / FILE_SLOTS)).sortWithinPartitions(shard, slot, at).drop(shard, slot, at)
     return dealt.repartitionById(shards, shard).sortWithinPartitions(slot, at).drop(shard, slot, at)

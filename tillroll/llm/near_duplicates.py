@@ -82,7 +82,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     texts = documents.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
     prints, groups = _grouped(texts, ["id"], F.col("id"), shingle_words, bits)
-    return prints.join(groups, "fingerprint").select(
+    # Stored, the groups are a plain side of the join, and Spark can split a fingerprint that
+    # very many texts share over several tasks.
+    return prints.join(groups.checkpoint(), "fingerprint").select(
         F.col("id").alias(id_column), hex_digits(F.col("fingerprint")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
