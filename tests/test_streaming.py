@@ -5,11 +5,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
+from tillroll.plans.journeys import refund_matches
 from tillroll.plans.kpi import kpi_report
 from tillroll.session import new_work_dir
 from tillroll.sources.tables import read_table
 from tillroll.sources.tsv import scan_tsv
-from tillroll.streaming import merchant_kpis, tsv_ingest
+from tillroll.streaming import merchant_kpis, refunds, tsv_ingest
 
 
 def _deliver(df, order_col, landing, parts, first=0):
@@ -93,3 +94,39 @@ def test_tsv_ingest_restart_writes_each_line_once(spark, small_dir):
     assert_same_rows(got.select(*scan.good.columns).collect(), scan.good.collect())
     assert_same_rows(tsv_ingest.quarantined(spark, paths).select("line_id", "reason").collect(),
                      scan.bad.select("line_id", "reason").collect())
+
+
+def test_refunds_match_after_a_restart_late_purchases_and_a_replay(spark, small_dir):
+    tx = read_table(spark, small_dir, "purchases")
+    root = new_work_dir(spark, "test-refunds")
+    tables = refunds.RefundTables.under(f"{root}/tables")
+
+    def run():
+        stream = spark.readStream.schema(tx.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing/part-*")
+        refunds.start(stream, tables, f"{root}/_checkpoint").awaitTermination()
+
+    # The refunds come first, their purchases after them.
+    _deliver(tx.where("amount < 0"), "txn_id", f"{root}/landing", 1)
+    run()
+    assert refunds.matches(spark, tables).where("purchase_id IS NOT NULL").count() == 0
+    _deliver(tx.where("amount >= 0 OR amount IS NULL"), "loaded_at", f"{root}/landing", 2, first=1)
+    run()
+    expected = refund_matches(tx).collect()
+    assert any(r.purchase_id for r in expected)
+    assert_same_rows(refunds.matches(spark, tables).collect(), expected)
+    refunds.apply_batch(spark.read.schema(tx.schema).parquet(f"{root}/landing/part-0002"), 2, tables)  # again after a failure
+    assert_same_rows(refunds.matches(spark, tables).collect(), expected)
+
+
+def test_later_purchases_leave_old_matches(spark):
+    tables = refunds.RefundTables.under(new_work_dir(spark, "test-refunds"))
+    # Made-up rows of one customer: a purchase, its refund on day 100, purchases more than a year after the first.
+    days = [[(1, 0, 50), (2, 100, -50)], [(3, 400, 70), (4, 30, 10)], [(5, 90, 60)]]
+    found = []
+    for number, rows in enumerate(days):
+        batch = spark.createDataFrame(rows, "txn_id long, d int, a int").selectExpr(
+            "txn_id", "'m' AS merchant_id", "'c' AS customer_id", "CAST(a AS DECIMAL(18,2)) AS amount",
+            "date_add(DATE'2015-01-01', d) AS txn_date", "'120000' AS txn_time")
+        refunds.apply_batch(batch, number, tables)
+        found += [(r.refund_id, r.purchase_id) for r in refunds.matches(spark, tables).collect()]
+    assert found == [(2, 1), (2, 1), (2, 5)]

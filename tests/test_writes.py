@@ -152,3 +152,21 @@ def test_line_load_quarantines_junk(spark):
     assert bad == {2: "bad_month", 3: "short_line"}
     report = {r["file_name"]: (r["good_lines"], r["bad_lines"]) for r in tsv_load.file_report(spark, tables).collect()}
     assert report == {"f_a.tsv": (1, 1), "f_b.tsv": (0, 1)}
+
+
+def test_a_large_month_is_written_by_many_tasks(spark, small_dir):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "8k")
+    try:
+        tx = read_table(spark, small_dir, "purchases").where("month = '201612'")
+        path = new_work_dir(spark, "test-clean")
+        many = tx.crossJoin(spark.range(30)).withColumn("txn_id", F.col("txn_id") * 100 + F.col("id")).drop("id")
+        cleaning.store_clean(many.repartition(8), path)
+        assert len(cleaning.read_clean(spark, path).inputFiles()) > 16
+        lines = read_table(spark, small_dir, "purchase_tsv").where("file_name = 'purchases_201612.tsv'")
+        tables = tsv_load.LoadTables.under(new_work_dir(spark, "test-load"))
+        tsv_load.load_lines(lines.crossJoin(spark.range(30)).drop("id").repartition(8), tables)
+        assert len(tsv_load.typed_table(spark, tables).where("month = '201612'").inputFiles()) > 16
+    finally:
+        spark.conf.set(setting, before)

@@ -10,8 +10,6 @@ from tillroll.sinks import versions
 
 # Columns that spell a missing value as text.
 MARKED = ("tax_id", "customer_id", *TRANSACTION_COLUMNS[TRANSACTION_COLUMNS.index("category"):TRANSACTION_COLUMNS.index("loaded_at")])
-# A busy month is written by up to so many tasks.
-SPREAD = 16
 
 
 def clean_transactions(tx: DataFrame) -> DataFrame:
@@ -24,10 +22,10 @@ def clean_transactions(tx: DataFrame) -> DataFrame:
 
 
 def store_clean(tx: DataFrame, path: str) -> None:
-    """Write the cleaned table at ``path`` in month folders, in place of what it held."""
+    """Write the cleaned table at ``path`` in month folders, in place of what it held.  A
+    month is written by as many tasks as its size needs."""
     folder = versions.new_folder(path)
-    (clean_transactions(tx).repartition("month", F.pmod(F.xxhash64("txn_id"), F.lit(SPREAD)))
-     .write.partitionBy("month").parquet(folder))
+    clean_transactions(tx).hint("rebalance", "month").write.partitionBy("month").parquet(folder)
     versions.record(tx.sparkSession, path, {"all": folder})
 
 

@@ -33,8 +33,6 @@ STORED_SCHEMA = T.StructType(
 COMMITTED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("load_id", T.StringType()),
     T.StructField("attempt", T.StringType()), T.StructField("committed_at", T.TimestampType())])
-# A busy month is written by up to so many tasks.
-SPREAD = 16
 
 
 @dataclass(frozen=True)
@@ -95,8 +93,8 @@ def load_lines(lines: DataFrame, tables: LoadTables, load_id: str | None = None,
         # a bad line's month field can be any text; only a six-digit month names a folder
         F.when(F.col("month").rlike(MONTH_PATTERN), F.col("month")).alias("month"),
     )
-    (out.repartition("status", "month", F.pmod(F.xxhash64("line_id", "merchant_id", "customer_id", "amount"), F.lit(SPREAD)))
-     .write.mode("append").partitionBy("attempt", "status", "month").parquet(tables.lines))
+    # A month is written by as many tasks as its size needs.
+    (out.hint("rebalance", "status", "month").write.mode("append").partitionBy("attempt", "status", "month").parquet(tables.lines))
     finished = files.select("file_name").distinct()
     (finished.select("file_name", F.lit(load_id).alias("load_id"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at"))
      .write.mode("append").parquet(tables.committed))
