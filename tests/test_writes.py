@@ -155,18 +155,21 @@ def test_line_load_quarantines_junk(spark):
 
 
 def test_a_large_month_is_written_by_many_tasks(spark, small_dir):
-    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "8k")
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.shuffle.partitions": "40"}
+    before = {s: spark.conf.get(s) for s in settings}
+    for s, value in settings.items():
+        spark.conf.set(s, value)
     try:
-        tx = read_table(spark, small_dir, "purchases").where("month = '201612'")
+        copies = lambda c, n=40: F.explode(F.sequence(F.lit(1), F.when(c, n).otherwise(1)))
+        tx = read_table(spark, small_dir, "purchases").withColumn("copy", copies(F.col("month") == "201612"))
         path = new_work_dir(spark, "test-clean")
-        many = tx.crossJoin(spark.range(30)).withColumn("txn_id", F.col("txn_id") * 100 + F.col("id")).drop("id")
-        cleaning.store_clean(many.repartition(8), path)
-        assert len(cleaning.read_clean(spark, path).inputFiles()) > 16
-        lines = read_table(spark, small_dir, "purchase_tsv").where("file_name = 'purchases_201612.tsv'")
+        cleaning.store_clean(tx.withColumn("txn_id", F.col("txn_id") * 100 + F.col("copy")).drop("copy").repartition(40), path)
+        assert len(cleaning.read_clean(spark, path).where("month = '201612'").inputFiles()) > 16
+        lines = read_table(spark, small_dir, "purchase_tsv").withColumn("copy", copies(F.col("file_name") == "purchases_201612.tsv", 300))
         tables = tsv_load.LoadTables.under(new_work_dir(spark, "test-load"))
-        tsv_load.load_lines(lines.crossJoin(spark.range(30)).drop("id").repartition(8), tables)
-        assert len(tsv_load.typed_table(spark, tables).where("month = '201612'").inputFiles()) > 16
+        tsv_load.load_lines(lines.drop("copy").repartition(40), tables)
+        folder = f"{tables.lines}/*/status=good/month=201612"
+        assert len(spark.read.parquet(folder).inputFiles()) > 16
     finally:
-        spark.conf.set(setting, before)
+        for s, value in before.items():
+            spark.conf.set(s, value)
