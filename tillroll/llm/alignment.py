@@ -17,6 +17,7 @@ import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -49,29 +50,30 @@ def shared_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int,
     Takes the byte offsets at which tokens end, in rising order; both lists end alike.
     Returns ``(from_a, to_a, from_b, to_b)`` for every group, in order.
     """
-    def match(i: int, low: int, high: int) -> int | None:
-        j = bisect_left(ends_b, ends_a[i], low, high)
-        return j if j < high and ends_b[j] == ends_a[i] else None
-
     groups, todo = [], [(0, len(ends_a), 0, len(ends_b))] if ends_a else []
     while todo:
-        a, a_end, b, b_end = todo.pop()
+        part = a, a_end, b, b_end = todo.pop()
         if a_end - a == 1 or b_end - b == 1:  # one token covers it all
-            groups.append((a, a_end, b, b_end))
+            groups.append(part)
             continue
         # The shared ends next to the middle, before and after it, enclose one group.
-        left, right = (a + a_end) // 2 - 1, (a + a_end) // 2
-        while left >= a and (cut := match(left, b, b_end)) is None:
+        middle = (a + a_end) // 2
+        left, start = middle - 1, b
+        while left >= a:
+            at = bisect_left(ends_b, ends_a[left], b, b_end)
+            if ends_b[at] == ends_a[left]:
+                start = at + 1
+                todo.append((a, left + 1, b, start))
+                break
             left -= 1
-        start = b if left < a else cut + 1
-        while (cut := match(right, start, b_end)) is None:
+        right = middle
+        while ends_b[at := bisect_left(ends_b, ends_a[right], start, b_end)] != ends_a[right]:
             right += 1
-        groups.append((left + 1, right + 1, start, cut + 1))
-        if left >= a:
-            todo.append((a, left + 1, b, start))
+        groups.append((left + 1, right + 1, start, at + 1))
         if right + 1 < a_end:
-            todo.append((right + 1, a_end, cut + 1, b_end))
-    return sorted(groups)
+            todo.append((right + 1, a_end, at + 1, b_end))
+    groups.sort()
+    return groups
 
 
 def overlapping(ends_a: list[int], ends_b: list[int], group: tuple[int, int, int, int]) -> list[tuple[int, int]]:
@@ -122,11 +124,16 @@ class TokenAligner:
             return None
         ends_a, ends_b = list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b)))
         groups = shared_groups(ends_a, ends_b)
-        pairs = [p for g in groups for p in ([(g[0], g[2])] if g[1] - g[0] == g[3] - g[2] == 1 else overlapping(ends_a, ends_b, g))]
-        links = array("q", [a[i] << SHIFT | b[j] for i, j in pairs])
-        names_a, names_b = [self.digits[i] for i in a], [self.digits[i] for i in b]
-        named = ";".join([",".join(names_a[i:k]) + "|" + ",".join(names_b[j:m]) for i, k, j, m in groups])
-        return len(a), len(b), len(groups), len(links), named, links.tobytes()
+        digits, links, named = self.digits, array("q"), []
+        for group in groups:
+            i, i_end, j, j_end = group
+            if i_end - i == 1 == j_end - j:  # most groups
+                links.append(a[i] << SHIFT | b[j])
+                named.append(f"{digits[a[i]]}|{digits[b[j]]}")
+            else:
+                links.extend([a[k] << SHIFT | b[m] for k, m in overlapping(ends_a, ends_b, group)])
+                named.append(",".join([digits[k] for k in a[i:i_end]]) + "|" + ",".join([digits[k] for k in b[j:j_end]]))
+        return len(a), len(b), len(groups), len(links), ";".join(named), links.tobytes()
 
     def parts(self, text: str) -> list[str]:
         if not self.by_word:
@@ -148,9 +155,15 @@ class TokenAligner:
                 "groups_sha256": hashlib.sha256(";".join(named).encode()).hexdigest(), "links": (pairs, times)}
 
 
+@lru_cache(maxsize=1)
+def _worker_aligner(byte_file: str, piece_file: str) -> TokenAligner:
+    """The aligner of this Python worker, which keeps the words it knows from task to task."""
+    return TokenAligner(byte_file, piece_file)
+
+
 def _aligned_batches(byte_file: str, piece_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = TokenAligner(byte_file, piece_file)
+        align = _worker_aligner(byte_file, piece_file)
         for batch in batches:
             rows = [align(t) for t in batch.column(2).to_pylist()]
             sizes = [len(r["links"][0]) if r["links"] else 0 for r in rows]
