@@ -1,6 +1,8 @@
 """Incremental jobs: a restart part-way through and a replayed micro-batch
 must give the same tables as a one-shot batch computation."""
 
+from pathlib import Path
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ def test_merchant_kpis_restart_matches_batch(spark, small_dir):
 
     def run():
         stream = spark.readStream.schema(tx.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing/part-*")
-        merchant_kpis.start(stream, tables, f"{root}/_checkpoint").awaitTermination()
+        for query in merchant_kpis.start(stream, tables, f"{root}/_checkpoint"):
+            query.awaitTermination()
 
     _deliver(early, "loaded_at", f"{root}/landing", 2)
     run()
@@ -40,36 +43,23 @@ def test_merchant_kpis_restart_matches_batch(spark, small_dir):
     assert_same_rows(merchant_kpis.results(spark, tables).collect(), expected.collect())
 
 
-def test_replayed_batch_is_not_double_counted(spark, small_dir):
-    tx = read_table(spark, small_dir, "purchases")
-    tables = merchant_kpis.KpiTables.under(new_work_dir(spark, "test-replay"))
-    first, second = tx.randomSplit([0.5, 0.5], seed=3)
-    merchant_kpis.apply_batch(first, 0, tables)
-    merchant_kpis.apply_batch(second, 1, tables)
-    merchant_kpis.apply_batch(second, 1, tables)  # the same batch again after a failure
-    expected = kpi_report(tx, ["merchant_id", "month"]).select(*merchant_kpis.RESULT_COLUMNS)
-    assert_same_rows(merchant_kpis.results(spark, tables).collect(), expected.collect())
-
-
-def test_batches_read_few_runs():
-    assert merchant_kpis.runs_before(0) == []
-    for batch in range(1, 700):
-        runs = merchant_kpis.runs_before(batch)
-        assert [b for start, size in runs for b in range(start, start + size)] == list(range(batch))
-        assert len(runs) <= 7 * 4
-
-
-def test_merged_runs_and_replays_match_batch(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(merchant_kpis, "MERGE", 2)
+def test_replayed_batches_are_not_double_counted(spark, small_dir):
+    """The last batch's commit is lost, so that Spark runs it again from its state."""
     tx = read_table(spark, small_dir, "purchases")
-    tables = merchant_kpis.KpiTables.under(new_work_dir(spark, "test-merge"))
-    parts = [tx.where(F.pmod("txn_id", F.lit(4)) == i) for i in range(4)]
-    for batch, rows in enumerate([parts[0], parts[1], tx.limit(0), parts[2], parts[3]]):
-        merchant_kpis.apply_batch(rows, batch, tables)
-        if batch in (2, 4):  # the batches that merge runs first, again after a failure
-            merchant_kpis.apply_batch(rows, batch, tables)
-    expected = kpi_report(tx, ["merchant_id", "month"]).select(*merchant_kpis.RESULT_COLUMNS)
-    assert_same_rows(merchant_kpis.results(spark, tables).collect(), expected.collect())
+    root = new_work_dir(spark, "test-replay")
+    tables = merchant_kpis.KpiTables.under(f"{root}/tables")
+    _deliver(tx, "loaded_at", f"{root}/landing", 4)
+    expected = kpi_report(tx, ["merchant_id", "month"]).select(*merchant_kpis.RESULT_COLUMNS).collect()
+    for _ in range(2):
+        stream = spark.readStream.schema(tx.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing/part-*")
+        for query in merchant_kpis.start(stream, tables, f"{root}/_checkpoint"):
+            query.awaitTermination()
+        assert_same_rows(merchant_kpis.results(spark, tables).collect(), expected)
+        for name in ("totals", "customers"):
+            commits = Path(f"{root}/_checkpoint/{name}/commits".removeprefix("file:"))
+            last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+            last.unlink()
+            (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
 def test_tsv_ingest_restart_writes_each_line_once(spark, small_dir):

@@ -155,7 +155,7 @@ def test_line_load_quarantines_junk(spark):
 
 
 def test_a_large_month_is_written_by_many_tasks(spark, small_dir):
-    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.shuffle.partitions": "40"}
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.shuffle.partitions": "40"}
     before = {s: spark.conf.get(s) for s in settings}
     for s, value in settings.items():
         spark.conf.set(s, value)

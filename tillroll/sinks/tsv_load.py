@@ -17,9 +17,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.schema import TYPED_TSV_SCHEMA
+from tillroll.sources.tables import read_or_empty
 from tillroll.sources.tsv import MONTH_PATTERN, classify_lines, delivered_lines
 
 TYPED_TABLE_SCHEMA = T.StructType(TYPED_TSV_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
@@ -48,15 +48,6 @@ class LoadTables:
         return cls(f"{root}/lines", f"{root}/committed")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:  # a table that was never written reads as empty
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def load_folder(spark: SparkSession, folder: str, tables: LoadTables, load_id: str | None = None) -> None:
     """Load all text files in ``folder`` as :func:`load_lines` does; a file that is
     delivered again empty loses its rows."""
@@ -77,7 +68,7 @@ def load_lines(lines: DataFrame, tables: LoadTables, load_id: str | None = None,
     attempt = uuid.uuid4().hex
     files = lines if files is None else files
     if load_id is not None:
-        done = _read_or_empty(spark, tables.committed, COMMITTED_SCHEMA).where(F.col("load_id") == load_id)
+        done = read_or_empty(spark, tables.committed, COMMITTED_SCHEMA).where(F.col("load_id") == load_id)
         lines, files = (rows.join(done.select("file_name").distinct(), "file_name", "left_anti") for rows in (lines, files))
     classified = classify_lines(lines, keep=("line_id", "file_name"))
     typed_cols = [f.name for f in TYPED_TSV_SCHEMA.fields if f.name not in ("line_id", "month")]
@@ -102,9 +93,9 @@ def load_lines(lines: DataFrame, tables: LoadTables, load_id: str | None = None,
 
 def _current(spark: SparkSession, tables: LoadTables, status: str) -> DataFrame:
     """Rows of each file's latest recorded attempt."""
-    latest = (_read_or_empty(spark, tables.committed, COMMITTED_SCHEMA)
+    latest = (read_or_empty(spark, tables.committed, COMMITTED_SCHEMA)
               .groupBy("file_name").agg(F.max_by("attempt", "committed_at").alias("attempt")))
-    stored = _read_or_empty(spark, tables.lines, STORED_SCHEMA).where(F.col("status") == status)
+    stored = read_or_empty(spark, tables.lines, STORED_SCHEMA).where(F.col("status") == status)
     return stored.join(latest, ["file_name", "attempt"], "left_semi")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tillroll.schema import TRANSACTION_SCHEMA
 
@@ -35,3 +36,12 @@ def register_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
     """Expose each table to SQL and ``spark.table`` under its own name."""
     for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:  # a table that was never written reads as empty
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise

@@ -1,28 +1,17 @@
 """Per-merchant monthly KPIs maintained from a stream of transactions.
 
-Transactions arrive in load order; a row may arrive months after its
-transaction date and still updates its own month (there is no watermark).
-The exact distinct-customer count is not something a streaming aggregation
-can keep, so each micro-batch is folded into three tables under a root
-folder:
-
-``seen``     one row per (merchant, month, customer): the customers already
-             counted;
-``deltas``   per (merchant, month): added rows, amount sum, amounts,
-             categorised rows and *new* customers;
-``results``  the six measures per (merchant, month), partitioned by month and
-             rewritten only for the months the batch touched.
-
-``seen`` and ``deltas`` are kept in runs.  Each batch writes its own; whenever
-``MERGE`` runs of one size are complete they are merged into the next size, so a batch
-reads a few runs however many came before it.  Merged runs stay on disk until an
-operator clears them.
-
-A customer is new in a batch when no earlier batch saw it for that merchant and
-month; only the batch's months of ``seen`` are read.  A batch and the merge before it
-write only their own runs and read only earlier ones, so a micro-batch replayed
-after a failure produces the same files again: restarting from the checkpoint neither
-loses nor double counts rows.
+Transactions arrive in load order; a row may arrive months after its transaction date
+and still updates its own month (there is no watermark).  Two queries read the stream,
+and Spark keeps what they need to know in its streaming state:
+
+``totals``     rows, amounts and categorised rows per merchant and month, written anew
+               for the months a micro-batch touched;
+``customers``  how many customers a micro-batch saw first, per merchant and month.
+
+A micro-batch writes one folder in each table and reads none.  One that is repeated after
+a failure replaces its folder, so a restart from the checkpoint neither loses nor double
+counts rows.  The state holds one entry per merchant, month and customer: for more than
+fits in memory, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB store.
 """
 
 from __future__ import annotations
@@ -31,158 +20,64 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.sources.tables import read_or_empty
+
 KEYS = ("merchant_id", "month")
-# So many runs of one size become one of the next.
-MERGE = 8
-# A busy month of a merged run is written by up to so many tasks.
-SPREAD = 16
-
-SEEN_SCHEMA = T.StructType([
-    T.StructField("merchant_id", T.StringType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("month", T.StringType()),
-])
-DELTA_SCHEMA = T.StructType([
-    T.StructField("merchant_id", T.StringType()), T.StructField("rows", T.LongType()),
-    T.StructField("amount_sum", T.DecimalType(28, 2)), T.StructField("amounts", T.LongType()),
-    T.StructField("categorised", T.LongType()), T.StructField("new_customers", T.LongType()),
-    T.StructField("month", T.StringType()),
-])
-RESULT_SCHEMA = T.StructType([
-    T.StructField("merchant_id", T.StringType()), T.StructField("customers", T.LongType()),
-    T.StructField("transactions", T.LongType()), T.StructField("avg_amount", T.DoubleType()),
-    T.StructField("total_amount", T.DoubleType()), T.StructField("amount_per_customer", T.DoubleType()),
-    T.StructField("transactions_per_customer", T.DoubleType()), T.StructField("month", T.StringType()),
-])
+TOTALS = ("merchant_id string, month string, transactions bigint, amount_sum decimal(28,2), amounts bigint, "
+          "categorised bigint, batch bigint")
+CUSTOMERS = "merchant_id string, month string, customers bigint, batch bigint"
 RESULT_COLUMNS = ("merchant_id", "month", "customers", "transactions", "avg_amount", "total_amount",
                   "amount_per_customer", "transactions_per_customer")
 
 
 @dataclass(frozen=True)
 class KpiTables:
-    seen: str
-    deltas: str
-    results: str
+    totals: str
+    customers: str
 
     @classmethod
     def under(cls, root: str) -> "KpiTables":
-        root = root.rstrip("/")
-        return cls(f"{root}/seen", f"{root}/deltas", f"{root}/results")
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def runs_before(batch_id: int) -> list[tuple[int, int]]:
-    """First batch and length of the runs that cover all batches before this one."""
-    size, start, runs = 1, 0, []
-    while size * MERGE <= batch_id:
-        size *= MERGE
-    while start < batch_id:
-        if start + size <= batch_id:
-            runs.append((start, size))
-            start += size
-        else:
-            size //= MERGE
-    return runs
-
-
-def _run_path(root: str, start: int, size: int) -> str:
-    return f"{root}/run=from{start}size{size}"
-
-
-def _read_runs(spark: SparkSession, root: str, schema: T.StructType, runs: list[tuple[int, int]]) -> DataFrame:
-    if not runs:
-        return spark.createDataFrame([], schema)
-    paths = [_run_path(root, *run) for run in runs]
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
-
-
-def _write_run(df: DataFrame, root: str, start: int, size: int = 1) -> None:
-    """Write a run, in place of what an earlier attempt at the same run left."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("month").parquet(_run_path(root, start, size)))
-
-
-def _merge_runs(spark: SparkSession, tables: KpiTables, batch_id: int) -> None:
-    """Merge the runs that the batch before this one completed."""
-    size = MERGE
-    while batch_id and batch_id % size == 0:
-        start, part = batch_id - size, size // MERGE
-        parts = [(s, part) for s in range(start, batch_id, part)]
-        seen = _read_runs(spark, tables.seen, SEEN_SCHEMA, parts)
-        _write_run(seen.repartition("month", F.pmod(F.xxhash64("customer_id"), F.lit(SPREAD))), tables.seen, start, size)
-        added = [F.sum(c).cast(DELTA_SCHEMA[c].dataType).alias(c) for c in DELTA_SCHEMA.fieldNames() if c not in KEYS]
-        deltas = _read_runs(spark, tables.deltas, DELTA_SCHEMA, parts).groupBy(*KEYS).agg(*added)
-        _write_run(deltas.repartition("month"), tables.deltas, start, size)
-        size *= MERGE
-
-
-def apply_batch(batch: DataFrame, batch_id: int, tables: KpiTables) -> None:
-    """Fold one micro-batch of transactions into the KPI tables."""
-    spark = batch.sparkSession
-    _merge_runs(spark, tables, batch_id)
-    earlier_runs = runs_before(batch_id)
-    per_customer = batch.groupBy(*KEYS, "customer_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount_sum"),
-        F.count("amount").alias("amounts"), F.count("category").alias("categorised"))
-    per_customer = per_customer.persist()  # read three times below; recomputable from the batch
-    months = [r["month"] for r in per_customer.select("month").distinct().collect()]
-    customers = per_customer.where(F.col("customer_id").isNotNull()).select(*KEYS, "customer_id")
-    earlier = _read_runs(spark, tables.seen, SEEN_SCHEMA, earlier_runs).where(F.col("month").isin(months))
-    new = customers.join(earlier, [*KEYS, "customer_id"], "left_anti").select(*SEEN_SCHEMA.fieldNames())
-    _write_run(new, tables.seen, batch_id)
-    new_counts = (_read_runs(spark, tables.seen, SEEN_SCHEMA, [(batch_id, 1)])
-                  .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("new_customers")))
-    deltas = (per_customer.groupBy(*KEYS).agg(
-        F.sum("rows").alias("rows"), F.sum("amount_sum").cast("decimal(28,2)").alias("amount_sum"),
-        F.sum("amounts").alias("amounts"), F.sum("categorised").alias("categorised"))
-        .join(new_counts, list(KEYS), "left")
-        .select("merchant_id", "rows", "amount_sum", "amounts", "categorised",
-                F.coalesce("new_customers", F.lit(0)).cast("long").alias("new_customers"), "month"))
-    _write_run(deltas, tables.deltas, batch_id)
-    per_customer.unpersist()
-    if not months:
-        return
-    totals = (_read_runs(spark, tables.deltas, DELTA_SCHEMA, [*earlier_runs, (batch_id, 1)])
-              .where(F.col("month").isin(months)).groupBy(*KEYS).agg(
-                  F.sum("new_customers").alias("customers"), F.sum("rows").alias("transactions"),
-                  F.sum("amount_sum").cast("double").alias("total_amount"),
-                  F.sum("amounts").alias("amounts"), F.sum("categorised").alias("categorised")))
-    results = totals.select(
-        "merchant_id", "customers", "transactions",
-        F.try_divide(F.col("total_amount"), F.col("amounts")).alias("avg_amount"), "total_amount",
-        F.try_divide(F.col("total_amount"), F.col("customers")).alias("amount_per_customer"),
-        F.try_divide(F.col("categorised"), F.col("customers")).alias("transactions_per_customer"),
-        "month")
-    (results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(tables.results))
+        return cls(f"{root.rstrip('/')}/totals", f"{root.rstrip('/')}/customers")
+
+
+def write_totals(changed: DataFrame, batch_id: int, tables: KpiTables) -> None:
+    """Write the new totals of the merchants and months that a micro-batch touched."""
+    changed.write.mode("overwrite").parquet(f"{tables.totals}/batch={batch_id}")
+
+
+def write_new_customers(new: DataFrame, batch_id: int, tables: KpiTables) -> None:
+    """Count the customers that no earlier micro-batch saw at the merchant in the month."""
+    counts = new.groupBy(*KEYS).agg(F.count("*").alias("customers"))
+    counts.write.mode("overwrite").parquet(f"{tables.customers}/batch={batch_id}")
 
 
 def start(transactions: DataFrame, tables: KpiTables, checkpoint: str,
-          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+          available_now: bool = True, processing_time: str | None = None) -> list[StreamingQuery]:
     """Start maintaining the KPI tables from a streaming DataFrame of transactions.
 
     ``available_now`` processes what has arrived and stops (a scheduled
     incremental run); otherwise a ``processing_time`` trigger keeps it running.
     """
-    rows = transactions.select("merchant_id", "month", "customer_id", "amount", "category")
-    writer = (rows.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, tables))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time or "0 seconds"}
+    totals = transactions.groupBy(*KEYS).agg(
+        F.count("*").alias("transactions"), F.sum("amount").cast("decimal(28,2)").alias("amount_sum"),
+        F.count("amount").alias("amounts"), F.count("category").alias("categorised"))
+    new = transactions.where("customer_id IS NOT NULL").select(*KEYS, "customer_id").dropDuplicates()
+    return [frame.writeStream.outputMode(mode).foreachBatch(lambda rows, number, write=write: write(rows, number, tables))
+            .option("checkpointLocation", f"{checkpoint}/{name}").trigger(**trigger).start()
+            for name, frame, mode, write in (("totals", totals, "update", write_totals), ("customers", new, "append", write_new_customers))]
 
 
 def results(spark: SparkSession, tables: KpiTables) -> DataFrame:
-    """The maintained KPI table."""
-    return _read(spark, tables.results, RESULT_SCHEMA).select(*RESULT_COLUMNS)
+    """The KPIs of every merchant and month so far."""
+    values = ["transactions", "amount_sum", "amounts", "categorised"]
+    latest = read_or_empty(spark, tables.totals, TOTALS).groupBy(*KEYS).agg(F.max_by(F.struct(*values), "batch").alias("t"))
+    counted = read_or_empty(spark, tables.customers, CUSTOMERS).groupBy(*KEYS).agg(F.sum("customers").alias("customers"))
+    rows = latest.join(counted, list(KEYS), "left").select(
+        *KEYS, F.coalesce("customers", F.lit(0)).alias("customers"), "t.*").withColumn("total_amount", F.col("amount_sum").cast("double"))
+    return rows.select(
+        *KEYS, "customers", "transactions", F.try_divide("total_amount", "amounts").alias("avg_amount"), "total_amount",
+        F.try_divide("total_amount", "customers").alias("amount_per_customer"),
+        F.try_divide("categorised", "customers").alias("transactions_per_customer"))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.predicates import known
 from tillroll.plans.journeys import REFUND_DAYS, refund_matches
+from tillroll.sources.tables import read_or_empty
 
 ROWS = "txn_id bigint, merchant_id string, customer_id string, amount decimal(18,2), txn_date date, txn_time string"
 MATCHES = "refund_id bigint, merchant_id string, refunded_amount decimal(18,2), purchase_id bigint, days_between int"
@@ -71,7 +72,7 @@ def start(transactions: DataFrame, tables: RefundTables, checkpoint: str, days:
 
 def matches(spark: SparkSession, tables: RefundTables) -> DataFrame:
     """Every refund so far with its purchase, if any."""
-    written = spark.read.schema(f"{MATCHES}, batch bigint").parquet(tables.matches)
+    written = read_or_empty(spark, tables.matches, f"{MATCHES}, batch bigint")
     fields = _names(MATCHES)[1:]
     latest = written.groupBy("refund_id").agg(F.max_by(F.struct(*fields), "batch").alias("m"))
     return latest.select("refund_id", *[F.col(f"m.{c}") for c in fields])
