@@ -12,6 +12,7 @@ in which the two ids are linked.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from array import array
@@ -87,6 +88,28 @@ def overlapping(ends_a: list[int], ends_b: list[int], group: tuple[int, int, int
     return pairs
 
 
+# How this kind of byte-level vocabulary splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _quick_encoder(byte_file: str, tokens: list[bytes]):
+    """A faster encoder with the same results, if the file holds plain byte pairs numbered
+    in the order in which they merge; otherwise None."""
+    import tiktoken
+
+    with open(byte_file, encoding="utf-8") as f:
+        parts = json.load(f)
+    split, merges = parts["pre_tokenizer"] or {}, parts["model"].get("merges") or []
+    if parts["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
+        return None
+    vocabulary = parts["model"]["vocab"]
+    merged = [vocabulary.get("".join(m if isinstance(m, list) else m.split(" "))) for m in merges]
+    if merged != list(range(256, 256 + len(merges))):
+        return None
+    ranks = {tokens[i]: i for i in range(256 + len(merges))}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class TokenAligner:
     """Aligns texts, each with a space before it, as both tokenizers see them.
 
@@ -108,13 +131,18 @@ class TokenAligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.by_word = not any(LONE_SPACE.search(t.decode(errors="replace")) for t in self.bytes_a + self.bytes_b)
+        self.quick = _quick_encoder(byte_file, self.bytes_a)
         self.digits = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
         self.known: dict[str, tuple | None] = {}
 
     def _learn(self, parts: list[str]) -> None:
-        for part, a, b in zip(parts, self.a.encode_batch_fast([" " + p for p in parts], add_special_tokens=False),
-                              self.b.encode(parts, num_threads=1)):
-            self.known[part] = self._aligned(part, a.ids, b)
+        spaced = [" " + p for p in parts]
+        if self.quick:
+            ids = map(self.quick, spaced)
+        else:
+            ids = (e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False))
+        for part, a, b in zip(parts, ids, self.b.encode(parts, num_threads=1)):
+            self.known[part] = self._aligned(part, a, b)
 
     def _aligned(self, text: str, a: list[int], b: list[int]) -> tuple | None:
         """``(tokens of a, tokens of b, groups, links, groups as text, linked pairs)``, or
