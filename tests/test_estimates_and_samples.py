@@ -86,5 +86,10 @@ def test_dashboard_matches_plain_reports(spark, small_dir):
 
 def test_dashboard_sums_before_it_copies_rows(spark, small_dir):
     plan = segment_kpi_dashboard(read_table(spark, small_dir, "purchases"))._jdf.queryExecution().optimizedPlan().toString()
-    below = plan[plan.rindex("Expand"):]
+    below = plan[plan.rindex("Generate"):]
     assert "sum(_single" not in below and "AS _single" in below
+
+
+def test_dashboard_shuffles_transactions_only(spark, small_dir):
+    plan = segment_kpi_dashboard(read_table(spark, small_dir, "purchases"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
