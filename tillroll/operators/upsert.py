@@ -17,12 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.spread import spread
 from tillroll.sinks import versions
 
 BUCKET = "_bucket"
-# Rows a bucket should hold, and the tasks that write one.
+# Rows a bucket should hold, and the parts it is dealt out in, each to one task.
 BUCKET_ROWS = 10_000_000
-SPREAD = 8
+PART, PARTS = "_part", 32
 
 
 def bucket_of(key: str | list[str], buckets: int) -> Column:
@@ -33,25 +34,21 @@ def _names(key: str | list[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _collapse(rows: DataFrame, key: str | list[str], order_by: str) -> DataFrame:
-    """One row per key: the greatest by ``(order_by, _pri)``; rows carry ``_pri``.
+def _store(rows: DataFrame, path: str, key: str | list[str], order_by: str, buckets: int, size: int,
+           also: dict[str, str] | None = None) -> None:
+    """Write the greatest row of each key by ``(order_by, _pri)`` as new versions of the
+    buckets, several tasks a bucket, and switch to them and to the parts in ``also``.
 
-    ``max_by`` aggregates map-side first, so a key repeated across a large share of
-    the input is collapsed inside each task before the shuffle.
+    ``rows`` carry ``_pri``; there are about ``size`` of them.  They are shuffled once: rows
+    of a key lie in one part of one bucket, where the winner is found and written.
     """
-    cols = [c for c in rows.columns if c != "_pri"]
-    best = rows.groupBy(*_names(key)).agg(F.max_by(F.struct(*cols), F.struct(F.col(order_by), F.col("_pri"))).alias("_row"))
-    return best.select("_row.*")
-
-
-def _store(rows: DataFrame, path: str, key: str | list[str], buckets: int, also: dict[str, str] | None = None) -> None:
-    """Write rows as new versions of their buckets, several tasks a bucket, and switch
-    to them and to the parts in ``also``."""
     spark = rows.sparkSession
     folder = versions.new_folder(path)
-    (rows.withColumn(BUCKET, bucket_of(key, buckets))
-     .repartition(BUCKET, F.pmod(F.hash(*_names(key)), F.lit(SPREAD)))
-     .write.partitionBy(BUCKET).parquet(folder))
+    cols = [c for c in rows.columns if c != "_pri"]
+    parts = rows.withColumns({BUCKET: bucket_of(key, buckets), PART: F.pmod(F.hash(*_names(key)), F.lit(PARTS))})
+    best = spread(parts, BUCKET, PART, size=size).groupBy(BUCKET, PART, *_names(key)).agg(
+        F.max_by(F.struct(*cols), F.struct(F.col(order_by), F.col("_pri"))).alias("_row"))
+    best.select("_row.*", BUCKET).write.partitionBy(BUCKET).parquet(folder)
     written = spark.read.schema(f"{BUCKET} int").parquet(folder).distinct().collect()
     versions.record(spark, path, {**(also or {}), **{str(b): f"{folder}/{BUCKET}={b}" for [b] in written}})
 
@@ -61,11 +58,12 @@ def create_table(df: DataFrame, path: str, key: str | list[str], order_by: str,
     """Write ``df`` as a new keyed table with a ``source`` column, keeping the latest
     row of each key.  The number of buckets follows the number of rows unless given,
     and stays with the table."""
-    buckets = buckets or 1 + df.count() // BUCKET_ROWS
+    size = df.count()
+    buckets = buckets or 1 + size // BUCKET_ROWS
     rows = df.withColumn("source", F.lit(source))
     empty = versions.new_folder(path)
     rows.limit(0).write.parquet(empty)
-    _store(_collapse(rows.withColumn("_pri", F.lit(0)), key, order_by), path, key, buckets, {f"schema/{buckets}": empty})
+    _store(rows.withColumn("_pri", F.lit(0)), path, key, order_by, buckets, size, {f"schema/{buckets}": empty})
 
 
 def _layout(spark: SparkSession, path: str) -> tuple[int, str, dict[int, str]]:
@@ -89,22 +87,16 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str | list[s
            source: str = "resent") -> None:
     """Merge ``updates`` into the table at ``path`` by ``key``.
 
-    Only keys that have an update go through the per-key merge (a shuffle of those rows
-    and the updates); the other rows of the touched buckets are carried over.  The
-    update keys meet the table in a semi and an anti join, which adaptive execution
-    broadcasts when they are few.
+    The rows of the touched buckets and the updates are shuffled once, together.
     """
     buckets, empty, folders = _layout(spark, path)
     updates = updates.withColumn("source", F.lit(source))
-    touched = [r[0] for r in updates.select(bucket_of(key, buckets)).distinct().collect()]
+    touched = {r.bucket: r["count"] for r in updates.groupBy(bucket_of(key, buckets).alias("bucket")).count().collect()}
     if not touched:
         return
     current = _open(spark, empty, [folders[b] for b in touched if b in folders])
-    keys = updates.select(*_names(key)).distinct()
-    affected = current.join(keys, _names(key), "left_semi").select(*current.columns, F.lit(0).alias("_pri"))
-    merged = _collapse(affected.unionByName(updates.select(*current.columns, F.lit(1).alias("_pri"))), key, order_by)
-    carried = current.join(keys, _names(key), "left_anti").select(*current.columns)
-    _store(carried.unionByName(merged), path, key, buckets)
+    rows = current.withColumn("_pri", F.lit(0)).unionByName(updates.select(*current.columns, F.lit(1).alias("_pri")))
+    _store(rows, path, key, order_by, buckets, current.count() + sum(touched.values()))
 
 
 RESEND_UPSERT_SQL = """
