@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.spread import spread
+
 
 def _and(conds: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds)
@@ -67,11 +69,10 @@ def collect_by_key(df: DataFrame, key: str, value: str, name: str = "values") ->
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row, all columns compared, NULL equal to NULL.
 
-    Planned as an aggregation on all columns with map-side partial
-    aggregation, so even a row repeated millions of times is collapsed inside
-    each input task before anything is shuffled.
+    Equal rows meet in one task, which keeps one of them in memory however often it is
+    repeated; the number of tasks follows the number of rows.
     """
-    return df.distinct()
+    return spread(df, *df.columns).distinct()
 
 
 def inner_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
