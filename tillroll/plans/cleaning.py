@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.spread import spread
 from tillroll.schema import CATALOG_MISSING, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from tillroll.sinks import versions
 
@@ -15,7 +16,7 @@ MARKED = ("tax_id", "customer_id", *TRANSACTION_COLUMNS[TRANSACTION_COLUMNS.inde
 def clean_transactions(tx: DataFrame) -> DataFrame:
     """One row per transaction; missing values are NULL, categories are trimmed and in
     capitals, times have their leading zeros.  Cleaning twice changes nothing."""
-    rows = tx.dropDuplicates(["txn_id"]).withColumn("category", F.trim("category"))
+    rows = spread(tx, "txn_id").dropDuplicates(["txn_id"]).withColumn("category", F.trim("category"))
     rows = rows.withColumns({c: F.nullif(F.col(c), F.lit(CATALOG_MISSING)) for c in MARKED})
     time = F.when(F.col("txn_time").rlike(r"^[0-9]{1,5}\z"), F.lpad("txn_time", 6, "0")).otherwise(F.col("txn_time"))
     return rows.withColumns({"category": F.upper("category"), "txn_time": time}).select(*TRANSACTION_COLUMNS)
