@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.predicates import known
+from tillroll.operators.spread import lookup
 from tillroll.plans.journeys import REFUND_DAYS, refund_matches
 from tillroll.sources.tables import read_or_empty
 
@@ -44,10 +45,24 @@ def _write(frame: DataFrame, table: str, batch_id: int) -> str:
     return folder
 
 
+def _pair() -> Column:
+    """Merchant and customer in short; pairs with the same hash are still matched apart."""
+    return F.xxhash64("merchant_id", "customer_id")
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(_pair().alias("pair")).distinct()
+
+
+def _rows_of(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of these merchants' customers, and perhaps of a few more."""
+    return rows.where(known("customer_id")).withColumn("pair", _pair()).join(lookup(pairs), "pair", "left_semi").drop("pair")
+
+
 def apply_batch(batch: DataFrame, batch_id: int, tables: RefundTables, days: int = REFUND_DAYS) -> None:
     """Add one micro-batch of transactions and match the refunds it may change."""
     spark = batch.sparkSession
-    folder = _write(batch.select(*_names(ROWS)).dropDuplicates(["txn_id"]), tables.rows, batch_id)
+    folder = _write(batch.select(*_names(ROWS)), tables.rows, batch_id)
     new = spark.read.schema(ROWS).parquet(folder)
     first, last = new.agg(F.min("txn_date"), F.max("txn_date")).first()
     if first is None:
@@ -57,9 +72,11 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: RefundTables, days: int
     near = spark.read.schema(f"{ROWS}, batch bigint").parquet(tables.rows).where(
         (F.col("batch") <= batch_id) & F.col("txn_date").between(F.date_sub(F.lit(first), days), F.date_add(F.lit(last), days)))
     near = near.where((F.col("txn_date") >= F.lit(first)) | (F.col("amount") > 0))
-    pair = ["merchant_id", "customer_id"]
-    touched = near.join(new.where(known("customer_id")).select(*pair).distinct(), pair, "left_semi").drop("batch")
-    matches = refund_matches(touched.unionByName(new.where(~F.coalesce(known("customer_id"), F.lit(False)))), days)
+    # Only customers with a refund at the merchant count, and they are few: the rows of all
+    # others are read, but never shuffled.
+    refunded = _pairs(near.where((F.col("amount") < 0) & known("customer_id")))
+    touched = _rows_of(near, _pairs(_rows_of(new, refunded))).drop("batch")
+    matches = refund_matches(touched.unionByName(new.where((F.col("amount") < 0) & ~F.coalesce(known("customer_id"), F.lit(False)))), days)
     _write(matches, tables.matches, batch_id)
 
 
