@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import known
 from tillroll.operators.history import earlier_values
+from tillroll.operators.spread import spread
 from tillroll.session import checkpoint_root
 
 PROFILE = ("person_type", "sex", "income_band", "digital_profile", "age_band", "customer_district")
@@ -20,7 +21,7 @@ RANK_STEPS, RANK_CHANGE = 5, 1e-6
 
 def _once(tx: DataFrame) -> DataFrame:
     """Every transaction once: repeated rows of an id are copies."""
-    return tx.dropDuplicates(["txn_id"])
+    return spread(tx, "txn_id").dropDuplicates(["txn_id"])
 
 
 def _if_known(column: str) -> Column:
@@ -33,7 +34,8 @@ def customer_profile_as_of(tx: DataFrame) -> DataFrame:
     rows = _once(tx.select("txn_id", "customer_id", "txn_date", *PROFILE)).select(
         "txn_id", "txn_date", *[_if_known(c).alias(c) for c in ("customer_id", *PROFILE)])
     named = rows.where("customer_id IS NOT NULL")
-    filled = earlier_values(named, ["customer_id"], ["txn_date", "txn_id"], {f"earlier_{c}": F.col(c) for c in PROFILE})
+    filled = earlier_values(named, ["customer_id"], ["txn_date", "txn_id"], {f"earlier_{c}": F.col(c) for c in PROFILE},
+                            counted=tx.where(known("customer_id")))
     full = filled.select("txn_id", "customer_id", *[F.coalesce(c, f"earlier_{c}").alias(c) for c in PROFILE])
     return full.unionByName(rows.where("customer_id IS NULL").drop("txn_date"))
 
@@ -45,15 +47,16 @@ def _six_digits(time: str) -> Column:
 def shopping_trips(tx: DataFrame, gap_hours: int = TRIP_GAP_HOURS) -> DataFrame:
     """Each known customer's purchases joined into trips: a trip ends when the customer
     buys nothing for ``gap_hours``.  Purchases without a possible time are left out."""
-    rows = _once(tx.where(known("customer_id")).select("txn_id", "customer_id", "merchant_id", "amount", "txn_date", "txn_time"))
+    buyers = tx.where(known("customer_id"))
+    rows = _once(buyers.select("txn_id", "customer_id", "merchant_id", "amount", "txn_date", "txn_time"))
     time = _six_digits("txn_time")
     rows = rows.where(time.rlike("^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$"))
     part = lambda start: F.substring(time, start, 2).cast("bigint")
     seconds = F.unix_date("txn_date").cast("bigint") * 86400 + part(1) * 3600 + part(3) * 60 + part(5)
     order = ["txn_date", "second", "txn_id"]
-    rows = earlier_values(rows.withColumn("second", seconds), ["customer_id"], order, {"previous": F.col("second")})
+    rows = earlier_values(rows.withColumn("second", seconds), ["customer_id"], order, {"previous": F.col("second")}, counted=buyers)
     first = F.when(F.col("previous").isNull() | (F.col("second") - F.col("previous") >= gap_hours * 3600), F.col("second"))
-    rows = earlier_values(rows.withColumn("first", first), ["customer_id"], order, {"earlier_first": F.col("first")})
+    rows = earlier_values(rows.withColumn("first", first), ["customer_id"], order, {"earlier_first": F.col("first")}, counted=buyers)
     trips = rows.groupBy("customer_id", F.coalesce("first", "earlier_first").alias("start")).agg(
         F.max("second").alias("end"), F.count("*").alias("purchases"), F.count_distinct("merchant_id").alias("merchants"),
         F.sum("amount").cast("double").alias("total_amount"))
@@ -97,8 +100,9 @@ def refund_matches(tx: DataFrame, days: int = REFUND_DAYS) -> DataFrame:
 def merchant_moves(tx: DataFrame) -> DataFrame:
     """``(source, merchant_id, moves)``: how often known customers went from one merchant to
     another for their next purchase.  Rows with no source count first purchases and returns."""
-    rows = _once(tx.where(known("customer_id")).select("txn_id", "customer_id", "merchant_id", "txn_date"))
-    steps = earlier_values(rows, ["customer_id"], ["txn_date", "txn_id"], {"previous": F.col("merchant_id")})
+    buyers = tx.where(known("customer_id"))
+    rows = _once(buyers.select("txn_id", "customer_id", "merchant_id", "txn_date"))
+    steps = earlier_values(rows, ["customer_id"], ["txn_date", "txn_id"], {"previous": F.col("merchant_id")}, counted=buyers)
     source = F.when(F.col("previous") != F.col("merchant_id"), F.col("previous"))
     return steps.groupBy(source.alias("source"), "merchant_id").agg(F.count("*").alias("moves"))
 
