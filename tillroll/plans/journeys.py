@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import known
 from tillroll.operators.history import earlier_values
-from tillroll.operators.spread import spread
+from tillroll.operators.spread import LOOKUP_ROWS, lookup, spread
 from tillroll.session import checkpoint_root
 
 PROFILE = ("person_type", "sex", "income_band", "digital_profile", "age_band", "customer_district")
@@ -118,24 +118,29 @@ def merchant_flow_rank(tx: DataFrame, damping: float = DAMPING) -> DataFrame:
     moves = merchant_moves(tx).checkpoint()
     between = moves.where("source IS NOT NULL")
     leaving = between.groupBy(F.col("source").alias("merchant_id")).agg(F.sum("moves").alias("moves_out"))
-    merchants = moves.groupBy("merchant_id").agg(F.sum(F.when(F.col("source").isNotNull(), F.col("moves"))).alias("moves_in"))
-    merchants = merchants.join(leaving, "merchant_id", "left").fillna(0, ["moves_in", "moves_out"]).checkpoint()
-    shares = between.join(leaving.withColumnRenamed("merchant_id", "source"), "source").select(
-        "source", F.col("merchant_id").alias("target"), (F.col("moves") / F.col("moves_out") * damping).alias("share")).checkpoint()
-    scores = merchants.select("merchant_id", F.lit(1.0).alias("score"))
+    merchants = moves.where("merchant_id IS NOT NULL").groupBy("merchant_id").agg(F.sum(F.when(F.col("source").isNotNull(), F.col("moves"))).alias("moves_in"))
+    merchants = merchants.join(leaving, "merchant_id", "left").fillna(0, ["moves_in", "moves_out"])
+    # The steps go by short numbers; scores are sent to the moves, which stay where they are.
+    merchants = merchants.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    sources = lookup(merchants.select(F.col("merchant_id").alias("source"), F.col("number").alias("from"), "moves_out"))
+    targets = lookup(merchants.select("merchant_id", F.col("number").alias("to")))
+    shares = between.join(sources, "source").join(targets, "merchant_id").select(
+        "from", "to", (F.col("moves") / F.col("moves_out") * damping).alias("share")).checkpoint()
+    few = merchants.count() <= LOOKUP_ROWS
+    scores = merchants.select("number", F.lit(1.0).alias("score"))
     change = 1.0
     while change > RANK_CHANGE:
         for step in range(RANK_STEPS):
-            passed = shares.join(scores, shares["source"] == scores["merchant_id"]).select(
-                F.col("target").alias("merchant_id"), (F.col("share") * F.col("score")).alias("score"))
+            known_scores = (F.broadcast(scores) if few else scores).withColumnRenamed("number", "from")
+            passed = shares.join(known_scores, "from").select(F.col("to").alias("number"), (F.col("share") * F.col("score")).alias("score"))
             before, last = scores, step + 1 == RANK_STEPS
-            scores = passed.union(merchants.select("merchant_id", F.lit(1.0))).groupBy("merchant_id").agg(F.sum("score").alias("score"))
+            scores = passed.union(merchants.select("number", F.lit(1.0))).groupBy("number").agg(F.sum("score").alias("score"))
             if last:  # with the score one step earlier, to see what still changes
-                scores = scores.join(before.withColumnRenamed("score", "before"), "merchant_id").checkpoint()
+                scores = scores.join(before.withColumnRenamed("score", "before"), "number").checkpoint()
         change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0] or 0.0
         scores = scores.drop("before")
     total = scores.agg(F.sum("score").alias("total"))
-    return merchants.join(scores, "merchant_id").crossJoin(total).select(
+    return merchants.join(scores, "number").crossJoin(total).select(
         "merchant_id", "moves_in", "moves_out", (F.col("score") / F.col("total")).alias("score"))
 
 
