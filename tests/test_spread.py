@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import relational, spread
+from tillroll.operators import spread
 from tillroll.plans import journeys
 
 
@@ -23,8 +23,8 @@ def purchases(spark):
         F.lit(1).cast("decimal(18,2)").alias("amount"), day.alias("txn_date"), F.lit("120000").alias("txn_time"))
 
 
-def test_distinct_rows_uses_more_tasks_for_more_rows(spark, small_tasks):
-    found = relational.distinct_rows(spark.range(400).select((F.col("id") % 7).alias("a")))
+def test_grouping_uses_more_tasks_for_more_rows(spark, small_tasks):
+    found = spread.spread(spark.range(400).select((F.col("id") % 7).alias("a")), "a").distinct()
     assert tasks(found) == 40 and found.count() == 7
 
 
