@@ -167,6 +167,18 @@ def test_page_texts(spark):
                    5: whole, 6: whole, 7: "", 8: "", 9: "Text"}
 
 
+def test_repeats_are_sought_on_all_pages(spark):
+    """Pages with an article show what is boilerplate, and what is text, on pages without one."""
+    menu, quote = " ".join(f"section{i}" for i in range(9)), " ".join(f"said{i}" for i in range(9))
+    pages = [
+        (1, "http://a.example/1", f"<nav>{menu}<script>x</script></nav><article>First <p>{quote}</article>"),
+        (2, "http://a.example/2", f"<div>{menu}</div><div>Second</div><div>{quote}</div>"),
+        (3, "http://a.example/3", f"<article>Third <p>{quote}</article>"), (4, "http://b.example/1", f"<div>{menu}</div>"),
+    ]
+    got = {r.page_id: (r.text, r.n_repeated) for r in html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {1: (f"First\n\n{quote}", 18), 2: (f"Second\n\n{quote}", 18), 3: (f"Third\n\n{quote}", 9), 4: (menu, 0)}
+
+
 def test_mix_of_whole_documents(spark):
     sizes = {"a": 40, "b": 400, "c": 90}
     rows = [(i * 3 + k, f"{s}{i} " * (n + i % 7), s) for k, (s, n) in enumerate(sizes.items()) for i in range(300)]

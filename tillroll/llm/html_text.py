@@ -1,10 +1,10 @@
 """The main text of web pages, without what surrounds it.
 
-Where the markup says what a block is, it decides: articles stay, menus, adverts,
-forms and the like go.  Blocks without such a sign are compared across the pages of
-their host: the suffixes of all pages' token streams, sorted, bring long repeated
-substrings together; tokens that such a substring covers are boilerplate, the unique
-runs between them stay.
+All pages of a host are compared: the suffixes of their token streams, sorted, bring
+long repeated substrings together; tokens that such a substring covers are boilerplate,
+the unique runs between them stay.  The markup checks the outcome: a passage that some
+article holds is text however often it is repeated, and menus, adverts, forms and the
+like go even if they are unique.
 """
 
 from __future__ import annotations
@@ -13,18 +13,26 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pandas.util import hash_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.spread import spread
 from tillroll.session import new_work_dir
 
 # Substrings of at least this many tokens count as long.
 REPEAT_TOKENS = 8
+# Pages whose suffixes are numbered at once, and suffixes that one task sorts.
+PAGES = 200
+TASK_SUFFIXES = 2_000_000
 
 MAIN = {"article", "main"}
 SURROUNDINGS = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select",
                 "textarea", "iframe", "svg", "object", "menu", "dialog"}
+# Those of them whose content is not shown as text.
+UNSEEN = {"head", "script", "style", "noscript", "template", "iframe", "svg", "object"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -39,12 +47,14 @@ ARTICLE_MARKS = re.compile(r"(?:^|\s)" + MARK_WORDS, re.I)
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(is_main, text)`` for each block outside the surroundings."""
+    """Collects ``(is_main, text)`` for each block; ``is_main`` is None for surroundings."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[bool, str]] = []
+        self.found: list[tuple[bool | None, str]] = []
         self.text: list[str] = []
+        self.around: list[str] = []
+        self.unseen = ""
         self.main: list[str] = []
         self.main_seen = False
         self.skipped, self.depth = "", 0
@@ -54,6 +64,12 @@ class _Blocks(HTMLParser):
             self.found.append((bool(self.main), text))
         self.text.clear()
 
+    def end_surroundings(self) -> None:
+        if text := " ".join("".join(self.around).split()):
+            self.found.append((None, text))
+        self.around.clear()
+        self.skipped = self.unseen = ""
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         outermost = tag in MAIN and "article" not in self.main
         marks = ARTICLE_MARKS if outermost else MARKS
@@ -63,14 +79,19 @@ class _Blocks(HTMLParser):
         if self.skipped:
             if tag not in MAIN or marked or self.main:
                 self.depth += tag == self.skipped
+                if tag not in INLINE:
+                    self.around.append(" ")
+                if tag in UNSEEN and not self.unseen:
+                    self.unseen = tag
                 return
-            self.skipped = ""  # an element before the article was never closed
+            self.end_surroundings()  # an element before the article was never closed
         if tag == "br":
             self.text.append(" ")
         elif tag not in INLINE:
             self.end_block()
         if tag in SURROUNDINGS or tag == "header" and not self.main or marked and tag not in ("html", "body") and tag not in VOID:
             self.skipped, self.depth = tag, 1
+            self.unseen = tag if tag in UNSEEN else ""
         elif tag in MAIN:
             self.main.append(tag)
             self.main_seen = True
@@ -78,8 +99,12 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
             self.depth -= tag == self.skipped
+            if tag not in INLINE:
+                self.around.append(" ")
+            if tag == self.unseen:
+                self.unseen = ""
             if not self.depth:
-                self.skipped = ""
+                self.end_surroundings()
             return
         if tag not in INLINE:
             self.end_block()
@@ -89,72 +114,109 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.text.append(data)
+        elif not self.unseen:
+            self.around.append(data)
 
 
-def blocks(html: str | None) -> list[tuple[bool, str]]:
-    """The page's blocks that are not plainly surroundings, in page order."""
+def blocks(html: str | None) -> list[tuple[bool | None, str]]:
+    """The page's blocks in page order, each with what the markup says of it: True in an
+    article, None in menus and other surroundings, False where it gives no sign."""
     page = _Blocks()
     page.feed(html or "")
     page.close()
     page.end_block()
+    page.end_surroundings()
     return page.found
 
 
 def _parsed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         found = [blocks(h) for h in frame["html"]]
-        # A page with an article has its text there; what else it shows is not part of it.
-        loose = [[t for _, t in b] if not any(m for m, _ in b) else [] for b in found]
-        text = ["\n\n".join(t for m, t in b if m) for b in found]
-        yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": text, "loose": loose})
+        article = [any(m for m, _ in b) for b in found]
+        yield pd.DataFrame({
+            "page_id": frame["page_id"], "url": frame["url"], "blocks": [[t for _, t in b] for b in found], "article": article,
+            # A page with an article has its text there; what else it shows is not part of it.
+            "own": [[m is a for m, _ in b] for b, a in zip(found, article)],
+            "n_tokens": [sum(t.count(" ") + 1 for _, t in b) for b in found]})
+
+
+def _suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every place in the pages' token streams, with a number for the host and the next tokens."""
+    for pages in (frame.iloc[at:at + PAGES] for frame in frames for at in range(0, len(frame), PAGES)):
+        texts = ["\n\n".join(b[o.astype(bool)]) for b, o in zip(pages["blocks"], pages["own"])]
+        tokens = [[t.split(" ") for t in b] for b in pages["blocks"]]
+        sizes = np.array([sum(map(len, b)) for b in tokens])
+        flat = np.array([t for page in tokens for block in page for t in block], dtype=object)
+        n = len(flat) - REPEAT_TOKENS + 1
+        if n < 1:
+            continue
+        in_article = np.repeat([bool(a and o) for own, a in zip(pages["own"], pages["article"]) for o in own],
+                               [len(block) for page in tokens for block in page])
+        page, codes = np.repeat(np.arange(len(pages)), sizes), hash_array(flat)
+        suffix = hash_array(pages["host"].to_numpy(dtype=object))[page[:n]]
+        for k in range(REPEAT_TOKENS):
+            suffix = suffix * np.uint64(0x9E3779B97F4A7C15) + codes[k:k + n]
+        seen = np.concatenate([[0], np.cumsum(in_article)])
+        whole = page[:n] == page[REPEAT_TOKENS - 1:]
+        yield pd.DataFrame({
+            "row": pages["row"].to_numpy()[page[:n]], "copy": hash_array(np.array(texts, dtype=object)).view(np.int64)[page[:n]],
+            "in_article": seen[REPEAT_TOKENS:] > seen[:n], "suffix": suffix.view(np.int64),
+            "start": (np.arange(n) - (np.cumsum(sizes) - sizes)[page[:n]]).astype(np.int32)})[whole]
 
 
 def _unique_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         texts = []
-        for parts, starts in zip(frame["loose"], frame["repeated"]):
-            covered = {s + k for s in (starts if starts is not None else ()) for k in range(REPEAT_TOKENS)}
-            kept, at = [], 0
-            for part in parts:
-                tokens = part.split()
-                run = " ".join(t for i, t in enumerate(tokens, at) if i not in covered)
-                at += len(tokens)
-                if run:
+        for parts, own, size, starts in zip(frame["blocks"], frame["own"], frame["n_tokens"], frame["boilerplate"]):
+            covered, kept, at = np.zeros(size, dtype=bool), [], 0
+            for k in range(REPEAT_TOKENS if starts is not None else 0):
+                covered[starts + k] = True
+            for part, is_own in zip(parts, own):
+                tokens = part.split(" ")
+                if is_own and (run := " ".join(t for t, c in zip(tokens, covered[at:]) if not c)):
                     kept.append(run)
+                at += len(tokens)
             texts.append("\n\n".join(kept))
-        yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts})
+        yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts, "n_repeated": frame["n_repeated"]})
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """``(page_id, url, text)`` for every row of ``pages(page_id, url, html)``.
+    """``(page_id, url, text, n_repeated)`` for every row of ``pages(page_id, url, html)``.
 
     Character references are decoded, white space inside a block becomes one space,
     blocks are joined by an empty line.  A missing or empty page has the empty text.
-    Copies of a page count once when repeats are sought, so copying a page does not
-    make its text boilerplate.  Pages without a URL form one host.
+    ``n_repeated`` counts the words on the page, menus and the like included, that stand
+    in long passages which other pages of the host hold too.  Pages with the same text
+    count once when repeats are sought, so copying a page does not make its text
+    boilerplate.  Pages without a URL form one host.
     """
     spark = pages.sparkSession
     ids = pages.schema["page_id"].dataType.simpleString()
-    shape = f"page_id {ids}, url string, text string"
     folder = new_work_dir(spark, "pages")
-    # Parsed once and stored, because pages without an article are read again.
-    (pages.select("page_id", "url", "html").mapInPandas(_parsed, f"{shape}, loose array<string>")
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(folder))
+    # Parsed once and stored, because the pages are read again.
+    (pages.select("page_id", "url", "html")
+     .mapInPandas(_parsed, f"page_id {ids}, url string, blocks array<string>, article boolean, own array<boolean>, n_tokens long")
+     .withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder))
     parsed = spark.read.parquet(folder)
-    known = parsed.where(F.size("loose") == 0).select("page_id", "url", "text")
-    open_pages = parsed.where(F.size("loose") > 0)
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/]*:?//([^/?#]*)", 1)), F.lit(""))
-    streams = open_pages.select("row", host.alias("host"), F.split(F.array_join("loose", " "), " ").alias("tokens"),
-                                F.xxhash64("loose").alias("copy"))
-    last = F.size("tokens") - REPEAT_TOKENS
-    starts = F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.struct(
-        i.alias("start"), F.xxhash64(F.slice("tokens", i + 1, F.lit(REPEAT_TOKENS))).alias("suffix"))))
-    suffixes = streams.select("row", "host", "copy", F.explode(starts).alias("s")).select("row", "host", "copy", "s.start", "s.suffix")
-    repeated = suffixes.groupBy("host", "suffix").agg(F.min("copy").alias("a"), F.max("copy").alias("b")).where("a <> b")
-    covered = (suffixes.join(repeated, ["host", "suffix"], "left_semi").groupBy("row").agg(F.collect_list("start").alias("repeated")))
-    rest = open_pages.join(covered, "row", "left").select("page_id", "url", "loose", "repeated")
-    return known.unionByName(rest.mapInPandas(_unique_runs, shape))
+    # What varies from row to row comes last and together, which packs best when shuffled.
+    suffixes = parsed.select("row", host.alias("host"), "blocks", "article", "own").mapInPandas(
+        _suffixes, "row long, copy long, in_article boolean, suffix long, start int")
+    size = parsed.agg(F.sum("n_tokens")).first()[0] or 0
+    same = Window.partitionBy("suffix")
+    repeated = (spread(suffixes, "suffix", size=size, task_rows=TASK_SUFFIXES)
+                .select("row", "start", F.min("copy").over(same).alias("a"), F.max("copy").over(same).alias("b"),
+                        F.max("in_article").over(same).alias("is_text")).where("a <> b"))
+    step = F.lead("start").over(Window.partitionBy("row").orderBy("start")) - F.col("start")
+    # Stored, so that Spark knows how small it is and need not shuffle the texts to join it.
+    (repeated.withColumn("covers", F.least(step, F.lit(REPEAT_TOKENS))).groupBy("row")
+     .agg(F.sum("covers").alias("n_repeated"), F.collect_list(F.when(~F.col("is_text"), F.col("start"))).alias("boilerplate"))
+     .write.parquet(f"{folder}-repeated"))
+    found = spark.read.parquet(f"{folder}-repeated")
+    return (parsed.join(found, "row", "left")
+            .select("page_id", "url", "blocks", "own", "n_tokens", F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"), "boilerplate")
+            .mapInPandas(_unique_runs, f"page_id {ids}, url string, text string, n_repeated long"))
 
 
 def main_text_report(pages: DataFrame) -> DataFrame:
