@@ -1,6 +1,7 @@
 """Retention and wallet share against plain SQL."""
 
 import os
+import re
 
 import pytest
 
@@ -29,3 +30,14 @@ def test_shared_customers_in_blocks(spark, monkeypatch, block):
     got = [tuple(r)[:4] for r in partners.shared_customers(tx, partners=2).orderBy("merchant_id", "rank").collect()]
     assert got == [("a", 1, "b", 2), ("a", 2, "c", 1), ("b", 1, "a", 2), ("b", 2, "c", 1),
                    ("c", 1, "a", 1), ("c", 2, "b", 1), ("d", 1, "a", 1), ("d", 2, "b", 1)]
+
+
+def test_pairs_are_dealt_to_more_tasks_the_more_there_are(spark, monkeypatch):
+    """20 customers of the same 15 merchants make 2100 pairs, so 21 tasks of 100."""
+    monkeypatch.setattr(partners, "TASK_PAIRS", 100)
+    tx = spark.createDataFrame([(f"m{m:02}", str(c)) for m in range(15) for c in range(20)], "merchant_id string, customer_id string")
+    found = partners.shared_customers(tx, partners=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\([^)]*, 21\)", plan)) == 3
+    assert {(r.merchant_id, r.rank, r.partner_id, r.shared_customers, r.customer_share) for r in found.collect()} == {
+        (f"m{m:02}", i + 1, p, 20, 1.0) for m in range(15) for i, p in enumerate([f"m{k:02}" for k in range(3) if k != m][:2])}
