@@ -1,7 +1,9 @@
 """Personal data, quality rules, mixing, sharding, chat formats and page texts over small made-up rows."""
 
+import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,6 +181,18 @@ def test_repeats_are_sought_on_all_pages(spark):
     assert got == {1: (f"First\n\n{quote}", 18), 2: (f"Second\n\n{quote}", 18), 3: (f"Third\n\n{quote}", 9), 4: (menu, 0)}
 
 
+def test_search_for_repeats_moves_less_than_the_pages(spark, tmp_path):
+    """Text that stands on one page only is not compared in full, so the disk holds less than the pages."""
+    words = random.Random(1)  # the pages are made up for this test
+    pages = [(i, "http://a.example", "<article>" + " ".join(f"w{words.randrange(10**6)}" for _ in range(500)) + "</article>") for i in range(400)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages")
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    shuffled = lambda: {f: f.stat().st_size for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+    before = shuffled()
+    assert {(r.n_repeated, r.text.count(" ")) for r in html_text.main_text(spark.read.parquet(f"{tmp_path}/pages")).collect()} == {(0, 499)}
+    assert sum(size for f, size in shuffled().items() if f not in before) < sum(len(html) for _, _, html in pages)
+
+
 def test_mix_of_whole_documents(spark):
     sizes = {"a": 40, "b": 400, "c": 90}
     rows = [(i * 3 + k, f"{s}{i} " * (n + i % 7), s) for k, (s, n) in enumerate(sizes.items()) for i in range(300)]
