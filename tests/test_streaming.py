@@ -120,3 +120,36 @@ def test_later_purchases_leave_old_matches(spark):
         refunds.apply_batch(batch, number, tables)
         found += [(r.refund_id, r.purchase_id) for r in refunds.matches(spark, tables).collect()]
     assert found == [(2, 1), (2, 1), (2, 5)]
+
+
+def _made_up_batch(spark, rows):
+    """Made-up rows of one merchant: id, customer, day, amount."""
+    return spark.createDataFrame(rows, "txn_id long, customer_id string, d int, a int").selectExpr(
+        "txn_id", "'m' AS merchant_id", "customer_id", "CAST(a AS DECIMAL(18,2)) AS amount",
+        "date_add(DATE'2015-01-01', d) AS txn_date", "'120000' AS txn_time")
+
+
+def test_a_batch_keeps_the_rows_it_matches_only_while_it_runs(spark, monkeypatch):
+    tables = refunds.RefundTables.under(new_work_dir(spark, "test-refunds"))
+    seen = []
+
+    def watched(tx, days):
+        seen.append((tx, tx.storageLevel))
+        return refund_matches(tx, days)
+
+    monkeypatch.setattr(refunds, "refund_matches", watched)
+    refunds.apply_batch(_made_up_batch(spark, [(1, "c", 0, 50), (2, "c", 9, -50)]), 0, tables)
+    [(rows, during)] = seen
+    assert during.useDisk and not during.useMemory
+    assert not rows.storageLevel.useDisk
+
+
+def test_refunds_without_customer_repeated_rows_and_empty_batches(spark):
+    tables = refunds.RefundTables.under(new_work_dir(spark, "test-refunds"))
+    batches = [[], [(1, "c", 0, 50), (2, None, 3, -20), (3, "null", 4, -20), (4, "c", 9, -50), (4, "c", 9, -50)],
+               [(1, "c", 0, 50), (4, "c", 9, -50), (5, None, 1, 20), (6, "null", 1, 20), (7, "d", 5, None)], [], [(8, "c", 8, 60), (2, None, 3, -20)]]
+    for number, rows in enumerate(batches):
+        refunds.apply_batch(_made_up_batch(spark, rows), number, tables)
+    found = refunds.matches(spark, tables).collect()
+    assert_same_rows(found, refund_matches(_made_up_batch(spark, sum(batches, []))).collect())
+    assert {r.refund_id: r.purchase_id for r in found} == {2: None, 3: None, 4: 8}

streaming_refund_matches: find the rows to match once per batch

Symptom: every micro-batch read the stored transactions again and again for one set of matches.
Evidence: on 262,600 transactions (0.01 GB) the query read 21.6 million rows; each count, broadcast and join of the matching ran the search for touched customers anew.
Fix: the pairs with refunds, the touched pairs and the rows to match are few; they are computed once per micro-batch, held on the executors' disks and released afterwards.
Effect: at 1 GB of input CPU 2468 -> 1469 s, shuffle 3.63 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 33.86 -> 8.45 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7931 -> 4415 s, shuffle 21.10 -> 21.12 GB, spill 0.00 -> 0.00 GB, read 197.36 -> 49.05 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2252 -> 1502 s, shuffle 3.71 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 35.11 -> 8.68 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -9,8 +9,11 @@ those of earlier batches, so one that is repeated after a failure leaves the sam
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,6 +62,16 @@ def _rows_of(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.where(known("customer_id")).withColumn("pair", _pair()).join(lookup(pairs), "pair", "left_semi").drop("pair")
 
 
+@contextmanager
+def _kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same rows, computed once and held on the executors' disks while in use."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def apply_batch(batch: DataFrame, batch_id: int, tables: RefundTables, days: int = REFUND_DAYS) -> None:
     """Add one micro-batch of transactions and match the refunds it may change."""
     spark = batch.sparkSession
@@ -73,11 +86,13 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: RefundTables, days: int
         (F.col("batch") <= batch_id) & F.col("txn_date").between(F.date_sub(F.lit(first), days), F.date_add(F.lit(last), days)))
     near = near.where((F.col("txn_date") >= F.lit(first)) | (F.col("amount") > 0))
     # Only customers with a refund at the merchant count, and they are few: the rows of all
-    # others are read, but never shuffled.
-    refunded = _pairs(near.where((F.col("amount") < 0) & known("customer_id")))
-    touched = _rows_of(near, _pairs(_rows_of(new, refunded))).drop("batch")
-    matches = refund_matches(touched.unionByName(new.where((F.col("amount") < 0) & ~F.coalesce(known("customer_id"), F.lit(False)))), days)
-    _write(matches, tables.matches, batch_id)
+    # others are read, but never shuffled.  What is found is used many times, so it is kept:
+    # the stored rows are read once for the refunds and once for the rows to match.
+    unnamed = new.where((F.col("amount") < 0) & ~F.coalesce(known("customer_id"), F.lit(False)))
+    with (_kept(_pairs(near.where((F.col("amount") < 0) & known("customer_id")))) as refunded,
+          _kept(_pairs(_rows_of(new, refunded))) as pairs,
+          _kept(_rows_of(near, pairs).drop("batch").unionByName(unnamed)) as touched):
+        _write(refund_matches(touched, days), tables.matches, batch_id)
 
 
 def start(transactions: DataFrame, tables: RefundTables, checkpoint: str, days: int = REFUND_DAYS) -> StreamingQuery:
